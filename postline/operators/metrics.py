@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from postline.functions.time import minute_bucket, trailing_window
+from postline.session import shared_dir
 
 SENTIMENT_COUNTS = {"Positive": "POS", "Negative": "NEG", "Neutral": "NEU"}
 LABEL_COLUMNS = {"emotion": "emotion_analysis", "topic": "topic_detector"}
@@ -120,6 +121,7 @@ def number_rows(df: DataFrame, order: list, name: str) -> DataFrame:
     the offsets, which are broadcast back.
     """
     tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    shared_dir(df.sparkSession)
     tagged = tagged.checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), 33)
     tagged = tagged.withColumn("_part", part).withColumn("_local", F.col("_mid") - F.shiftleft(part, 33))

@@ -1,12 +1,16 @@
-"""Dashboard jobs over gold and silver."""
+"""Dashboard and trend jobs over gold and silver."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from postline.operators import metrics as M
+from postline.operators.lexicon import SENTIMENT, classify
+from postline.operators.translate import translate
 from postline.plans.layers import Layers
+from postline.schemas import GOLD_COLUMNS
 
 
 def author_sentiment_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +20,156 @@ def author_sentiment_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     one post per (author_id, created_at) and label it in gold, then count.
     """
     return M.sentiment_summary(Layers(spark, data_dir).gold_enriched())
+
+
+def _busiest_author(gold: DataFrame):
+    """The author with the most gold rows, ties to the smaller id (a scalar subquery)."""
+    counts = gold.where(F.col("author_id").isNotNull()).groupBy("author_id").agg(F.count(F.lit(1)).alias("n"))
+    return counts.agg(F.min(F.struct((-F.col("n")).alias("nn"), F.col("author_id")))["author_id"]).scalar()
+
+
+def author_posts(spark: SparkSession, data_dir: str, author: str | None = None,
+                 sentiment: str | None = None) -> DataFrame:
+    """One author's gold posts, optionally of one sentiment (author compared as text)."""
+    gold = Layers(spark, data_dir).gold()
+    if author is None:
+        rows = gold.where(F.col("author_id") == _busiest_author(gold))
+        if sentiment is not None:
+            rows = rows.where(F.col("sentiment_analysis") == F.lit(sentiment))
+        return rows
+    return M.filter_author(gold, author, sentiment)
+
+
+def recent_labelled(spark: SparkSession, data_dir: str, seconds: int = 60, as_of=None) -> DataFrame:
+    """Gold posts of the trailing window that have an author and a sentiment."""
+    gold = Layers(spark, data_dir).gold()
+    if as_of is None:
+        as_of = gold.agg(F.max("event_ts")).scalar()
+    return M.recent_labelled(gold, seconds, as_of)
+
+
+def sentiment_count(spark: SparkSession, data_dir: str, author: str | None = None,
+                    label: str = "POS") -> DataFrame:
+    """All-time gold posts of one author with one sentiment label (0 when none)."""
+    gold = Layers(spark, data_dir).gold()
+    who = F.lit(author) if author is not None else _busiest_author(gold)
+    rows = gold.where((F.col("author_id") == who) & (F.col("sentiment_analysis") == F.lit(label)))
+    return M.count_rows(rows, "value")
+
+
+def sentiment_summary(spark: SparkSession, data_dir: str, authors: list[str] | None = None) -> DataFrame:
+    """Positive, negative and neutral gold posts per author (model labels)."""
+    gold = Layers(spark, data_dir).gold()
+    wanted = None
+    if authors is not None:
+        wanted = spark.createDataFrame([(a,) for a in authors], "author_id string")
+    return M.sentiment_summary(gold, wanted)
+
+
+def emotion_volume(spark: SparkSession, data_dir: str, author: str | None = None) -> DataFrame:
+    """Gold posts with a sentiment, per author and emotion label."""
+    out = M.label_volume(Layers(spark, data_dir).gold(), "emotion_analysis", author)
+    return out.select("author_id", "emotion_analysis", "value")
+
+
+def topic_volume(spark: SparkSession, data_dir: str, author: str | None = None) -> DataFrame:
+    """Gold posts with a sentiment, per author and topic label."""
+    out = M.label_volume(Layers(spark, data_dir).gold(), "topic_detector", author)
+    return out.select("author_id", "topic_detector", "value")
+
+
+def author_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive, negative and neutral gold posts per author and day."""
+    return M.sentiment_by_day(Layers(spark, data_dir).gold())
+
+
+def sentiment_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold posts per UTC hour split into positive, negative, neutral and unlabelled."""
+    gold = Layers(spark, data_dir).gold().where(F.col("event_ts").isNotNull())
+    s = F.col("sentiment_analysis")
+    return (gold.groupBy(F.date_trunc("hour", "event_ts").alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("posts"),
+                 *[F.count_if(s == F.lit(v)).cast("bigint").alias(k) for k, v in M.SENTIMENT_COUNTS.items()],
+                 F.count_if(s.isNull()).cast("bigint").alias("unlabelled")))
+
+
+def topic_trend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold posts per day and topic, with the topic's share of the day."""
+    gold = Layers(spark, data_dir).gold().where(F.col("event_date").isNotNull())
+    counts = gold.groupBy("event_date", "topic_detector").agg(F.count(F.lit(1)).alias("posts"))
+    day_total = F.sum("posts").over(Window.partitionBy("event_date"))
+    return counts.withColumn("share", F.col("posts") / day_total)
+
+
+def language_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold posts per day and language code, and how many need translation."""
+    gold = Layers(spark, data_dir).gold().where(F.col("event_date").isNotNull())
+    return (gold.groupBy("event_date", "lang")
+            .agg(F.count(F.lit(1)).alias("posts"),
+                 F.count_if(~F.coalesce(F.col("lang") == F.lit("en"), F.lit(False))).cast("bigint").alias("translated")))
+
+
+def top_authors_by_volume(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The n authors with the most gold posts, ties to the smaller id."""
+    gold = Layers(spark, data_dir).gold()
+    counts = gold.groupBy("author_id").agg(F.count(F.lit(1)).alias("posts"))
+    order = [F.col("posts").desc(), F.col("author_id").asc_nulls_last()]
+    top = counts.orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "author_id", "posts")
+
+
+def lexicon_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion table of lexicon sentiment against model sentiment on gold posts."""
+    layers = Layers(spark, data_dir)
+    gold = layers.gold().select("lang", "text", F.col("sentiment_analysis").alias("model"))
+    translated = translate(gold, layers.table("word_map"), out="_en")
+    lexicon = classify(translated, layers.table("label_lexicon"), tasks=(SENTIMENT,), text_col="_en")
+    return (lexicon.groupBy(F.col("sentiment_analysis").alias("lexicon"), "model")
+            .agg(F.count(F.lit(1)).alias("posts")))
+
+
+def _label_payloads(gold: DataFrame, label_col: str) -> DataFrame:
+    rows = gold.where(F.col("sentiment_analysis").isNotNull())
+    counts = rows.groupBy("author_id", label_col).agg(F.count(F.lit(1)).alias("value"))
+    entry = F.struct(F.col(label_col).isNull().alias("_null"), F.col(label_col).alias("_label"),
+                     F.col("value").alias("_value"))
+    per_author = counts.groupBy("author_id").agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
+    objects = F.transform("_entries", lambda e: F.struct(e["_value"].alias("value"), e["_label"].alias(label_col)))
+    return per_author.select("author_id", F.to_json(objects).alias("payload"))
+
+
+def author_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment, emotion and topic payloads of every author, as JSON text.
+
+    Sentiment counts are sent as decimal strings; emotion and topic counts as
+    numbers, one object per label ordered by label, a null label omitted
+    from its object. Counts are absolute, so a repeated delivery is harmless.
+    """
+    gold = Layers(spark, data_dir).gold()
+    authors = gold.select("author_id").distinct()
+    summary = M.sentiment_summary(gold)
+    sentiment = summary.select("author_id", F.lit("sentiment").alias("feed"), F.to_json(F.array(F.struct(
+        F.col("author_id"), *[F.col(k).cast("string").alias(k) for k in M.SENTIMENT_COUNTS]))).alias("payload"))
+    feeds = [sentiment]
+    for feed, col in M.LABEL_COLUMNS.items():
+        p = _label_payloads(gold, col)
+        full = authors.join(p, on=[authors["author_id"].eqNullSafe(p["author_id"])], how="left").select(
+            authors["author_id"], F.lit(feed).alias("feed"), F.coalesce(p["payload"], F.lit("[]")).alias("payload"))
+        feeds.append(full)
+    out = feeds[0]
+    for f in feeds[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def volume_dashboard_refresh(spark: SparkSession, data_dir: str, as_of=None, seconds: int = 30) -> DataFrame:
+    """The newest minute bucket among silver posts of the last 30 s, with its payload.
+
+    Zero rows when nothing qualifies: nothing is sent then.
+    """
+    silver = Layers(spark, data_dir).silver().select("event_ts")
+    if as_of is None:
+        as_of = silver.agg(F.max("event_ts")).scalar()
+    latest = M.latest_minute_volume(silver, as_of, seconds)
+    return latest.select("value", "created_at",
+                         F.to_json(F.array(F.struct("value", "created_at"))).alias("payload"))

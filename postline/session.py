@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,6 +52,11 @@ def shared_dir(spark: SparkSession) -> str:
     path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and sc.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own
+        # temporary folder is the shared folder.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="postline-checkpoints-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

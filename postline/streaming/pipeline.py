@@ -1,0 +1,200 @@
+"""The bronze -> silver -> gold pipeline as restartable streams.
+
+- bronze: the bus is read as a stream; accepted posts go to the bronze
+  folder and rejects to a quarantine folder beside it. Both are file sinks,
+  which commit each micro-batch exactly once through their own checkpoint.
+- silver: bronze is followed as a file stream (only committed files are
+  seen) and text_en is added by a stream-static join with the broadcast
+  dictionary; again a file sink.
+- gold: silver is followed and each micro-batch is reduced to one row per
+  (author_id, created_at), keys already in gold are skipped before any
+  label is computed, and the rest is appended. The anti join only reads the
+  gold date partitions the batch touches. A replayed batch finds its keys
+  present and adds nothing, so gold is insert-once across restarts.
+
+Every stream has its own checkpoint under the layer root. Nothing here
+deletes data: resetting is a separate, explicit call (LayerTables.reset).
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from postline.operators import gold as G
+from postline.operators import ingest
+from postline.operators.lexicon import classify
+from postline.operators.translate import translate
+from postline.schemas import (BRONZE_SCHEMA, GOLD_COLUMNS, GOLD_KEY, GOLD_SCHEMA, MESSAGE_SCHEMA,
+                              QUARANTINE_SCHEMA, SILVER_SCHEMA)
+from postline.sinks.tables import path_exists
+from postline.session import use_utc
+
+
+@dataclass(frozen=True)
+class LayerPaths:
+    """Folders of the three layers, the quarantine and their checkpoints under one root."""
+    root: str
+
+    def table(self, name: str) -> str:
+        return f"{self.root}/tables/{name}"
+
+    def checkpoint(self, name: str) -> str:
+        return f"{self.root}/checkpoints/{name}"
+
+    @property
+    def bronze(self) -> str:
+        return self.table("bronze")
+
+    @property
+    def silver(self) -> str:
+        return self.table("silver")
+
+    @property
+    def gold(self) -> str:
+        return self.table("gold")
+
+    @property
+    def quarantine(self) -> str:
+        return self.table("quarantine")
+
+
+def read_message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
+                        options: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The bus as a stream with the declared message schema.
+
+    Any streaming source works; a connector's payload column must be named
+    ``body`` (BINARY). Landed Parquet files are the default.
+    """
+    reader = spark.readStream.format(fmt).options(**(options or {}))
+    if fmt in ("parquet", "json", "orc"):
+        reader = reader.schema(MESSAGE_SCHEMA)
+        source, name_filter = file_stream_location(spark, source)
+        if name_filter:
+            reader = reader.option("pathGlobFilter", name_filter)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(source)
+
+
+def file_stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A file stream reads folders; a single landed file is read via its folder and name."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return p.getParent().toString(), p.getName()
+    return path, None
+
+
+def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rows appended to a layer folder, as a stream."""
+    reader = spark.readStream.schema(schema).option("ignoreMissingFiles", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
+def append_stream(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                  processing_time: str | None = None, partition_by: list[str] | None = None,
+                  name: str | None = None) -> StreamingQuery:
+    """Checkpointed append of a stream to a Parquet folder (exactly once)."""
+    writer = (stream.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if name:
+        writer = writer.queryName(name)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "5 seconds")
+    return writer.start(path)
+
+
+def _trigger(writer, available_now, processing_time):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+
+
+def bronze_streams(spark: SparkSession, source: str, paths: LayerPaths, available_now: bool = True,
+                   max_files_per_trigger: int | None = None, fmt: str = "parquet",
+                   options: dict | None = None) -> list[StreamingQuery]:
+    """Start the bronze and quarantine streams over the bus."""
+    use_utc(spark)
+    bronze = ingest.accepted_posts(read_message_stream(spark, source, fmt, options, max_files_per_trigger))
+    rejected = ingest.quarantine(read_message_stream(spark, source, fmt, options, max_files_per_trigger))
+    return [
+        append_stream(bronze, paths.bronze, paths.checkpoint("bronze"), available_now),
+        append_stream(rejected, paths.quarantine, paths.checkpoint("quarantine"), available_now),
+    ]
+
+
+def silver_stream(spark: SparkSession, paths: LayerPaths, word_map: DataFrame, available_now: bool = True,
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Follow bronze, add text_en, append to silver."""
+    use_utc(spark)
+    bronze = read_table_stream(spark, paths.bronze, BRONZE_SCHEMA, max_files_per_trigger)
+    silver = translate(bronze, word_map).select(*SILVER_SCHEMA.fieldNames())
+    return append_stream(silver, paths.silver, paths.checkpoint("silver"), available_now)
+
+
+class GoldWriter:
+    """foreachBatch body: dedupe, skip known keys, label, append to gold."""
+
+    def __init__(self, gold_path: str, label_lexicon: DataFrame, keys=tuple(GOLD_KEY)):
+        self.gold_path = gold_path
+        self.label_lexicon = label_lexicon
+        self.keys = list(keys)
+
+    def _existing(self, spark: SparkSession, batch: DataFrame) -> DataFrame | None:
+        if not path_exists(spark, self.gold_path):
+            return None
+        gold = spark.read.schema(GOLD_SCHEMA).parquet(self.gold_path)
+        # Same key, same created_at, same event_date: only touched days can hold it.
+        days = [r[0] for r in batch.select("event_date").distinct().collect()]
+        known = [d for d in days if d is not None]
+        cond = F.col("event_date").isin(known) if known else F.lit(False)
+        if any(d is None for d in days):
+            cond = cond | F.col("event_date").isNull()
+        return gold.where(cond)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        first = G.first_per_key(batch, self.keys).persist()
+        try:
+            existing = self._existing(spark, first)
+            fresh = first if existing is None else G.new_rows(first, existing, self.keys)
+            labelled = classify(fresh, self.label_lexicon).select(*GOLD_COLUMNS)
+            labelled.write.mode("append").partitionBy("event_date").parquet(self.gold_path)
+        finally:
+            first.unpersist()
+
+
+def gold_stream(spark: SparkSession, paths: LayerPaths, label_lexicon: DataFrame, available_now: bool = True,
+                max_files_per_trigger: int | None = None, processing_time: str = "5 seconds") -> StreamingQuery:
+    """Follow silver and insert each new key into gold once, labelled by the lexicon."""
+    use_utc(spark)
+    silver = read_table_stream(spark, paths.silver, SILVER_SCHEMA, max_files_per_trigger)
+    writer = (silver.writeStream.foreachBatch(GoldWriter(paths.gold, label_lexicon))
+              .option("checkpointLocation", paths.checkpoint("gold")))
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def run_pipeline(spark: SparkSession, source: str, paths: LayerPaths, word_map: DataFrame,
+                 label_lexicon: DataFrame, max_files_per_trigger: int | None = None) -> None:
+    """Catch up all three layers with the input available now, in order."""
+    for q in bronze_streams(spark, source, paths, True, max_files_per_trigger):
+        q.awaitTermination()
+    silver_stream(spark, paths, word_map, True, max_files_per_trigger).awaitTermination()
+    gold_stream(spark, paths, label_lexicon, True, max_files_per_trigger).awaitTermination()
+
+
+def read_layer(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A layer folder as a batch table (empty when nothing was written yet)."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_quarantine(spark: SparkSession, paths: LayerPaths) -> DataFrame:
+    return read_layer(spark, paths.quarantine, QUARANTINE_SCHEMA)
