@@ -134,37 +134,42 @@ def reach(rows: DataFrame, seeds: DataFrame, max_rounds: int = MAX_ROUNDS) -> Da
     return reached
 
 
-def pagerank(rows: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 500) -> DataFrame:
+def pagerank(rows: DataFrame, damping: float = 0.85, tol: float = 1e-6,
+             max_rounds: int = 1000) -> DataFrame:
     """PageRank over distinct non-self edges; dangling mass spreads uniformly.
 
     rank(v) = (1-d)/N + d * (sum_{u->v} rank(u)/out(u) + sum_{dangling u} rank(u)/N).
-    Power iteration until the L1 change drops below ``tol``.
+    Power iteration until no rank changes by more than ``tol`` relative.
+    Each round is one join plus aggregate (checkpointed) and one small
+    aggregate for the dangling mass and the largest change.
     """
-    nodes = _checkpoint(rows.select(F.explode(F.array("author_id", "target_id")).alias("id")).distinct())
-    n = nodes.count()
-    if n == 0:
-        return nodes.withColumn("rank", F.lit(0.0))
+    nodes = rows.select(F.explode(F.array("author_id", "target_id")).alias("id")).distinct()
     pairs = rows.where(F.col("author_id") != F.col("target_id")).select(
         F.col("author_id").alias("src"), F.col("target_id").alias("dst")).distinct()
     out_deg = pairs.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     edges = _checkpoint(pairs.join(out_deg, on="src").select("src", "dst", (1.0 / F.col("deg")).alias("w")))
-    has_out = _checkpoint(out_deg.select(F.col("src").alias("id"), F.lit(True).alias("has_out")))
-    ranks = _checkpoint(nodes.withColumn("rank", F.lit(1.0 / n)))
+    state = _checkpoint(nodes.join(out_deg.select(F.col("src").alias("id"), F.lit(True).alias("has_out")),
+                                   on="id", how="left")
+                        .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out")))
+    n = state.count()
+    if n == 0:
+        return state.select("id", F.lit(0.0).alias("rank"))
+    state = _checkpoint(state.withColumn("rank", F.lit(1.0 / n)))
+    dangling_of = F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0))
+    dangling = state.agg(dangling_of).first()[0] or 0.0
     for _ in range(max_rounds):
-        dangling = (ranks.join(has_out, on="id", how="left_anti").agg(F.sum("rank")).first()[0]) or 0.0
-        contrib = (edges.join(ranks.withColumnRenamed("id", "src"), on="src")
-                   .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
+        contrib = (edges.join(state.select(F.col("id").alias("src"), "rank"), on="src")
+                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = (nodes.join(contrib.withColumnRenamed("dst", "id"), on="id", how="left")
-               .select("id", (F.lit(base) + damping * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank")))
-        new = _checkpoint(new)
-        delta = (new.join(ranks.withColumnRenamed("rank", "old"), on="id")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]) or 0.0
-        ranks = new
-        if delta < tol:
+        new = _checkpoint(state.join(contrib, on="id", how="left").select(
+            "id", "has_out", (F.lit(base) + damping * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"),
+            F.col("rank").alias("old")))
+        stats = new.agg(dangling_of, F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()
+        dangling, change = stats[0] or 0.0, stats[1] or 0.0
+        state = new.drop("old")
+        if change < tol:
             break
-    return ranks
+    return state.select("id", "rank")
 
 
 def components(rows: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:

@@ -64,12 +64,13 @@ def _translate_by_join(posts: DataFrame, word_map: DataFrame, out: str) -> DataF
     words = word_map.select("lang", "word", "word_en").dropDuplicates(["lang", "word"])
     mapped = (tokens.join(words, on=["lang", "word"], how="left")
               .withColumn("w", F.coalesce("word_en", "word")))
-    agg = (mapped.groupBy("lang", "text")
+    agg = (mapped.groupBy(F.col("lang").alias("_lang"), F.col("text").alias("_text"))
            .agg(F.array_join(
                F.transform(F.array_sort(F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", "w")))),
                            lambda s: s["w"]), " ").alias("_joined")))
-    joined = posts.join(agg, on=[posts["lang"].eqNullSafe(agg["lang"]), posts["text"] == agg["text"]], how="left")
-    result = (F.when(posts["text"].isNull(), F.lit(None).cast("string"))
-              .when(posts["lang"] == F.lit("en"), posts["text"])
+    cond = [F.col("lang").eqNullSafe(F.col("_lang")), F.col("text") == F.col("_text")]
+    joined = posts.join(agg, on=cond, how="left")
+    result = (F.when(F.col("text").isNull(), F.lit(None).cast("string"))
+              .when(F.col("lang") == F.lit("en"), F.col("text"))
               .otherwise(F.coalesce(F.col("_joined"), F.lit(""))))
-    return joined.select(*[posts[c] for c in posts.columns], result.alias(out))
+    return joined.select(*posts.columns, result.alias(out))

@@ -17,7 +17,7 @@ def _labelled(spark, data_dir) -> DataFrame:
 def sentiment_model_eval(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Held-out predictions of a sentiment classifier; the fitted model is saved."""
     preds, model = Mo.holdout_eval(_labelled(spark, data_dir), "sentiment", upper=True)
-    model.write().overwrite().save(model_dir or f"{run_dir(spark, 'models')}/sentiment")
+    model.save(model_dir or f"{run_dir(spark, 'models')}/sentiment")
     return preds
 
 
@@ -51,4 +51,4 @@ def classify_text(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = Mo.post_labels(layers.table("labelled_posts"), "sentiment", upper=True)
     model = Mo.fit_label_model(posts)
     gold = layers.gold().select("author_id", "created_at", "id", "lang", "text")
-    return Mo.predict(model, gold).select("author_id", "created_at", "id", "predicted")
+    return model.predict(gold).select("author_id", "created_at", "id", "predicted")

@@ -130,3 +130,95 @@ def top(text_en, lexicon, fallback):
         return fallback
     best = max(s.values())
     return min(k for k, v in s.items() if v == best)
+
+
+def load(path, columns=None):
+    import pyarrow.parquet as pq
+
+    return pq.read_table(path, columns=columns).to_pylist()
+
+
+def bronze(folder, keep=()):
+    """All accepted bronze rows of a folder, with optional message columns."""
+    rows = []
+    for m in load(f"{folder}/post_messages.parquet"):
+        reason, obj = decode(m["body"])
+        if reason:
+            continue
+        row = bronze_row(obj)
+        for k in keep:
+            row[k] = m[k]
+        rows.append(row)
+    return rows
+
+
+def word_tables(folder):
+    words = {}
+    for r in load(f"{folder}/word_map.parquet"):
+        words.setdefault(r["lang"], {})[r["word"]] = r["word_en"]
+    return words
+
+
+def lexicons(folder):
+    lex = {}
+    for r in load(f"{folder}/label_lexicon.parquet"):
+        lex.setdefault(r["task"], {}).setdefault(r["word"], []).append((r["label"], r["weight"]))
+    return lex
+
+
+def first_per_key(rows):
+    """Reject null keys; keep the smallest id per (author_id, created_at), nulls last."""
+    best = {}
+    for r in rows:
+        if r["author_id"] is None or r["created_at"] is None:
+            continue
+        key = (r["author_id"], r["created_at"])
+        rank = (r["id"] is None, r["id"] or "")
+        if key not in best or rank < best[key][0]:
+            best[key] = (rank, r)
+    return [v[1] for v in best.values()]
+
+
+def gold_enriched(folder):
+    words, lex = word_tables(folder), lexicons(folder)
+    out = []
+    for r in first_per_key(bronze(folder)):
+        r = dict(r)
+        r["text_en"] = translate(r["lang"], r["text"], words)
+        r["sentiment_analysis"] = sentiment(r["text_en"], lex["sentiment"])
+        r["emotion_analysis"] = top(r["text_en"], lex["emotion"], "neutral")
+        r["topic_detector"] = top(r["text_en"], lex["topic"], "other")
+        out.append(r)
+    return out
+
+
+def top_prediction(preds):
+    scored = [p for p in (preds or []) if p["score"] is not None]
+    if not scored:
+        return None, None
+    best = max(p["score"] for p in scored)
+    label = min(p["label"] for p in scored if p["score"] == best)
+    return label, best
+
+
+def latest_runs(folder):
+    runs = {}
+    for r in load(f"{folder}/model_outputs.parquet"):
+        key = (r["scored_at"], r["model_version"])
+        if r["post_id"] not in runs or key > (runs[r["post_id"]]["scored_at"], runs[r["post_id"]]["model_version"]):
+            runs[r["post_id"]] = r
+    return runs
+
+
+def gold_predicted(folder):
+    runs = latest_runs(folder)
+    out = []
+    for r in first_per_key(bronze(folder)):
+        r = dict(r)
+        run = runs.get(r["id"]) if r["id"] is not None else None
+        r["text_en"] = None
+        for model, col in (("sentiment", "sentiment_analysis"), ("emotion", "emotion_analysis"),
+                           ("topic", "topic_detector")):
+            r[col] = top_prediction(run[model])[0] if run else None
+        out.append(r)
+    return out
