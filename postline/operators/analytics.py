@@ -23,25 +23,18 @@ def one_per_id(posts: DataFrame, cols: list[str]) -> DataFrame:
     return picked.select("id", *[F.col(f"_p.{c}").alias(c) for c in rest])
 
 
-def hourly_authors(bronze: DataFrame, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
-    """Distinct authors (estimated) and exact posts per UTC hour.
-
-    Each hour gets a HyperLogLog++ estimate in one pass. At small counts a
-    single register collision is already several percent, so hours whose
-    estimate is below ``exact_below`` are recounted exactly: only their
-    (hour, author) pairs are deduplicated, combined map-side, and the small
-    hour list is broadcast (one row per hour, bounded by the time range).
+def hourly_authors(bronze: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct authors and exact posts per UTC hour, in one pass.
+
+    Each hour gets a DataSketches HLL sketch (mergeable, so Spark combines
+    map-side and a busy hour never lands whole in one task). The sketch
+    keeps exact coupon lists for small hours and switches to HLL buckets
+    for large ones; with lgK 16 the relative standard error is about 0.4%.
     """
-    rows = (bronze.where(F.col("author_id").isNotNull() & F.col("event_ts").isNotNull())
-            .select(F.date_trunc("hour", "event_ts").alias("hour_start"), "author_id"))
-    est = rows.groupBy("hour_start").agg(F.approx_count_distinct("author_id", rsd).alias("estimate"),
-                                         F.count(F.lit(1)).alias("posts"))
-    small = est.where(F.col("estimate") < exact_below).select("hour_start")
-    exact = (rows.join(F.broadcast(small), on="hour_start", how="left_semi")
-             .groupBy("hour_start", "author_id").agg(F.lit(1).alias("_one"))
-             .groupBy("hour_start").agg(F.count(F.lit(1)).alias("exact")))
-    return (est.join(exact, on="hour_start", how="left")
-            .select("hour_start", F.coalesce("exact", "estimate").alias("authors"), "posts"))
+    rows = bronze.where(F.col("author_id").isNotNull() & F.col("event_ts").isNotNull())
+    return (rows.groupBy(F.date_trunc("hour", "event_ts").alias("hour_start"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("author_id", lg_config_k)).alias("authors"),
+                 F.count(F.lit(1)).alias("posts")))
 
 
 def lag_quantiles(bronze: DataFrame, accuracy: int = 10_000) -> DataFrame:

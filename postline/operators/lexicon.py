@@ -8,95 +8,93 @@ occurrences, so repeating a cue word adds its weight again.
 - emotion, topic: the label with the highest positive score, ties to the
   smallest label; the fallback label (neutral / other) when nothing scores.
 
-The lexicon is configuration: its size is checked against a bound and it is
-shipped inside the plan as a constant map, so scoring is a per-row
-expression with no join and no shuffle, and it works on streams.
+The lexicon is configuration: its size is checked against a bound and it
+travels inside the plan as a constant hash table (word -> cue hits), so
+scoring is a per-row expression with no join and no shuffle, and it runs
+unchanged on streams. Each post's cue hits are found once and every label
+is scored from them.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postline.functions.lookup import HashedTable
 from postline.functions.text import letter_tokens
 
 SENTIMENT, EMOTION, TOPIC = "sentiment", "emotion", "topic"
 FALLBACK = {EMOTION: "neutral", TOPIC: "other"}
 OUTPUT_COLUMN = {SENTIMENT: "sentiment_analysis", EMOTION: "emotion_analysis", TOPIC: "topic_detector"}
 
-# Cue words a task may carry before it is treated as a model rather than configuration.
-MAX_LEXICON_WORDS = 50_000
+# Cue words the lexicon may hold before it must be applied as a model instead.
+MAX_LEXICON_WORDS = 200_000
 
-_HITS_TYPE = "map<string,array<struct<label:string,weight:int>>>"
+_HIT = "struct<task:string,label:string,weight:int>"
+_HITS = "_cue_hits"
 
 
 class Lexicon:
-    """The cue words of one task as a constant map word -> [(label, weight)]."""
+    """Cue words of the given tasks as a constant hash table word -> [(task, label, weight)]."""
 
-    def __init__(self, task: str, entries: dict[str, list[tuple[str, int]]]):
-        self.task = task
-        self.entries = entries
-        self.labels = sorted({label for hits in entries.values() for label, _ in hits})
+    def __init__(self, table: HashedTable, labels: dict[str, list[str]]):
+        self.table = table
+        self.labels = labels
 
     @classmethod
-    def from_table(cls, label_lexicon: DataFrame, task: str,
+    def from_table(cls, label_lexicon: DataFrame, tasks=(SENTIMENT, EMOTION, TOPIC),
                    max_words: int = MAX_LEXICON_WORDS) -> "Lexicon":
-        rows = (label_lexicon.where(F.col("task") == task)
-                .select("word", "label", "weight").dropDuplicates(["word", "label"]))
-        bounded = rows.limit(max_words + 1).collect()
-        if len(bounded) > max_words:
-            raise ValueError(f"lexicon for {task} has more than {max_words} cue words")
-        entries: dict[str, list[tuple[str, int]]] = {}
-        for r in sorted(bounded, key=lambda r: (r["word"], r["label"])):
-            entries.setdefault(r["word"], []).append((r["label"], int(r["weight"])))
-        return cls(task, entries)
-
-    def as_column(self) -> Column:
-        payload = {w: [{"label": l, "weight": wt} for l, wt in hits] for w, hits in self.entries.items()}
-        return F.from_json(F.lit(json.dumps(payload, sort_keys=True)), _HITS_TYPE)
+        rows = label_lexicon.where(F.col("task").isin(list(tasks)))
+        entry = F.array_sort(F.collect_set(F.struct("task", "label", F.col("weight").cast("int").alias("weight"))))
+        table = HashedTable.from_frame(rows, None, "word", entry, f"array<{_HIT}>", max_words)
+        labels: dict[str, set] = {t: set() for t in tasks}
+        for buckets in table.tables.values():
+            for bucket in buckets:
+                for hits in bucket.values():
+                    for h in hits:
+                        labels[h["task"]].add(h["label"])
+        return cls(table, {t: sorted(v) for t, v in labels.items()})
 
     def hits(self, text: Column) -> Column:
-        """Every (label, weight) cue hit of the text's tokens, repeats kept."""
-        table = self.as_column()
-        per_token = F.transform(letter_tokens(text), lambda t: F.coalesce(table[t], F.array()))
+        """Every (task, label, weight) cue hit of the text's tokens, repeats kept."""
+        per_token = F.transform(letter_tokens(text), lambda t: F.coalesce(
+            self.table.lookup(None, t), F.array().cast(f"array<{_HIT}>")))
         return F.flatten(per_token)
 
 
-def _score(hits: Column, label: Column | str) -> Column:
-    label = F.lit(label) if isinstance(label, str) else label
-    return F.aggregate(hits, F.lit(0).cast("bigint"),
-                       lambda acc, h: acc + F.when(h["label"] == label, h["weight"]).otherwise(0))
+def _score(hits: Column, task: str, label: str) -> Column:
+    return F.aggregate(hits, F.lit(0).cast("bigint"), lambda acc, h: acc + F.when(
+        (h["task"] == F.lit(task)) & (h["label"] == F.lit(label)), h["weight"]).otherwise(0))
 
 
-def sentiment_label(text_en: Column, lexicon: Lexicon) -> Column:
-    hits = lexicon.hits(text_en)
-    pos, neg = _score(hits, "POS"), _score(hits, "NEG")
+def sentiment_label(text_en: Column, hits: Column) -> Column:
+    pos, neg = _score(hits, SENTIMENT, "POS"), _score(hits, SENTIMENT, "NEG")
     return (F.when(text_en.isNull(), F.lit(None).cast("string"))
             .when(pos > neg, F.lit("POS")).when(pos < neg, F.lit("NEG")).otherwise(F.lit("NEU")))
 
 
-def top_label(text_en: Column, lexicon: Lexicon, fallback: str) -> Column:
-    """Highest-scoring label above zero, ties to the smallest label."""
-    hits = lexicon.hits(text_en)
-    labels = F.array_distinct(F.transform(hits, lambda h: h["label"]))
-    ranked = F.transform(labels, lambda l: F.struct((-_score(hits, l)).alias("neg"), l.alias("label")))
+def top_label(text_en: Column, hits: Column, task: str, labels: list[str], fallback: str) -> Column:
+    """Highest-scoring label above zero, ties to the smallest label, else the fallback."""
+    if not labels:
+        return F.when(text_en.isNotNull(), F.lit(fallback))
+    ranked = F.array(*[F.struct((-_score(hits, task, l)).alias("neg"), F.lit(l).alias("label")) for l in labels])
     best = F.array_min(ranked)
     return (F.when(text_en.isNull(), F.lit(None).cast("string"))
-            .when(F.coalesce(best["neg"] < 0, F.lit(False)), best["label"])
+            .when(best["neg"] < 0, best["label"])
             .otherwise(F.lit(fallback)))
 
 
 def classify(posts: DataFrame, label_lexicon: DataFrame, tasks=(SENTIMENT, EMOTION, TOPIC),
              text_col: str = "text_en") -> DataFrame:
     """Add one label column per task, computed from ``text_col``."""
+    lex = Lexicon.from_table(label_lexicon, tasks)
     text = F.col(text_col)
+    with_hits = posts.withColumn(_HITS, lex.hits(text))
+    hits = F.col(_HITS)
     out = {}
     for task in tasks:
-        lex = Lexicon.from_table(label_lexicon, task)
         if task == SENTIMENT:
-            out[OUTPUT_COLUMN[task]] = sentiment_label(text, lex)
+            out[OUTPUT_COLUMN[task]] = sentiment_label(text, hits)
         else:
-            out[OUTPUT_COLUMN[task]] = top_label(text, lex, FALLBACK[task])
-    return posts.withColumns(out)
+            out[OUTPUT_COLUMN[task]] = top_label(text, hits, task, lex.labels[task], FALLBACK[task])
+    return with_hits.withColumns(out).drop(_HITS)

@@ -6,11 +6,10 @@ word for the post's language when there is one, and the runs are joined by
 single spaces. The result depends only on (lang, text), never on other rows,
 so it is the same however a stream is cut into batches.
 
-The dictionary is turned into one map per language. When it is small
-enough (checked, never assumed), the maps are broadcast and joined on
-``lang``, so posts are not shuffled and the lookup is a generated-code map
-probe. A dictionary above the bound is joined token by token instead, over
-the distinct (lang, text) pairs only.
+A dictionary within the size bound travels inside the plan as a constant
+hash table per language (postline.functions.lookup): no join, no shuffle,
+one probe per token. A larger dictionary is joined token by token instead,
+over the distinct (lang, text) pairs only.
 """
 
 from __future__ import annotations
@@ -18,42 +17,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postline.functions.lookup import HashedTable, TooLarge
 from postline.functions.text import letter_tokens
 
-# Dictionary rows that may be broadcast as per-language maps.
-MAX_BROADCAST_WORDS = 2_000_000
+# Dictionary entries that may travel inside the plan.
+MAX_INLINE_WORDS = 200_000
 
-_DICT = "_lang_words"
 
+def dictionary(word_map: DataFrame, max_words: int = MAX_INLINE_WORDS) -> HashedTable:
+    """Per-language hash tables from (lang, word, word_en) rows (first word_en per word)."""
+    return HashedTable.from_frame(word_map, "lang", "word", F.min("word_en"), "string", max_words)
 
-def dictionary_maps(word_map: DataFrame) -> DataFrame:
-    """(lang, words) with words a map from source word to English word."""
-    pairs = word_map.select("lang", "word", "word_en").dropDuplicates(["lang", "word"])
-    return (pairs.groupBy("lang")
-            .agg(F.map_from_entries(F.collect_list(F.struct("word", "word_en"))).alias(_DICT)))
 
-
-def _translated(text: Column, lang: Column, words: Column) -> Column:
-    mapped = F.transform(letter_tokens(text), lambda t: F.coalesce(words[t], t))
+def translated(text: Column, lang: Column, table: HashedTable) -> Column:
+    mapped = F.transform(letter_tokens(text), lambda t: F.coalesce(table.lookup(lang, t), t))
     return (F.when(text.isNull(), F.lit(None).cast("string"))
             .when(lang == F.lit("en"), text)
             .otherwise(F.array_join(mapped, " ")))
 
 
 def translate(posts: DataFrame, word_map: DataFrame, out: str = "text_en",
-              max_broadcast_words: int = MAX_BROADCAST_WORDS) -> DataFrame:
+              max_inline_words: int = MAX_INLINE_WORDS) -> DataFrame:
     """Add ``out`` with the English text of each post (columns lang, text)."""
-    size = word_map.count()
-    if size <= max_broadcast_words:
-        maps = F.broadcast(dictionary_maps(word_map))
-        joined = posts.join(maps, on="lang", how="left")
-        cols = [c for c in posts.columns]
-        return joined.select(*cols, _translated(F.col("text"), F.col("lang"), F.col(_DICT)).alias(out))
-    return _translate_by_join(posts, word_map, out)
+    try:
+        table = dictionary(word_map, max_inline_words)
+    except TooLarge:
+        return _translate_by_join(posts, word_map, out)
+    return posts.withColumn(out, translated(F.col("text"), F.col("lang"), table))
 
 
 def _translate_by_join(posts: DataFrame, word_map: DataFrame, out: str) -> DataFrame:
-    """Token-level join for dictionaries too large to broadcast.
+    """Token-level join for dictionaries too large to ship in the plan.
 
     Only distinct (lang, text) pairs are tokenised and joined, then the
     result is joined back to the posts.
@@ -61,7 +55,7 @@ def _translate_by_join(posts: DataFrame, word_map: DataFrame, out: str) -> DataF
     texts = (posts.where(F.col("text").isNotNull() & ~F.coalesce(F.col("lang") == "en", F.lit(False)))
              .select("lang", "text").dropDuplicates())
     tokens = texts.select("lang", "text", F.posexplode_outer(letter_tokens(F.col("text"))).alias("pos", "word"))
-    words = word_map.select("lang", "word", "word_en").dropDuplicates(["lang", "word"])
+    words = word_map.groupBy("lang", "word").agg(F.min("word_en").alias("word_en"))
     mapped = (tokens.join(words, on=["lang", "word"], how="left")
               .withColumn("w", F.coalesce("word_en", "word")))
     agg = (mapped.groupBy(F.col("lang").alias("_lang"), F.col("text").alias("_text"))

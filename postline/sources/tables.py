@@ -20,9 +20,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than cores.
+
+    Per-message work (parsing, repair, translation, scoring) is the costly
+    part of the pipeline. A bus landed as many files already has enough
+    partitions and is left alone; a few large files (one row group each)
+    would otherwise leave most cores idle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message bus as a batch table with its declared schema."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(data_dir, "post_messages"))
+    return spread(spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(data_dir, "post_messages")))
 
 
 def scan_table(spark: SparkSession, name_or_path: str) -> DataFrame:

@@ -87,5 +87,5 @@ def test_translation_edge_rows(spark):
     got = {r.id: r.text_en for r in translate(posts, words).collect()}
     assert got == {"1": "Keep As Is!", "2": "the casa of perros", "3": None, "4": "", "5": "hola mundo",
                    "6": "él y ñu"}
-    big = {r.id: r.text_en for r in translate(posts, words, max_broadcast_words=1).collect()}
+    big = {r.id: r.text_en for r in translate(posts, words, max_inline_words=1).collect()}
     assert big == got
