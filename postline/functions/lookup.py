@@ -33,14 +33,6 @@ def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
-def _plain(v):
-    if hasattr(v, "asDict"):
-        return v.asDict(recursive=True)
-    if isinstance(v, list):
-        return [_plain(x) for x in v]
-    return v
-
-
 class HashedTable:
     """Groups of hashed dictionaries, one per group key (e.g. per language)."""
 
@@ -51,28 +43,31 @@ class HashedTable:
         self._json = None
 
     @classmethod
-    def from_frame(cls, df: DataFrame, group: str | None, key: str, value: Column, value_type: str,
-                   max_entries: int) -> "HashedTable":
-        """Build from rows (group, key, value); raises TooLarge above ``max_entries``.
+    def from_frame(cls, df: DataFrame, group: str | None, key: str, values: list[str], value_type: str,
+                   max_entries: int, combine) -> "HashedTable":
+        """Build from rows (group, key, values...); raises TooLarge above ``max_entries`` rows.
 
-        ``value`` is an expression over the rows of one (group, key), e.g. an
-        aggregate; rows are reduced per (group, key) by Spark before they are
-        brought to the driver.
+        The rows are read with a narrow scan (no shuffle) and hashed by
+        Spark, so bucket numbers match lookups; ``combine(rows)`` turns the
+        rows of one (group, key) into its value.
         """
-        keys = [F.col(group).alias("g")] if group else [F.lit("").alias("g")]
-        per_key = (df.where(F.col(key).isNotNull()).groupBy(*keys, F.col(key).alias("k"))
-                   .agg(value.alias("v")).withColumn("h", F.xxhash64("k")))
-        rows = per_key.limit(max_entries + 1).collect()
+        g = F.col(group) if group else F.lit("")
+        picked = df.where(F.col(key).isNotNull()).select(
+            g.alias("_g"), F.col(key).alias("_k"), F.xxhash64(key).alias("_h"), *values)
+        rows = picked.limit(max_entries + 1).collect()
         if len(rows) > max_entries:
-            raise TooLarge(f"more than {max_entries} dictionary entries")
-        sizes: dict = {}
+            raise TooLarge(f"more than {max_entries} dictionary rows")
+        grouped: dict = {}
         for r in rows:
-            sizes[r["g"]] = sizes.get(r["g"], 0) + 1
+            grouped.setdefault((r["_g"], r["_k"]), (r["_h"], []))[1].append(r)
+        sizes: dict = {}
+        for grp, _ in grouped:
+            sizes[grp] = sizes.get(grp, 0) + 1
         buckets = bucket_count(max(sizes.values(), default=1))
         tables: dict = {}
-        for r in rows:
-            table = tables.setdefault(r["g"], [dict() for _ in range(buckets)])
-            table[r["h"] % buckets][r["k"]] = _plain(r["v"])
+        for (grp, k), (h, group_rows) in sorted(grouped.items()):
+            table = tables.setdefault(grp, [dict() for _ in range(buckets)])
+            table[h % buckets][k] = combine(group_rows)
         return cls(tables, buckets, value_type)
 
     def literal(self) -> Column:

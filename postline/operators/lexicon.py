@@ -34,6 +34,12 @@ _HIT = "struct<task:string,label:string,weight:int>"
 _HITS = "_cue_hits"
 
 
+def _cue_hits(rows) -> list[dict]:
+    """The distinct (task, label, weight) hits of one word, in a fixed order."""
+    hits = sorted({(r["task"], r["label"], int(r["weight"])) for r in rows})
+    return [{"task": t, "label": l, "weight": w} for t, l, w in hits]
+
+
 class Lexicon:
     """Cue words of the given tasks as a constant hash table word -> [(task, label, weight)]."""
 
@@ -45,8 +51,8 @@ class Lexicon:
     def from_table(cls, label_lexicon: DataFrame, tasks=(SENTIMENT, EMOTION, TOPIC),
                    max_words: int = MAX_LEXICON_WORDS) -> "Lexicon":
         rows = label_lexicon.where(F.col("task").isin(list(tasks)))
-        entry = F.array_sort(F.collect_set(F.struct("task", "label", F.col("weight").cast("int").alias("weight"))))
-        table = HashedTable.from_frame(rows, None, "word", entry, f"array<{_HIT}>", max_words)
+        table = HashedTable.from_frame(rows, None, "word", ["task", "label", "weight"], f"array<{_HIT}>",
+                                       max_words, _cue_hits)
         labels: dict[str, set] = {t: set() for t in tasks}
         for buckets in table.tables.values():
             for bucket in buckets:

@@ -26,7 +26,8 @@ MAX_INLINE_WORDS = 200_000
 
 def dictionary(word_map: DataFrame, max_words: int = MAX_INLINE_WORDS) -> HashedTable:
     """Per-language hash tables from (lang, word, word_en) rows (first word_en per word)."""
-    return HashedTable.from_frame(word_map, "lang", "word", F.min("word_en"), "string", max_words)
+    return HashedTable.from_frame(word_map, "lang", "word", ["word_en"], "string", max_words,
+                                  lambda rows: min(r["word_en"] for r in rows))
 
 
 def translated(text: Column, lang: Column, table: HashedTable) -> Column:

@@ -29,7 +29,7 @@ def spread(df: DataFrame) -> DataFrame:
     would otherwise leave most cores idle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if len(df.inputFiles()) < cores:
         return df.repartition(cores)
     return df
 
