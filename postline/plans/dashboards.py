@@ -128,38 +128,45 @@ def lexicon_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("posts")))
 
 
-def _label_payloads(gold: DataFrame, label_col: str) -> DataFrame:
-    rows = gold.where(F.col("sentiment_analysis").isNotNull())
-    counts = rows.groupBy("author_id", label_col).agg(F.count(F.lit(1)).alias("value"))
-    entry = F.struct(F.col(label_col).isNull().alias("_null"), F.col(label_col).alias("_label"),
-                     F.col("value").alias("_value"))
-    per_author = counts.groupBy("author_id").agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
-    objects = F.transform("_entries", lambda e: F.struct(e["_value"].alias("value"), e["_label"].alias(label_col)))
-    return per_author.select("author_id", F.to_json(objects).alias("payload"))
-
-
 def author_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment, emotion and topic payloads of every author, as JSON text.
 
     Sentiment counts are sent as decimal strings; emotion and topic counts as
     numbers, one object per label ordered by label, a null label omitted
     from its object. Counts are absolute, so a repeated delivery is harmless.
+
+    One pass over gold: every row contributes one entry per feed, counted
+    per (author, feed, label); a second, small aggregation per (author, feed)
+    assembles the payloads, so every author gets all three feeds.
     """
     gold = Layers(spark, data_dir).gold()
-    authors = gold.select("author_id").distinct()
-    summary = M.sentiment_summary(gold)
-    sentiment = summary.select("author_id", F.lit("sentiment").alias("feed"), F.to_json(F.array(F.struct(
-        F.col("author_id"), *[F.col(k).cast("string").alias(k) for k in M.SENTIMENT_COUNTS]))).alias("payload"))
-    feeds = [sentiment]
-    for feed, col in M.LABEL_COLUMNS.items():
-        p = _label_payloads(gold, col)
-        full = authors.join(p, on=[authors["author_id"].eqNullSafe(p["author_id"])], how="left").select(
-            authors["author_id"], F.lit(feed).alias("feed"), F.coalesce(p["payload"], F.lit("[]")).alias("payload"))
-        feeds.append(full)
-    out = feeds[0]
-    for f in feeds[1:]:
-        out = out.unionByName(f)
-    return out
+    labelled = F.col("sentiment_analysis").isNotNull()
+    entries = F.array(*[
+        F.struct(F.lit(feed).alias("feed"), F.col(col).alias("label"), labelled.alias("counts"))
+        for feed, col in (("sentiment", "sentiment_analysis"), ("emotion", "emotion_analysis"),
+                          ("topic", "topic_detector"))])
+    counts = (gold.select("author_id", F.explode(entries).alias("e"))
+              .groupBy("author_id", F.col("e.feed").alias("feed"), F.col("e.label").alias("label"))
+              .agg(F.count_if(F.col("e.counts")).alias("value")))
+    entry = F.struct(F.col("label").isNull().alias("_null"), F.col("label").alias("_label"),
+                     F.col("value").alias("_value"))
+    per_feed = counts.groupBy("author_id", "feed").agg(F.sort_array(F.collect_list(entry)).alias("_e"))
+    present = F.filter("_e", lambda e: e["_value"] > 0)
+
+    def count_of(label):
+        hits = F.filter("_e", lambda e: e["_label"] == F.lit(label))
+        return F.aggregate(hits, F.lit(0).cast("bigint"), lambda a, e: a + e["_value"]).cast("string")
+
+    sentiment = F.to_json(F.array(F.struct(
+        F.col("author_id"), *[count_of(v).alias(k) for k, v in M.SENTIMENT_COUNTS.items()])))
+
+    def labels(name):
+        return F.to_json(F.transform(present, lambda e: F.struct(e["_value"].alias("value"), e["_label"].alias(name))))
+
+    payload = (F.when(F.col("feed") == "sentiment", sentiment)
+               .when(F.col("feed") == "emotion", labels("emotion_analysis"))
+               .otherwise(labels("topic_detector")))
+    return per_feed.select("author_id", "feed", payload.alias("payload"))
 
 
 def volume_dashboard_refresh(spark: SparkSession, data_dir: str, as_of=None, seconds: int = 30) -> DataFrame:
