@@ -180,3 +180,11 @@ def volume_dashboard_refresh(spark: SparkSession, data_dir: str, as_of=None, sec
     latest = M.latest_minute_volume(silver, as_of, seconds)
     return latest.select("value", "created_at",
                          F.to_json(F.array(F.struct("value", "created_at"))).alias("payload"))
+
+
+def author_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author: gold posts per language code and that language's share of the author's posts."""
+    gold = Layers(spark, data_dir).gold()
+    counts = gold.groupBy("author_id", "lang").agg(F.count(F.lit(1)).alias("posts"))
+    total = F.sum("posts").over(Window.partitionBy("author_id"))
+    return counts.withColumn("share", F.col("posts") / total)

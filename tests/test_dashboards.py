@@ -151,3 +151,13 @@ def test_gold_trends(spark, odd_dir):
     ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))[:10]
     got = [(r.rank, r.author_id, r.posts) for r in dashboards.top_authors_by_volume(spark, odd_dir).orderBy("rank").collect()]
     assert got == [(i + 1, a, n) for i, (a, n) in enumerate(ranked)]
+
+
+def test_author_language_mix(spark, odd_dir):
+    gold = brute.gold_predicted(odd_dir)
+    per = Counter((r["author_id"], r["lang"]) for r in gold)
+    tot = Counter(r["author_id"] for r in gold)
+    got = {(r.author_id, r.lang): (r.posts, r.share) for r in dashboards.author_language_mix(spark, odd_dir).collect()}
+    assert set(got) == set(per)
+    for k, (n, share) in got.items():
+        assert n == per[k] and abs(share - n / tot[k[0]]) < 1e-12

@@ -43,3 +43,28 @@ def test_classify_text_is_deterministic(spark, odd_dir, scratch):
     b = {r.id: r.predicted for r in loaded.predict(rows.coalesce(1)).collect()}
     assert a == b and a["1"] == a["2"] and a["3"] is None
     assert set(v for v in a.values() if v) <= {"POS", "NEG", "NEU"}
+
+
+def test_annotator_agreement(spark, odd_dir):
+    from collections import defaultdict
+    from tests import brute
+    votes = defaultdict(list)
+    for r in brute.load(f"{odd_dir}/labelled_posts.parquet"):
+        for kind in ("sentiment", "emotion", "topic"):
+            v = r[kind]
+            if v is not None:
+                votes[(kind, r["post_id"])].append(v.upper() if kind == "sentiment" else v)
+    exp = defaultdict(lambda: [0, 0])
+    for (kind, _), vs in votes.items():
+        if len(vs) >= 2:
+            exp[kind][0] += 1
+            exp[kind][1] += len(set(vs)) == 1
+    got = {r.kind: [r.posts, r.agreed] for r in model_jobs.annotator_agreement(spark, odd_dir).collect()}
+    assert got == dict(exp)
+
+
+def test_unlisted_language_guesses(spark, odd_dir):
+    out = model_jobs.unlisted_language_guesses(spark, odd_dir).collect()
+    known = {r.lang for r in spark.read.parquet(f"{odd_dir}/labelled_posts.parquet").select("lang").distinct().collect()}
+    assert all(r.lang is None or r.lang not in known for r in out)
+    assert all(r.detected_lang in known for r in out if r.text is not None)
