@@ -106,6 +106,13 @@ def endpoint_ids(edges: DataFrame) -> DataFrame:
             .where(F.col("id").isNotNull()).distinct())
 
 
+def cap_ids(ids: DataFrame, n: int = 100) -> DataFrame:
+    """The n smallest distinct ids in string order (a bounded, ordered lookup slice)."""
+    col = ids.columns[0]
+    return (ids.where(F.col(col).isNotNull()).select(F.col(col).alias("id"))
+            .distinct().orderBy("id").limit(n))
+
+
 def _checkpoint(df: DataFrame) -> DataFrame:
     """Materialise a round in the shared checkpoint folder and cut its lineage."""
     shared_dir(df.sparkSession)

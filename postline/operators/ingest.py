@@ -110,3 +110,8 @@ def publish_messages(posts: DataFrame) -> DataFrame:
     data = F.struct(*[F.col(n).cast("string").alias(n) for n in WIRE_FIELDS])
     body = F.to_json(F.struct(data.alias("data"))).cast("binary")
     return posts.select(F.col("id"), body.alias("body"))
+
+
+def select_post_fields(posts: DataFrame, fields: list[str]) -> DataFrame:
+    """Keep only the named post fields (the scan then reads only what they need)."""
+    return posts.select(*fields)

@@ -38,6 +38,14 @@ def count_rows(df: DataFrame, name: str = "n") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
+def has_recent(df: DataFrame, seconds: int, as_of) -> bool:
+    """Whether the trailing window holds any row: the guard for a labelling round.
+
+    Stops at the first matching row instead of counting them all.
+    """
+    return not trailing(df.select("event_ts"), seconds, as_of).isEmpty()
+
+
 def filter_author(gold: DataFrame, author_id: str, sentiment: str | None = None) -> DataFrame:
     """Rows of one author, compared as text ('7' never equals '007')."""
     out = gold.where(F.col("author_id") == F.lit(str(author_id)))

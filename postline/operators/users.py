@@ -50,3 +50,24 @@ def name_history(records: DataFrame) -> DataFrame:
     return (hist.join(cur, on="id", how="left")
             .select("id", "name", "first_seen", "last_seen",
                     F.coalesce(F.col("name").eqNullSafe(F.col("_cur")), F.lit(False)).alias("current")))
+
+
+def followed_accounts(records: DataFrame, rules: DataFrame) -> DataFrame:
+    """Accounts a feed rule follows: (id, rule_ids, tags) from any record whose
+    username matches a rule handle (trimmed, lower-cased)."""
+    handles = rules.select("rule_id", "tag", normalized_handle(F.col("username")).alias("_h"))
+    ids = (records.where(F.col("id").isNotNull() & F.col("username").isNotNull())
+           .select("id", normalized_handle(F.col("username")).alias("_h")).distinct())
+    return (ids.join(handles, on="_h")
+            .groupBy("id").agg(F.array_sort(F.collect_set("rule_id")).alias("rule_ids"),
+                               F.array_sort(F.collect_set("tag")).alias("tags")))
+
+
+def match_author_rules(posts: DataFrame, followed: DataFrame) -> DataFrame:
+    """Posts written by a followed account, once each however many rules match.
+
+    The followed table is small (rules are configuration), and adaptive
+    execution broadcasts it at run time, so a prolific author is never
+    shuffled into a single task.
+    """
+    return posts.join(followed.withColumnRenamed("id", "author_id"), on="author_id")

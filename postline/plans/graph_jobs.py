@@ -109,8 +109,7 @@ def users_by_id(spark: SparkSession, data_dir: str, ids: list[str] | None = None
 
 def capped_ids(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The n smallest distinct author ids, for a lookup that takes at most n per call."""
-    ids = _mentions(spark, data_dir).where(F.col("author_id").isNotNull()).select(F.col("author_id").alias("id"))
-    return ids.distinct().orderBy("id").limit(n)
+    return Gr.cap_ids(_mentions(spark, data_dir).select("author_id"), n)
 
 
 def unresolved_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,15 +132,9 @@ def user_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def followed_accounts_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts by accounts a feed rule follows, with the matching rules and tags."""
     layers = Layers(spark, data_dir)
-    rules = layers.table("feed_rules").select("rule_id", "tag", U.normalized_handle(F.col("username")).alias("_h"))
-    records = _records(spark, data_dir).where(F.col("id").isNotNull()).select(
-        "id", U.normalized_handle(F.col("username")).alias("_h")).distinct()
-    followed = (records.join(rules, on="_h")
-                .groupBy("id").agg(F.array_sort(F.collect_set("rule_id")).alias("rule_ids"),
-                                   F.array_sort(F.collect_set("tag")).alias("tags")))
+    followed = U.followed_accounts(_records(spark, data_dir), layers.table("feed_rules"))
     posts = layers.bronze().select("id", "author_id", "created_at", "text")
-    joined = posts.join(followed.withColumnRenamed("id", "author_id"), on="author_id")
-    return joined.select("id", "author_id", "created_at", "text", "rule_ids", "tags")
+    return U.match_author_rules(posts, followed).select("id", "author_id", "created_at", "text", "rule_ids", "tags")
 
 
 def mention_graph_build(spark: SparkSession, data_dir: str, seeds: list[str] | None = None,

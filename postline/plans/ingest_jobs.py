@@ -12,6 +12,7 @@ from postline.operators import metrics as M
 from postline.operators.lexicon import EMOTION, SENTIMENT, TOPIC, classify
 from postline.plans.layers import Layers
 from postline.schemas import BRONZE_COLUMNS, GOLD_COLUMNS
+from postline.session import run_dir
 
 DEFAULT_CUT = "2026-10-19T00:00:00Z"
 
@@ -103,9 +104,15 @@ def post_count_recent(spark: SparkSession, data_dir: str, seconds: int = 60, as_
     return M.count_rows(recent, "n")
 
 
-def publish_post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted posts turned back into UTF-8 JSON message bodies."""
-    return ingest.publish_messages(Layers(spark, data_dir).bronze())
+def publish_post_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Accepted posts turned back into UTF-8 JSON message bodies, written to a folder sink.
+
+    The folder (default: a new one under the shared checkpoint folder) holds
+    (id, body) rows any bus producer can read; they are read back as the result.
+    """
+    out_dir = out_dir or f"{run_dir(spark, 'publish')}/messages"
+    ingest.publish_messages(Layers(spark, data_dir).bronze()).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir).select("id", "body")
 
 
 def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,3 +41,8 @@ def archive_raw(messages: DataFrame, path: str) -> None:
     """Archive every message unchanged, partitioned by its UTC enqueue date."""
     (messages.select("body", "enqueued_time", F.to_date("enqueued_time").alias("ingest_date"))
      .write.mode("append").partitionBy("ingest_date").parquet(path))
+
+
+def to_json_rows(df: DataFrame) -> DataFrame:
+    """Each row as one JSON object text; null fields are left out."""
+    return df.select(F.to_json(F.struct(*df.columns)).alias("json"))

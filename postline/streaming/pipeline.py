@@ -180,6 +180,30 @@ def gold_stream(spark: SparkSession, paths: LayerPaths, label_lexicon: DataFrame
     return _trigger(writer, available_now, processing_time).start()
 
 
+def dedup_stream(stream: DataFrame, keys=tuple(GOLD_KEY), lateness: str = "60 seconds",
+                 event_time: str = "event_ts") -> DataFrame:
+    """Opt-in late-data policy: drop repeats of a key and rows later than ``lateness``.
+
+    The watermark follows the newest event seen, not the wall clock; state
+    for a key is dropped once the watermark passes it. Rows with a null key
+    or event time are rejected first.
+    """
+    keys = list(keys)
+    cond = F.col(event_time).isNotNull()
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    dedup_keys = [k for k in keys if k != "created_at"] + [event_time]
+    return stream.where(cond).withWatermark(event_time, lateness).dropDuplicates(dedup_keys)
+
+
+def archive_stream(spark: SparkSession, source: str, path: str, checkpoint: str, available_now: bool = True,
+                   max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Archive every bus message unchanged as it arrives, partitioned by enqueue date."""
+    msgs = read_message_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    rows = msgs.select("body", "enqueued_time", F.to_date("enqueued_time").alias("ingest_date"))
+    return append_stream(rows, path, checkpoint, available_now, partition_by=["ingest_date"])
+
+
 def run_pipeline(spark: SparkSession, source: str, paths: LayerPaths, word_map: DataFrame,
                  label_lexicon: DataFrame, max_files_per_trigger: int | None = None) -> None:
     """Catch up all three layers with the input available now, in order."""
