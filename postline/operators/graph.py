@@ -77,9 +77,11 @@ def expand(top_k: DataFrame, seeds: DataFrame, hops: int = 2, distinct_frontier:
 
     Hop 1 is the top-k mentions of the seeds; the frontier of the next hop is
     the authors of the last hop's edges (distinct, or one entry per edge).
-    There is no visited set, so earlier accounts may come back. Each hop is
-    one join against the top-k table.
+    There is no visited set, so earlier accounts may come back. The top-k
+    table is materialised once and each hop is one join against it (the
+    frontier side is small and broadcast at run time).
     """
+    top_k = _checkpoint(top_k)
     frontier = seeds.select("id")
     if distinct_frontier:
         frontier = frontier.distinct()
