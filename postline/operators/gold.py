@@ -54,21 +54,21 @@ def top_prediction(predictions: Column) -> Column:
     return F.when(best.isNotNull(), F.struct(best["label"].alias("label"), (-best["neg"]).alias("score")))
 
 
-def latest_runs(model_outputs: DataFrame) -> DataFrame:
-    """One row per post_id: its latest run (latest scored_at, then greatest model_version)."""
-    run = F.struct("scored_at", "model_version", *MODELS)
-    latest = model_outputs.groupBy("post_id").agg(F.max(run).alias("_run"))
-    return latest.select("post_id", *[F.col(f"_run.{c}").alias(c) for c in ("model_version", "scored_at") + MODELS])
-
-
 def latest_model_labels(model_outputs: DataFrame) -> DataFrame:
-    """Per scored post: model_version, scored_at and each model's top label and score."""
-    runs = latest_runs(model_outputs)
-    cols = [F.col("post_id"), F.col("model_version"), F.col("scored_at")]
+    """Per scored post: model_version, scored_at and each model's top label and score.
+
+    Each run is first reduced to its three top entries, then the latest run
+    per post is picked by a partial aggregate over small structs.
+    """
+    tops = model_outputs.select("post_id", "scored_at", "model_version",
+                                *[top_prediction(F.col(m)).alias(m) for m in MODELS])
+    run = F.struct("scored_at", "model_version", *MODELS)
+    latest = tops.groupBy("post_id").agg(F.max(run).alias("_run"))
+    cols = [F.col("post_id"), F.col("_run.model_version").alias("model_version"),
+            F.col("_run.scored_at").alias("scored_at")]
     for m in MODELS:
-        top = top_prediction(F.col(m))
-        cols += [top["label"].alias(m), top["score"].alias(f"{m}_score")]
-    return runs.select(*cols)
+        cols += [F.col(f"_run.{m}.label").alias(m), F.col(f"_run.{m}.score").alias(f"{m}_score")]
+    return latest.select(*cols)
 
 
 def load_predictions(posts: DataFrame, model_outputs: DataFrame) -> DataFrame:

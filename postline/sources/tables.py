@@ -17,19 +17,35 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open one landed table by name (scan only; nothing is read yet)."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread(spark.read.parquet(table_path(data_dir, name)))
+
+
+# Tables smaller than this are cheap to scan in one task and are not spread.
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def _input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer partitions than cores.
+    """Spread a scan over all cores when it yields fewer files than cores.
 
-    Per-message work (parsing, repair, translation, scoring) is the costly
-    part of the pipeline. A bus landed as many files already has enough
-    partitions and is left alone; a few large files (one row group each)
-    would otherwise leave most cores idle.
+    Per-row work (parsing, repair, translation, scoring, array handling) is
+    the costly part of most jobs. A table landed as many files already has
+    enough partitions and is left alone, and so is a small table; a few
+    large files with one row group each would otherwise leave cores idle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores:
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = df.inputFiles()
+    if len(files) < cores and _input_bytes(spark, files) >= SPREAD_MIN_BYTES:
         return df.repartition(cores)
     return df
 

@@ -70,6 +70,7 @@ def read_message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     ``body`` (BINARY). Landed Parquet files are the default.
     """
     reader = spark.readStream.format(fmt).options(**(options or {}))
+    name_filter = None
     if fmt in ("parquet", "json", "orc"):
         reader = reader.schema(MESSAGE_SCHEMA)
         source, name_filter = file_stream_location(spark, source)
@@ -77,7 +78,11 @@ def read_message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
             reader = reader.option("pathGlobFilter", name_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(source)
+    stream = reader.load(source)
+    if name_filter:
+        # A single landed file is one partition; spread its messages over the cores.
+        stream = stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream
 
 
 def file_stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
