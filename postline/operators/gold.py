@@ -74,16 +74,24 @@ def latest_model_labels(model_outputs: DataFrame) -> DataFrame:
 def load_predictions(posts: DataFrame, model_outputs: DataFrame) -> DataFrame:
     """Gold rows from deduplicated posts and the latest model run of each post.
 
-    ``posts`` are bronze rows already reduced to one per key. text_en stays
-    null: these labels come from the scoring service, not from translation.
+    ``posts`` are bronze rows already reduced to one per key (any subset of
+    the bronze columns that includes id). text_en stays null: these labels
+    come from the scoring service, not from translation. Columns follow the
+    gold order, restricted to those the posts carry.
     """
     labels = latest_model_labels(model_outputs).select(
         F.col("post_id"), F.col("sentiment").alias("sentiment_analysis"),
         F.col("emotion").alias("emotion_analysis"), F.col("topic").alias("topic_detector"))
     joined = posts.join(labels, posts["id"] == labels["post_id"], "left")
-    return joined.select(
-        *[posts[c] if c in posts.columns else (F.lit(None).cast("string").alias(c) if c == "text_en" else F.col(c))
-          for c in GOLD_COLUMNS])
+    cols = []
+    for c in GOLD_COLUMNS:
+        if c in posts.columns:
+            cols.append(posts[c])
+        elif c == "text_en":
+            cols.append(F.lit(None).cast("string").alias(c))
+        elif c in ("sentiment_analysis", "emotion_analysis", "topic_detector"):
+            cols.append(F.col(c))
+    return joined.select(*cols)
 
 
 def gold_view(gold: DataFrame) -> DataFrame:

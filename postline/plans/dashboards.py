@@ -19,7 +19,7 @@ def author_sentiment_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     The full flow: decode the bus into bronze, translate into silver, keep
     one post per (author_id, created_at) and label it in gold, then count.
     """
-    return M.sentiment_summary(Layers(spark, data_dir).gold_enriched())
+    return M.sentiment_summary(Layers(spark, data_dir).gold_enriched(columns=[]))
 
 
 def _busiest_author(gold: DataFrame):
@@ -51,7 +51,7 @@ def recent_labelled(spark: SparkSession, data_dir: str, seconds: int = 60, as_of
 def sentiment_count(spark: SparkSession, data_dir: str, author: str | None = None,
                     label: str = "POS") -> DataFrame:
     """All-time gold posts of one author with one sentiment label (0 when none)."""
-    gold = Layers(spark, data_dir).gold()
+    gold = Layers(spark, data_dir).gold(columns=[])
     who = F.lit(author) if author is not None else _busiest_author(gold)
     rows = gold.where((F.col("author_id") == who) & (F.col("sentiment_analysis") == F.lit(label)))
     return M.count_rows(rows, "value")
@@ -59,7 +59,7 @@ def sentiment_count(spark: SparkSession, data_dir: str, author: str | None = Non
 
 def sentiment_summary(spark: SparkSession, data_dir: str, authors: list[str] | None = None) -> DataFrame:
     """Positive, negative and neutral gold posts per author (model labels)."""
-    gold = Layers(spark, data_dir).gold()
+    gold = Layers(spark, data_dir).gold(columns=[])
     wanted = None
     if authors is not None:
         wanted = spark.createDataFrame([(a,) for a in authors], "author_id string")
@@ -68,24 +68,24 @@ def sentiment_summary(spark: SparkSession, data_dir: str, authors: list[str] | N
 
 def emotion_volume(spark: SparkSession, data_dir: str, author: str | None = None) -> DataFrame:
     """Gold posts with a sentiment, per author and emotion label."""
-    out = M.label_volume(Layers(spark, data_dir).gold(), "emotion_analysis", author)
+    out = M.label_volume(Layers(spark, data_dir).gold(columns=[]), "emotion_analysis", author)
     return out.select("author_id", "emotion_analysis", "value")
 
 
 def topic_volume(spark: SparkSession, data_dir: str, author: str | None = None) -> DataFrame:
     """Gold posts with a sentiment, per author and topic label."""
-    out = M.label_volume(Layers(spark, data_dir).gold(), "topic_detector", author)
+    out = M.label_volume(Layers(spark, data_dir).gold(columns=[]), "topic_detector", author)
     return out.select("author_id", "topic_detector", "value")
 
 
 def author_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive, negative and neutral gold posts per author and day."""
-    return M.sentiment_by_day(Layers(spark, data_dir).gold())
+    return M.sentiment_by_day(Layers(spark, data_dir).gold(columns=["event_date"]))
 
 
 def sentiment_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold posts per UTC hour split into positive, negative, neutral and unlabelled."""
-    gold = Layers(spark, data_dir).gold().where(F.col("event_ts").isNotNull())
+    gold = Layers(spark, data_dir).gold(columns=["event_ts"]).where(F.col("event_ts").isNotNull())
     s = F.col("sentiment_analysis")
     return (gold.groupBy(F.date_trunc("hour", "event_ts").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("posts"),
@@ -95,7 +95,7 @@ def sentiment_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_trend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold posts per day and topic, with the topic's share of the day."""
-    gold = Layers(spark, data_dir).gold().where(F.col("event_date").isNotNull())
+    gold = Layers(spark, data_dir).gold(columns=["event_date"]).where(F.col("event_date").isNotNull())
     counts = gold.groupBy("event_date", "topic_detector").agg(F.count(F.lit(1)).alias("posts"))
     day_total = F.sum("posts").over(Window.partitionBy("event_date"))
     return counts.withColumn("share", F.col("posts") / day_total)
@@ -103,7 +103,7 @@ def topic_trend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold posts per day and language code, and how many need translation."""
-    gold = Layers(spark, data_dir).gold().where(F.col("event_date").isNotNull())
+    gold = Layers(spark, data_dir).gold(columns=["event_date", "lang"]).where(F.col("event_date").isNotNull())
     return (gold.groupBy("event_date", "lang")
             .agg(F.count(F.lit(1)).alias("posts"),
                  F.count_if(~F.coalesce(F.col("lang") == F.lit("en"), F.lit(False))).cast("bigint").alias("translated")))
@@ -111,7 +111,7 @@ def language_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_authors_by_volume(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The n authors with the most gold posts, ties to the smaller id."""
-    gold = Layers(spark, data_dir).gold()
+    gold = Layers(spark, data_dir).gold(columns=[])
     counts = gold.groupBy("author_id").agg(F.count(F.lit(1)).alias("posts"))
     order = [F.col("posts").desc(), F.col("author_id").asc_nulls_last()]
     top = counts.orderBy(*order).limit(n)
@@ -121,7 +121,7 @@ def top_authors_by_volume(spark: SparkSession, data_dir: str, n: int = 10) -> Da
 def lexicon_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion table of lexicon sentiment against model sentiment on gold posts."""
     layers = Layers(spark, data_dir)
-    gold = layers.gold().select("lang", "text", F.col("sentiment_analysis").alias("model"))
+    gold = layers.gold(columns=["lang", "text"]).select("lang", "text", F.col("sentiment_analysis").alias("model"))
     translated = translate(gold, layers.table("word_map"), out="_en")
     lexicon = classify(translated, layers.table("label_lexicon"), tasks=(SENTIMENT,), text_col="_en")
     return (lexicon.groupBy(F.col("sentiment_analysis").alias("lexicon"), "model")
@@ -139,7 +139,7 @@ def author_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     per (author, feed, label); a second, small aggregation per (author, feed)
     assembles the payloads, so every author gets all three feeds.
     """
-    gold = Layers(spark, data_dir).gold()
+    gold = Layers(spark, data_dir).gold(columns=[])
     labelled = F.col("sentiment_analysis").isNotNull()
     entries = F.array(*[
         F.struct(F.lit(feed).alias("feed"), F.col(col).alias("label"), labelled.alias("counts"))
@@ -184,7 +184,7 @@ def volume_dashboard_refresh(spark: SparkSession, data_dir: str, as_of=None, sec
 
 def author_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author: gold posts per language code and that language's share of the author's posts."""
-    gold = Layers(spark, data_dir).gold()
+    gold = Layers(spark, data_dir).gold(columns=["lang"])
     counts = gold.groupBy("author_id", "lang").agg(F.count(F.lit(1)).alias("posts"))
     total = F.sum("posts").over(Window.partitionBy("author_id"))
     return counts.withColumn("share", F.col("posts") / total)

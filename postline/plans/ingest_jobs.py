@@ -134,7 +134,7 @@ def unscored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold posts that no model run has scored (null ids always listed)."""
     layers = Layers(spark, data_dir)
     scored = layers.table("model_outputs").select(F.col("post_id"))
-    gold = layers.gold()
+    gold = layers.gold(columns=["event_ts"])
     return (gold.join(scored, gold["id"] == scored["post_id"], "left_anti")
             .select("id", "author_id", "created_at", "event_ts"))
 

@@ -13,7 +13,7 @@ from postline.operators import gold as G
 from postline.operators import ingest
 from postline.operators.lexicon import classify
 from postline.operators.translate import translate
-from postline.schemas import GOLD_COLUMNS
+from postline.schemas import BRONZE_COLUMNS, GOLD_COLUMNS, GOLD_KEY
 from postline.session import use_utc
 from postline.sources.tables import read_messages, read_table
 
@@ -38,12 +38,30 @@ class Layers:
         """Bronze plus text_en from the word map."""
         return translate(self.bronze(), self.table("word_map"))
 
-    def gold_enriched(self) -> DataFrame:
-        """Gold labelled by the lexicon: one row per key, first id wins."""
-        first = G.first_per_key(self.silver())
-        labelled = classify(first, self.table("label_lexicon"))
-        return labelled.select(*GOLD_COLUMNS)
+    def gold_enriched(self, columns: list[str] | None = None) -> DataFrame:
+        """Gold labelled by the lexicon: one row per key, first id wins.
 
-    def gold(self) -> DataFrame:
-        """Gold labelled by the latest model scoring run of each post."""
-        return G.load_predictions(G.first_per_key(self.bronze()), self.table("model_outputs"))
+        ``columns`` (bronze columns) limits what the deduplication carries;
+        lang and text are always kept for translation.
+        """
+        bronze = self._only(self.bronze(), columns, ["lang", "text"])
+        first = G.first_per_key(bronze)
+        silver = translate(first, self.table("word_map"))
+        labelled = classify(silver, self.table("label_lexicon"))
+        return labelled.select(*[c for c in GOLD_COLUMNS if c in labelled.columns])
+
+    def gold(self, columns: list[str] | None = None) -> DataFrame:
+        """Gold labelled by the latest model scoring run of each post.
+
+        ``columns`` (bronze columns) limits what the deduplication shuffles:
+        the keys and id are always kept, the labels always added.
+        """
+        bronze = self._only(self.bronze(), columns, [])
+        return G.load_predictions(G.first_per_key(bronze), self.table("model_outputs"))
+
+    @staticmethod
+    def _only(bronze: DataFrame, columns, always) -> DataFrame:
+        if columns is None:
+            return bronze
+        wanted = GOLD_KEY + ["id"] + list(always) + [c for c in columns if c in BRONZE_COLUMNS]
+        return bronze.select(*dict.fromkeys(wanted))

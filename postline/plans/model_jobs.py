@@ -45,7 +45,7 @@ def unlisted_language_guesses(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers(spark, data_dir)
     posts = Mo.post_languages(layers.table("labelled_posts"))
     model = Mo.fit_language_model(posts)
-    gold = layers.gold().select("author_id", "created_at", "id", "lang", "text")
+    gold = layers.gold(columns=["lang", "text"]).select("author_id", "created_at", "id", "lang", "text")
     return Mo.detect_unlisted_languages(model, gold)
 
 
@@ -54,7 +54,7 @@ def classify_text(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers(spark, data_dir)
     posts = Mo.post_labels(layers.table("labelled_posts"), "sentiment", upper=True)
     model = Mo.fit_label_model(posts)
-    gold = layers.gold().select("author_id", "created_at", "id", "lang", "text")
+    gold = layers.gold(columns=["lang", "text"]).select("author_id", "created_at", "id", "lang", "text")
     return model.predict(gold).select("author_id", "created_at", "id", "predicted")
 
 
