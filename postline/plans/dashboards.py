@@ -10,7 +10,6 @@ from postline.operators import metrics as M
 from postline.operators.lexicon import SENTIMENT, classify
 from postline.operators.translate import translate
 from postline.plans.layers import Layers
-from postline.schemas import GOLD_COLUMNS
 
 
 def author_sentiment_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:

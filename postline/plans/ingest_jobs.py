@@ -11,7 +11,7 @@ from postline.operators import ingest
 from postline.operators import metrics as M
 from postline.operators.lexicon import EMOTION, SENTIMENT, TOPIC, classify
 from postline.plans.layers import Layers
-from postline.schemas import BRONZE_COLUMNS, GOLD_COLUMNS
+from postline.schemas import BRONZE_COLUMNS
 from postline.session import run_dir
 
 DEFAULT_CUT = "2026-10-19T00:00:00Z"

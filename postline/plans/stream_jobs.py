@@ -7,7 +7,6 @@ up on all input with an available-now trigger and reads the tables back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postline.operators import ingest
 from postline.schemas import BRONZE_COLUMNS, GOLD_COLUMNS, GOLD_KEY, GOLD_SCHEMA, SILVER_COLUMNS

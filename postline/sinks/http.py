@@ -7,7 +7,6 @@ the batch fails visibly and is retried from its checkpoint.
 
 from __future__ import annotations
 
-import json
 import time
 import urllib.request
 
@@ -24,7 +23,7 @@ def _post(url: str, payload: bytes, retries: int, backoff: float, timeout: float
                 if 200 <= resp.status < 300:
                     return
                 last = RuntimeError(f"HTTP {resp.status}")
-        except Exception as exc:
+        except OSError as exc:
             last = exc
         time.sleep(backoff * (2 ** attempt))
     raise RuntimeError(f"delivery to dashboard failed: {last}")

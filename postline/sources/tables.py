@@ -64,8 +64,7 @@ def scan_table(spark: SparkSession, name_or_path: str) -> DataFrame:
     if "/" in name_or_path:
         return spark.read.parquet(name_or_path)
     if spark.catalog.tableExists(name_or_path):
-        try:
+        partitioned = spark.sql(f"DESCRIBE TABLE EXTENDED {name_or_path}").where("col_name = '# Partition Information'")
+        if not partitioned.isEmpty():
             spark.catalog.recoverPartitions(name_or_path)
-        except Exception:
-            pass
     return spark.table(name_or_path)
