@@ -136,3 +136,40 @@ def test_raw_archive_round_trip(spark, odd_dir):
     archived = stream_jobs.raw_archive(spark, odd_dir)
     msgs = Layers(spark, odd_dir).messages()
     assert _bag(archived, ["body", "enqueued_time"]) == _bag(msgs, ["body", "enqueued_time"])
+
+
+def test_dashboard_streams_survive_restart(spark, odd_dir, scratch):
+    layers = Layers(spark, odd_dir)
+    landing = os.path.join(scratch, "landing")
+    msgs = layers.messages()
+    cut = msgs.agg(F.expr("percentile_approx(cast(enqueued_time as double), 0.5)")).first()[0]
+    t = F.col("enqueued_time").cast("double")
+    from postline.streaming.pipeline import read_message_stream
+    pushed_v, pushed_a = os.path.join(scratch, "pushed_v"), os.path.join(scratch, "pushed_a")
+    gold_dir = os.path.join(scratch, "gold")
+
+    def run_once():
+        posts = ingest.accepted_posts(read_message_stream(spark, landing, max_files_per_trigger=1))
+        D.start_update_stream(D.minute_counts(posts), D.push_to_folder(pushed_v),
+                              os.path.join(scratch, "ck_v")).awaitTermination()
+        gold = spark.readStream.schema(GOLD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(gold_dir)
+        D.start_update_stream(D.label_counts(gold), D.push_to_folder(pushed_a),
+                              os.path.join(scratch, "ck_a")).awaitTermination()
+
+    first = msgs.where(t < cut)
+    first.repartition(2).write.mode("append").parquet(landing)
+    insert_if_absent(G.load_predictions(G.first_per_key(ingest.accepted_posts(first)), layers.table("model_outputs")),
+                     gold_dir, GOLD_KEY)
+    run_once()
+    msgs.where(t >= cut).repartition(2).write.mode("append").parquet(landing)
+    insert_if_absent(layers.gold(), gold_dir, GOLD_KEY)
+    run_once()
+
+    volume = {r.window_start: r.value for r in D.latest_pushed(spark.read.parquet(pushed_v), ["window_start"]).collect()}
+    batch = {r.created_at: r.value for r in dashboards.M.minute_volume(layers.bronze()).collect()}
+    assert {k.strftime("%Y-%m-%dT%H:%M:00.000Z"): v for k, v in volume.items()} == batch
+
+    counts = {tuple(r[:3]): r.value for r in D.latest_pushed(spark.read.parquet(pushed_a), ["author_id", "feed", "label"]).collect()}
+    gold = spark.read.schema(GOLD_SCHEMA).parquet(gold_dir)
+    expected = {tuple(r[:3]): r.value for r in D.label_counts(gold).collect()}
+    assert counts == expected
