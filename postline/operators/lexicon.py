@@ -90,10 +90,14 @@ def top_label(text_en: Column, hits: Column, task: str, labels: list[str], fallb
             .otherwise(F.lit(fallback)))
 
 
-def classify(posts: DataFrame, label_lexicon: DataFrame, tasks=(SENTIMENT, EMOTION, TOPIC),
+def classify(posts: DataFrame, label_lexicon: "DataFrame | Lexicon", tasks=(SENTIMENT, EMOTION, TOPIC),
              text_col: str = "text_en") -> DataFrame:
-    """Add one label column per task, computed from ``text_col``."""
-    lex = Lexicon.from_table(label_lexicon, tasks)
+    """Add one label column per task, computed from ``text_col``.
+
+    ``label_lexicon`` is the lexicon table or a Lexicon built from it once
+    (a stream builds it when it starts, not in every micro-batch).
+    """
+    lex = label_lexicon if isinstance(label_lexicon, Lexicon) else Lexicon.from_table(label_lexicon, tasks)
     text = F.col(text_col)
     with_hits = posts.withColumn(_HITS, lex.hits(text))
     hits = F.col(_HITS)

@@ -20,23 +20,47 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def insert_if_absent(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> None:
-    """Append the rows of ``df`` whose key is not yet in the table at ``path``.
+def absent_rows(df: DataFrame, path: str, keys: list[str], prune_on: str | None = None,
+                schema=None) -> DataFrame:
+    """Rows of ``df`` whose key is not yet in the table at ``path`` (all when it is empty).
 
-    ``df`` must already hold one row per key. A rerun adds nothing, and a
-    retried write is safe because the anti join skips rows that landed.
-    Assumes a single writer per table.
+    ``prune_on`` names a partition column that is a function of the key
+    (gold's event_date comes from created_at): only the existing partitions
+    holding the incoming values are read for the anti join.
     """
     spark = df.sparkSession
-    if path_exists(spark, path):
-        existing = spark.read.parquet(path)
-        df = new_rows(df, existing, keys)
+    if not path_exists(spark, path):
+        return df
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    existing = reader.parquet(path)
+    if prune_on:
+        values = [r[0] for r in df.select(prune_on).distinct().collect()]
+        known = [v for v in values if v is not None]
+        cond = F.col(prune_on).isin(known) if known else F.lit(False)
+        if len(known) < len(values):
+            cond = cond | F.col(prune_on).isNull()
+        existing = existing.where(cond)
+    return new_rows(df, existing, keys)
+
+
+def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def insert_if_absent(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None,
+                     prune_on: str | None = None, schema=None) -> None:
+    """Append the rows of ``df`` whose key is not yet in the table at ``path``.
+
+    ``df`` must already hold one row per key. A rerun adds nothing, and a
+    retried write is safe because the anti join skips rows that landed.
+    Assumes a single writer per table.
+    """
+    append_rows(absent_rows(df, path, keys, prune_on, schema), path, partition_by)
+
+
 def archive_raw(messages: DataFrame, path: str) -> None:
     """Archive every message unchanged, partitioned by its UTC enqueue date."""
     (messages.select("body", "enqueued_time", F.to_date("enqueued_time").alias("ingest_date"))

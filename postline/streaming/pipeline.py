@@ -26,11 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postline.operators import gold as G
 from postline.operators import ingest
-from postline.operators.lexicon import classify
+from postline.operators.lexicon import Lexicon, classify
 from postline.operators.translate import translate
 from postline.schemas import (BRONZE_SCHEMA, GOLD_COLUMNS, GOLD_KEY, GOLD_SCHEMA, MESSAGE_SCHEMA,
                               QUARANTINE_SCHEMA, SILVER_SCHEMA)
-from postline.sinks.tables import path_exists
+from postline.sinks.tables import absent_rows, append_rows, path_exists
 from postline.session import use_utc
 
 
@@ -144,35 +144,22 @@ def silver_stream(spark: SparkSession, paths: LayerPaths, word_map: DataFrame, a
 
 
 class GoldWriter:
-    """foreachBatch body: dedupe, skip known keys, label, append to gold."""
+    """foreachBatch body: dedupe, skip known keys, label, append to gold.
+
+    The lexicon is built once when the stream starts; keys already in gold
+    are dropped before any label is computed.
+    """
 
     def __init__(self, gold_path: str, label_lexicon: DataFrame, keys=tuple(GOLD_KEY)):
         self.gold_path = gold_path
-        self.label_lexicon = label_lexicon
+        self.lexicon = Lexicon.from_table(label_lexicon)
         self.keys = list(keys)
 
-    def _existing(self, spark: SparkSession, batch: DataFrame) -> DataFrame | None:
-        if not path_exists(spark, self.gold_path):
-            return None
-        gold = spark.read.schema(GOLD_SCHEMA).parquet(self.gold_path)
-        # Same key, same created_at, same event_date: only touched days can hold it.
-        days = [r[0] for r in batch.select("event_date").distinct().collect()]
-        known = [d for d in days if d is not None]
-        cond = F.col("event_date").isin(known) if known else F.lit(False)
-        if any(d is None for d in days):
-            cond = cond | F.col("event_date").isNull()
-        return gold.where(cond)
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = G.first_per_key(batch, self.keys).persist()
-        try:
-            existing = self._existing(spark, first)
-            fresh = first if existing is None else G.new_rows(first, existing, self.keys)
-            labelled = classify(fresh, self.label_lexicon).select(*GOLD_COLUMNS)
-            labelled.write.mode("append").partitionBy("event_date").parquet(self.gold_path)
-        finally:
-            first.unpersist()
+        first = G.first_per_key(batch, self.keys)
+        fresh = absent_rows(first, self.gold_path, self.keys, prune_on="event_date", schema=GOLD_SCHEMA)
+        labelled = classify(fresh, self.lexicon).select(*GOLD_COLUMNS)
+        append_rows(labelled, self.gold_path, partition_by=["event_date"])
 
 
 def gold_stream(spark: SparkSession, paths: LayerPaths, label_lexicon: DataFrame, available_now: bool = True,
