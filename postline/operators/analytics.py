@@ -61,17 +61,18 @@ def heavy_hitters(bronze: DataFrame, threshold: float = 0.01) -> DataFrame:
     return counts.select("author_id", share.alias("share")).where(F.col("share") >= threshold)
 
 
-def burst_sessions(bronze: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def burst_sessions(bronze: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, chunk: str = "minute") -> DataFrame:
     """Per author, posts separated by less than the gap form one session.
 
-    Sessions are first cut inside (author, hour) chunks, so a prolific
-    author is spread over many tasks, then sessions that touch across chunk
-    boundaries are merged in a second pass over the much smaller session
-    rows. The result equals a single ordered pass per author.
+    Sessions are first cut inside (author, ``chunk``) pieces, so even an
+    author writing a third of all posts is spread over many small tasks,
+    then pieces that touch across chunk boundaries are merged in a second
+    pass over at most one piece per active chunk and author. The result
+    equals a single ordered pass per author.
     """
     posts = one_per_id(bronze.where(F.col("author_id").isNotNull() & F.col("event_ts").isNotNull()),
                        ["id", "author_id", "event_ts"])
-    posts = posts.withColumn("_chunk", F.date_trunc("hour", "event_ts"))
+    posts = posts.withColumn("_chunk", F.date_trunc(chunk, "event_ts"))
     w = Window.partitionBy("author_id", "_chunk").orderBy("event_ts")
     prev = F.lag("event_ts").over(w)
     starts = F.when(prev.isNull() | (lag_seconds(F.col("event_ts"), prev) >= gap_seconds), 1).otherwise(0)

@@ -30,7 +30,7 @@ class LayerTables:
         self._made: set[str] = set()
 
     def table_name(self, layer: str) -> str:
-        return f"{self.prefix}{layer}.tweets"
+        return f"{self.prefix}{layer}.posts"
 
     def folders(self, layer: str) -> list[str]:
         return [self.paths.table(layer), self.paths.checkpoint(layer)]
