@@ -44,10 +44,16 @@ def absent_rows(df: DataFrame, path: str, keys: list[str], prune_on: str | None
 
 
 def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("append")
+    """Append to a Parquet table, optionally partitioned.
+
+    A partitioned write is rebalanced on the partition columns first: each
+    task writes few partition folders, and adaptive execution splits a busy
+    day and merges small ones, so file sizes stay even.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("append").parquet(path)
 
 
 def insert_if_absent(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None,
@@ -63,8 +69,8 @@ def insert_if_absent(df: DataFrame, path: str, keys: list[str], partition_by: li
 
 def archive_raw(messages: DataFrame, path: str) -> None:
     """Archive every message unchanged, partitioned by its UTC enqueue date."""
-    (messages.select("body", "enqueued_time", F.to_date("enqueued_time").alias("ingest_date"))
-     .write.mode("append").partitionBy("ingest_date").parquet(path))
+    rows = messages.select("body", "enqueued_time", F.to_date("enqueued_time").alias("ingest_date"))
+    append_rows(rows, path, ["ingest_date"])
 
 
 def to_json_rows(df: DataFrame) -> DataFrame:
