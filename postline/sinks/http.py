@@ -54,3 +54,28 @@ def http_sink(url: str, **kwargs):
     return sink
 
 
+
+
+def post_payloads(payloads: DataFrame, urls: dict[str, str], feed_col: str = "feed",
+                  payload_col: str = "payload", retries: int = 3, backoff: float = 0.5,
+                  timeout: float = 10.0) -> None:
+    """POST each payload row (already a JSON array text) to its feed's endpoint.
+
+    ``urls`` maps a feed name to its endpoint; a frame without ``feed_col``
+    uses the single entry of ``urls``. An empty frame sends nothing, and
+    counts are absolute, so a repeated delivery is harmless.
+    """
+    has_feed = feed_col in payloads.columns
+    if not has_feed and len(urls) != 1:
+        raise ValueError("payloads without a feed column need exactly one endpoint")
+    default = next(iter(urls.values())) if not has_feed else None
+    rows = payloads.select(F.col(feed_col) if has_feed else F.lit(None).alias(feed_col), payload_col)
+
+    def send(partition):
+        for r in partition:
+            url = urls.get(r[feed_col]) if has_feed else default
+            if url is None:
+                raise KeyError(f"no endpoint for feed {r[feed_col]!r}")
+            _post(url, r[payload_col].encode("utf-8"), retries, backoff, timeout)
+
+    rows.foreachPartition(send)
