@@ -29,9 +29,20 @@ def _post(url: str, payload: bytes, retries: int, backoff: float, timeout: float
     raise RuntimeError(f"delivery to dashboard failed: {last}")
 
 
-def push_rows(df: DataFrame, url: str, batch_rows: int = 500, retries: int = 3,
-              backoff: float = 0.5, timeout: float = 10.0, skip_empty: bool = True) -> None:
-    """POST the rows of ``df`` as JSON arrays of at most ``batch_rows`` objects."""
+def http_post(retries: int = 3, backoff: float = 0.5, timeout: float = 10.0):
+    """The default transport: POST with retries, raising when delivery fails."""
+    def transport(url: str, payload: bytes) -> None:
+        _post(url, payload, retries, backoff, timeout)
+    return transport
+
+
+def push_rows(df: DataFrame, url: str, batch_rows: int = 500, transport=None) -> None:
+    """Send the rows of ``df`` as JSON arrays of at most ``batch_rows`` objects.
+
+    Runs on the executors, one transport per partition; nothing is sent for
+    an empty frame.
+    """
+    send_one = transport or http_post()
     rows = df.select(F.to_json(F.struct(*df.columns)).alias("j"))
 
     def send(partition):
@@ -39,26 +50,25 @@ def push_rows(df: DataFrame, url: str, batch_rows: int = 500, retries: int = 3,
         for r in partition:
             chunk.append(r["j"])
             if len(chunk) >= batch_rows:
-                _post(url, ("[" + ",".join(chunk) + "]").encode("utf-8"), retries, backoff, timeout)
+                send_one(url, ("[" + ",".join(chunk) + "]").encode("utf-8"))
                 chunk = []
-        if chunk or not skip_empty:
-            _post(url, ("[" + ",".join(chunk) + "]").encode("utf-8"), retries, backoff, timeout)
+        if chunk:
+            send_one(url, ("[" + ",".join(chunk) + "]").encode("utf-8"))
 
     rows.foreachPartition(send)
 
 
-def http_sink(url: str, **kwargs):
-    """A dashboard sink for PushUpdates that posts each changed batch."""
+def http_sink(url: str, batch_rows: int = 500, transport=None):
+    """A dashboard sink for PushUpdates that sends each changed batch."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        push_rows(batch, url, **kwargs)
+        push_rows(batch, url, batch_rows, transport)
     return sink
 
 
 
 
 def post_payloads(payloads: DataFrame, urls: dict[str, str], feed_col: str = "feed",
-                  payload_col: str = "payload", retries: int = 3, backoff: float = 0.5,
-                  timeout: float = 10.0) -> None:
+                  payload_col: str = "payload", transport=None) -> None:
     """POST each payload row (already a JSON array text) to its feed's endpoint.
 
     ``urls`` maps a feed name to its endpoint; a frame without ``feed_col``
@@ -69,6 +79,7 @@ def post_payloads(payloads: DataFrame, urls: dict[str, str], feed_col: str = "fe
     if not has_feed and len(urls) != 1:
         raise ValueError("payloads without a feed column need exactly one endpoint")
     default = next(iter(urls.values())) if not has_feed else None
+    send_one = transport or http_post()
     rows = payloads.select(F.col(feed_col) if has_feed else F.lit(None).alias(feed_col), payload_col)
 
     def send(partition):
@@ -76,6 +87,6 @@ def post_payloads(payloads: DataFrame, urls: dict[str, str], feed_col: str = "fe
             url = urls.get(r[feed_col]) if has_feed else default
             if url is None:
                 raise KeyError(f"no endpoint for feed {r[feed_col]!r}")
-            _post(url, r[payload_col].encode("utf-8"), retries, backoff, timeout)
+            send_one(url, r[payload_col].encode("utf-8"))
 
     rows.foreachPartition(send)

@@ -58,3 +58,47 @@ def test_dedup_stream_drops_repeats_and_late_rows(spark, scratch):
     q.awaitTermination()
     got = sorted((r.author_id, r.created_at) for r in spark.read.parquet(out).collect())
     assert got == [("7", "a"), ("8", "a")]
+
+
+class FileTransport:
+    """Delivers each payload as a file, standing in for an HTTP endpoint."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def __call__(self, url, payload):
+        import uuid
+        name = url.replace("/", "_").replace(":", "_")
+        with open(os.path.join(self.folder, f"{name}-{uuid.uuid4().hex}.json"), "wb") as fh:
+            fh.write(payload)
+
+
+def _delivered(folder):
+    import json
+    out = {}
+    for f in sorted(os.listdir(folder)):
+        out.setdefault(f.split("-")[0], []).extend(json.loads(open(os.path.join(folder, f), "rb").read()))
+    return out
+
+
+def test_payload_delivery(spark, odd_dir, scratch):
+    from postline.plans import dashboards
+    from postline.sinks.http import post_payloads, push_rows
+    payloads = dashboards.author_dashboard_refresh(spark, odd_dir)
+    urls = {"sentiment": "http://dash/s", "emotion": "http://dash/e", "topic": "http://dash/t"}
+    post_payloads(payloads, urls, transport=FileTransport(scratch))
+    got = _delivered(scratch)
+    n_authors = payloads.select("author_id").distinct().count()
+    assert len(got["http___dash_s"]) == n_authors
+    assert all(set(o) == {"author_id", "Positive", "Negative", "Neutral"} for o in got["http___dash_s"])
+
+    empty = os.path.join(scratch, "empty")
+    os.makedirs(empty)
+    post_payloads(dashboards.volume_dashboard_refresh(spark, odd_dir, as_of="2100-01-01 00:00:00"),
+                  {"volume": "http://dash/v"}, transport=FileTransport(empty))
+    assert os.listdir(empty) == []
+    rows = os.path.join(scratch, "rows")
+    os.makedirs(rows)
+    df = spark.createDataFrame([(i, f"m{i}") for i in range(7)], "value bigint, created_at string")
+    push_rows(df.repartition(2), "http://dash/rows", batch_rows=3, transport=FileTransport(rows))
+    assert sorted(o["value"] for o in _delivered(rows)["http___dash_rows"]) == list(range(7))
