@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from postline.operators import analytics as A
 from postline.operators import gold as G
@@ -204,3 +205,17 @@ def minute_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def newest_posts(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
     """Silver posts newest first by created_at text, numbered from 1."""
     return M.newest_first(Layers(spark, data_dir).bronze(), n)
+
+
+def client_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct posts per day and posting client, with the client's share of the day.
+
+    Automation clients (schedulers, bots) show up as clients whose share
+    jumps; the source is compared exactly, a missing one forming its own
+    group. Each post id counts once however often it was replayed.
+    """
+    posts = A.one_per_id(Layers(spark, data_dir).bronze(), ["id", "event_date", "source"])
+    counts = (posts.where(F.col("event_date").isNotNull())
+              .groupBy("event_date", "source").agg(F.count(F.lit(1)).alias("posts")))
+    day_total = F.sum("posts").over(Window.partitionBy("event_date"))
+    return counts.withColumn("share", F.col("posts") / day_total)

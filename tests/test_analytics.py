@@ -263,3 +263,13 @@ def test_feed_and_accounts(spark, odd_dir):
     got = {(r.id, r.name): (r.first_seen, r.last_seen, r.current)
            for r in graph_jobs.user_name_history(spark, odd_dir).collect()}
     assert got == exp
+
+
+def test_client_volume_daily(spark, odd_dir):
+    posts = _one_per_id(brute.bronze(odd_dir))
+    per = Counter((r["event_date"], r["source"]) for r in posts if r["event_date"] is not None)
+    day = Counter(r["event_date"] for r in posts if r["event_date"] is not None)
+    got = {(r.event_date, r.source): (r.posts, r.share) for r in ingest_jobs.client_volume_daily(spark, odd_dir).collect()}
+    assert set(got) == set(per)
+    for k, (n, share) in got.items():
+        assert n == per[k] and abs(share - n / day[k[0]]) < 1e-12
