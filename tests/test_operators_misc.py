@@ -102,3 +102,14 @@ def test_payload_delivery(spark, odd_dir, scratch):
     df = spark.createDataFrame([(i, f"m{i}") for i in range(7)], "value bigint, created_at string")
     push_rows(df.repartition(2), "http://dash/rows", batch_rows=3, transport=FileTransport(rows))
     assert sorted(o["value"] for o in _delivered(rows)["http___dash_rows"]) == list(range(7))
+
+
+def test_command_line_resolves_jobs():
+    import pytest as _pytest
+    from postline.__main__ import resolve
+    from postline.plans import dashboards
+    assert resolve("dashboards.sentiment_summary") is dashboards.sentiment_summary
+    with _pytest.raises(SystemExit):
+        resolve("dashboards._busiest_author")
+    with _pytest.raises(SystemExit):
+        resolve("os.system")
