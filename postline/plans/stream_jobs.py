@@ -15,7 +15,7 @@ from postline.session import run_dir, use_utc
 from postline.sinks.tables import archive_raw, insert_if_absent
 from postline.sources.tables import table_path
 from postline.streaming import dashboards as D
-from postline.streaming.pipeline import (LayerPaths, bronze_streams, gold_stream, read_layer,
+from postline.streaming.layer_streams import (LayerPaths, bronze_streams, gold_stream, read_layer,
                                          read_message_stream, read_table_stream, silver_stream)
 from postline.streaming.tables import LAYERS, LayerTables
 from postline.plans.layers import Layers

@@ -196,7 +196,7 @@ def archive_stream(spark: SparkSession, source: str, path: str, checkpoint: str,
     return append_stream(rows, path, checkpoint, available_now, partition_by=["ingest_date"])
 
 
-def run_pipeline(spark: SparkSession, source: str, paths: LayerPaths, word_map: DataFrame,
+def catch_up_layers(spark: SparkSession, source: str, paths: LayerPaths, word_map: DataFrame,
                  label_lexicon: DataFrame, max_files_per_trigger: int | None = None) -> None:
     """Catch up all three layers with the input available now, in order."""
     for q in bronze_streams(spark, source, paths, True, max_files_per_trigger):

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from postline.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
-from postline.streaming.pipeline import LayerPaths
+from postline.streaming.layer_streams import LayerPaths
 
 LAYERS = {"bronze": BRONZE_SCHEMA, "silver": SILVER_SCHEMA, "gold": GOLD_SCHEMA}
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from postline.operators import metrics as M
 from postline.operators.plugins import apply_text_model
 from postline.sinks.tables import to_json_rows
-from postline.streaming.pipeline import LayerPaths, bronze_streams, dedup_stream, read_table_stream
+from postline.streaming.layer_streams import LayerPaths, bronze_streams, dedup_stream, read_table_stream
 from postline.schemas import BRONZE_SCHEMA
 
 

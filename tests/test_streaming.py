@@ -10,7 +10,7 @@ from postline.plans.layers import Layers
 from postline.schemas import BRONZE_COLUMNS, GOLD_COLUMNS, GOLD_KEY, GOLD_SCHEMA, SILVER_COLUMNS
 from postline.sinks.tables import insert_if_absent
 from postline.streaming import dashboards as D
-from postline.streaming.pipeline import LayerPaths, read_layer, run_pipeline
+from postline.streaming.layer_streams import LayerPaths, read_layer, catch_up_layers
 from postline.streaming.tables import LayerTables
 from postline.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
 
@@ -37,10 +37,10 @@ def test_stream_pipeline_equals_batch_across_restart(spark, odd_dir, scratch):
     cut = msgs.agg(F.expr("percentile_approx(cast(enqueued_time as double), 0.5)")).first()[0]
     t = F.col("enqueued_time").cast("double")
     msgs.where(t < cut).repartition(3).write.mode("append").parquet(landing)
-    run_pipeline(spark, landing, paths, layers.table("word_map"), layers.table("label_lexicon"), 1)
+    catch_up_layers(spark, landing, paths, layers.table("word_map"), layers.table("label_lexicon"), 1)
     msgs.where(t >= cut).repartition(3).write.mode("append").parquet(landing)
-    run_pipeline(spark, landing, paths, layers.table("word_map"), layers.table("label_lexicon"), 1)
-    run_pipeline(spark, landing, paths, layers.table("word_map"), layers.table("label_lexicon"), 1)
+    catch_up_layers(spark, landing, paths, layers.table("word_map"), layers.table("label_lexicon"), 1)
+    catch_up_layers(spark, landing, paths, layers.table("word_map"), layers.table("label_lexicon"), 1)
 
     assert _bag(read_layer(spark, paths.bronze, BRONZE_SCHEMA), BRONZE_COLUMNS) == _bag(layers.bronze(), BRONZE_COLUMNS)
     assert _bag(read_layer(spark, paths.silver, SILVER_SCHEMA), SILVER_COLUMNS) == _bag(layers.silver(), SILVER_COLUMNS)
@@ -100,13 +100,13 @@ def test_reset_only_removes_own_folders(spark, odd_dir, scratch):
     tables = LayerTables(spark, os.path.join(scratch, "root"), database_prefix="t_")
     tables.create()
     layers = Layers(spark, odd_dir)
-    run_pipeline(spark, os.path.join(odd_dir, "post_messages.parquet"), tables.paths,
+    catch_up_layers(spark, os.path.join(odd_dir, "post_messages.parquet"), tables.paths,
                  layers.table("word_map"), layers.table("label_lexicon"))
     assert tables.row_count("bronze") > 0 and tables.checkpoint_exists("bronze")
     tables.reset()
     assert [tables.row_count(l) for l in ("bronze", "silver", "gold")] == [0, 0, 0]
     assert not any(tables.checkpoint_exists(l) for l in ("bronze", "silver", "gold"))
-    run_pipeline(spark, os.path.join(odd_dir, "post_messages.parquet"), tables.paths,
+    catch_up_layers(spark, os.path.join(odd_dir, "post_messages.parquet"), tables.paths,
                  layers.table("word_map"), layers.table("label_lexicon"))
     assert tables.row_count("bronze") == layers.bronze().count()
 
@@ -144,7 +144,7 @@ def test_dashboard_streams_survive_restart(spark, odd_dir, scratch):
     msgs = layers.messages()
     cut = msgs.agg(F.expr("percentile_approx(cast(enqueued_time as double), 0.5)")).first()[0]
     t = F.col("enqueued_time").cast("double")
-    from postline.streaming.pipeline import read_message_stream
+    from postline.streaming.layer_streams import read_message_stream
     pushed_v, pushed_a = os.path.join(scratch, "pushed_v"), os.path.join(scratch, "pushed_a")
     gold_dir = os.path.join(scratch, "gold")
 
