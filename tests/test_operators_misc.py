@@ -22,8 +22,6 @@ def test_plugin_model_runs_on_executors(spark):
     df = spark.createDataFrame([("1", "hello world"), ("2", "hi"), ("3", None)], "id string, text_en string")
     got = {r.id: r.label for r in apply_text_model(df.repartition(2), _shout_loader, "label").collect()}
     assert got == {"1": "long", "2": "short", "3": None}
-    capped = {r.id: r.label for r in apply_text_model(df, _shout_loader, "label", max_chars=3).collect()}
-    assert capped["1"] == "short"
 
 
 def test_to_json_rows_omits_nulls(spark):
