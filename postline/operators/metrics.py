@@ -7,8 +7,6 @@ that reach the Parquet scan, and time windows compare the stored event_ts.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -21,11 +19,11 @@ LABEL_COLUMNS = {"emotion": "emotion_analysis", "topic": "topic_detector"}
 
 
 def as_of_column(as_of) -> Column:
-    if isinstance(as_of, Column):
-        return as_of
-    if isinstance(as_of, datetime):
-        return F.lit(as_of).cast("timestamp")
-    return F.lit(as_of).cast("timestamp")
+    """A reference time given as a Column, a datetime or a timestamp text.
+
+    Bound once per job, so every action of the job sees the same window.
+    """
+    return as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
 
 
 def trailing(df: DataFrame, seconds: int, as_of, ts: str = "event_ts") -> DataFrame:
@@ -55,6 +53,7 @@ def filter_author(gold: DataFrame, author_id: str, sentiment: str | None = None)
 
 
 def recent_labelled(gold: DataFrame, seconds: int, as_of) -> DataFrame:
+    """Gold rows of the trailing window that carry both an author and a sentiment."""
     return (trailing(gold, seconds, as_of)
             .where(F.col("author_id").isNotNull() & F.col("sentiment_analysis").isNotNull()))
 
@@ -65,6 +64,7 @@ def _sentiment_aggs():
 
 
 def sentiment_count(gold: DataFrame, author_id: str, label: str = "POS") -> DataFrame:
+    """One row: how many of the author's rows carry the label (0 when none)."""
     return count_rows(filter_author(gold, author_id, label), "value")
 
 
@@ -80,6 +80,7 @@ def sentiment_summary(gold: DataFrame, authors: DataFrame | None = None) -> Data
 
 
 def sentiment_by_day(gold: DataFrame) -> DataFrame:
+    """Positive/Negative/Neutral per author and event day (rows without a day are left out)."""
     return (gold.where(F.col("event_date").isNotNull())
             .groupBy("author_id", "event_date").agg(*_sentiment_aggs()))
 
