@@ -16,7 +16,7 @@ from postline.sinks.tables import archive_raw, insert_if_absent
 from postline.sources.tables import table_path
 from postline.streaming import dashboards as D
 from postline.streaming.layer_streams import (LayerPaths, bronze_streams, gold_stream, read_layer,
-                                         read_message_stream, read_table_stream, silver_stream)
+                                              read_message_stream, read_table_stream, silver_stream)
 from postline.streaming.tables import LAYERS, LayerTables
 from postline.plans.layers import Layers
 
@@ -56,7 +56,8 @@ def gold_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_load_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert posts with their latest model labels into gold once per key; return gold."""
     path = f"{run_dir(spark, 'gold-predictions')}/gold"
-    insert_if_absent(Layers(spark, data_dir).gold(), path, GOLD_KEY, partition_by=["event_date"])
+    insert_if_absent(Layers(spark, data_dir).gold(), path, GOLD_KEY, partition_by=["event_date"],
+                     prune_on="event_date", schema=GOLD_SCHEMA)
     return spark.read.schema(GOLD_SCHEMA).parquet(path).select(*GOLD_COLUMNS)
 
 
