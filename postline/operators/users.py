@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postline.schemas import USER_PAGE_SCHEMA
+from postline.schemas import USER_RECORD_SCHEMA
+from postline.sources.api_pages import explode_records
 
 
 def read_user_pages(pages: DataFrame) -> DataFrame:
     """One row per element of each response's data array; pages without data give none."""
-    parsed = pages.withColumn("_page", F.from_json("response", USER_PAGE_SCHEMA))
-    rec = parsed.select("page_id", "lookup", "fetched_at", F.explode("_page.data").alias("r"))
-    return rec.select("page_id", "lookup", "fetched_at",
-                      F.col("r.id").alias("id"), F.col("r.name").alias("name"),
-                      F.col("r.username").alias("username"))
+    return explode_records(pages, "response", USER_RECORD_SCHEMA, keep=["page_id", "lookup", "fetched_at"])
 
 
 def latest_records(records: DataFrame) -> DataFrame:

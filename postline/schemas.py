@@ -91,7 +91,3 @@ MODEL_OUTPUT_SCHEMA = T.StructType([
 ])
 
 USER_RECORD_SCHEMA = T.StructType(_strings(["id", "name", "username"]))
-
-USER_PAGE_SCHEMA = T.StructType([
-    T.StructField("data", T.ArrayType(USER_RECORD_SCHEMA), True),
-])

@@ -111,3 +111,17 @@ def test_command_line_resolves_jobs():
         resolve("dashboards._busiest_author")
     with _pytest.raises(SystemExit):
         resolve("os.system")
+
+
+def test_read_api_pages_from_json_lines(spark, scratch):
+    from postline.schemas import USER_RECORD_SCHEMA
+    from postline.sources.api_pages import read_api_pages
+    # Made-up landed pages: two records, a page with only errors, and an empty page.
+    lines = ['{"data": [{"id": "1", "name": "Ana", "username": "ana"}, {"id": 2, "name": null, "extra": 1}]}',
+             '{"errors": [{"title": "Not Found Error"}]}', '{}']
+    path = os.path.join(scratch, "pages")
+    os.makedirs(path)
+    with open(os.path.join(path, "part-0.json"), "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    got = sorted(tuple(r) for r in read_api_pages(spark, path, USER_RECORD_SCHEMA).collect())
+    assert got == [("1", "Ana", "ana"), ("2", None, None)]
