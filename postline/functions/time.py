@@ -27,5 +27,8 @@ def trailing_window(ts: Column, as_of: Column, seconds: int) -> Column:
 
 
 def lag_seconds(later: Column, earlier: Column) -> Column:
-    """Seconds from earlier to later, fractions kept, possibly negative."""
-    return later.cast("double") - earlier.cast("double")
+    """Seconds from earlier to later, fractions kept, possibly negative.
+
+    Computed from whole microseconds, so the difference itself is exact.
+    """
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
