@@ -10,6 +10,7 @@ from postline.operators import metrics as M
 from postline.operators.lexicon import SENTIMENT, classify
 from postline.operators.translate import translate
 from postline.plans.layers import Layers
+from postline.sinks.http import post_payloads
 
 
 def author_sentiment_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +128,8 @@ def lexicon_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("posts")))
 
 
-def author_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def author_dashboard_refresh(spark: SparkSession, data_dir: str, endpoints: dict[str, str] | None = None,
+                             transport=None) -> DataFrame:
     """The sentiment, emotion and topic payloads of every author, as JSON text.
 
     Sentiment counts are sent as decimal strings; emotion and topic counts as
@@ -136,7 +138,9 @@ def author_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One pass over gold: every row contributes one entry per feed, counted
     per (author, feed, label); a second, small aggregation per (author, feed)
-    assembles the payloads, so every author gets all three feeds.
+    assembles the payloads, so every author gets all three feeds. With
+    ``endpoints`` (feed -> URL) each payload is also delivered from the
+    executors.
     """
     gold = Layers(spark, data_dir).gold(columns=[])
     labelled = F.col("sentiment_analysis").isNotNull()
@@ -165,20 +169,28 @@ def author_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     payload = (F.when(F.col("feed") == "sentiment", sentiment)
                .when(F.col("feed") == "emotion", labels("emotion_analysis"))
                .otherwise(labels("topic_detector")))
-    return per_feed.select("author_id", "feed", payload.alias("payload"))
+    payloads = per_feed.select("author_id", "feed", payload.alias("payload"))
+    if endpoints:
+        post_payloads(payloads, endpoints, transport=transport)
+    return payloads
 
 
-def volume_dashboard_refresh(spark: SparkSession, data_dir: str, as_of=None, seconds: int = 30) -> DataFrame:
+def volume_dashboard_refresh(spark: SparkSession, data_dir: str, as_of=None, seconds: int = 30,
+                             endpoint: str | None = None, transport=None) -> DataFrame:
     """The newest minute bucket among silver posts of the last 30 s, with its payload.
 
-    Zero rows when nothing qualifies: nothing is sent then.
+    Zero rows when nothing qualifies: nothing is sent then. With
+    ``endpoint`` the payload is delivered when a row exists.
     """
     silver = Layers(spark, data_dir).silver().select("event_ts")
     if as_of is None:
         as_of = silver.agg(F.max("event_ts")).scalar()
     latest = M.latest_minute_volume(silver, as_of, seconds)
-    return latest.select("value", "created_at",
-                         F.to_json(F.array(F.struct("value", "created_at"))).alias("payload"))
+    payload = latest.select("value", "created_at",
+                            F.to_json(F.array(F.struct("value", "created_at"))).alias("payload"))
+    if endpoint:
+        post_payloads(payload, {"volume": endpoint}, transport=transport)
+    return payload
 
 
 def author_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:

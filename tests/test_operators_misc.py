@@ -81,10 +81,9 @@ def _delivered(folder):
 
 def test_payload_delivery(spark, odd_dir, scratch):
     from postline.plans import dashboards
-    from postline.sinks.http import post_payloads, push_rows
-    payloads = dashboards.author_dashboard_refresh(spark, odd_dir)
+    from postline.sinks.http import push_rows
     urls = {"sentiment": "http://dash/s", "emotion": "http://dash/e", "topic": "http://dash/t"}
-    post_payloads(payloads, urls, transport=FileTransport(scratch))
+    payloads = dashboards.author_dashboard_refresh(spark, odd_dir, endpoints=urls, transport=FileTransport(scratch))
     got = _delivered(scratch)
     n_authors = payloads.select("author_id").distinct().count()
     assert len(got["http___dash_s"]) == n_authors
@@ -92,9 +91,13 @@ def test_payload_delivery(spark, odd_dir, scratch):
 
     empty = os.path.join(scratch, "empty")
     os.makedirs(empty)
-    post_payloads(dashboards.volume_dashboard_refresh(spark, odd_dir, as_of="2100-01-01 00:00:00"),
-                  {"volume": "http://dash/v"}, transport=FileTransport(empty))
+    dashboards.volume_dashboard_refresh(spark, odd_dir, as_of="2100-01-01 00:00:00", endpoint="http://dash/v",
+                                        transport=FileTransport(empty))
     assert os.listdir(empty) == []
+    sent = os.path.join(scratch, "sent")
+    os.makedirs(sent)
+    dashboards.volume_dashboard_refresh(spark, odd_dir, endpoint="http://dash/v", transport=FileTransport(sent))
+    assert len(_delivered(sent)["http___dash_v"]) == 1
     rows = os.path.join(scratch, "rows")
     os.makedirs(rows)
     df = spark.createDataFrame([(i, f"m{i}") for i in range(7)], "value bigint, created_at string")
