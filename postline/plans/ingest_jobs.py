@@ -13,6 +13,7 @@ from postline.operators import metrics as M
 from postline.operators.lexicon import EMOTION, SENTIMENT, TOPIC, classify
 from postline.plans.layers import Layers
 from postline.schemas import BRONZE_COLUMNS
+from postline.functions.time import lag_seconds
 from postline.session import run_dir
 
 DEFAULT_CUT = "2026-10-19T00:00:00Z"
@@ -219,3 +220,29 @@ def client_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
               .groupBy("event_date", "source").agg(F.count(F.lit(1)).alias("posts")))
     day_total = F.sum("posts").over(Window.partitionBy("event_date"))
     return counts.withColumn("share", F.col("posts") / day_total)
+
+
+def quarantine_by_reason_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages per enqueue day and reason, with how many distinct bodies they hold.
+
+    Many rejects with few distinct bodies point at bus noise (keep-alive
+    lines, error objects); many distinct bodies point at a producer bug.
+    """
+    rejected = ingest.quarantine(Layers(spark, data_dir).messages())
+    return (rejected.groupBy(F.to_date("enqueued_time").alias("enqueue_date"), "reason")
+            .agg(F.count(F.lit(1)).alias("messages"), F.countDistinct("body").alias("bodies")))
+
+
+def late_deliveries_by_author(spark: SparkSession, data_dir: str, late_seconds: int = 3600) -> DataFrame:
+    """Per author: accepted deliveries, those enqueued over an hour after creation, and the worst lag.
+
+    Clients that batch their uploads show a high late count; lags come from
+    whole microseconds. Rows without an author or a readable time are left out.
+    """
+    rows = (Layers(spark, data_dir).bronze(keep=["enqueued_time"])
+            .where(F.col("author_id").isNotNull() & F.col("event_ts").isNotNull())
+            .withColumn("_lag", lag_seconds(F.col("enqueued_time"), F.col("event_ts"))))
+    return (rows.groupBy("author_id")
+            .agg(F.count(F.lit(1)).alias("deliveries"),
+                 F.count_if(F.col("_lag") > late_seconds).cast("bigint").alias("late"),
+                 F.max("_lag").alias("max_lag_seconds")))

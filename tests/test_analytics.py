@@ -273,3 +273,31 @@ def test_client_volume_daily(spark, odd_dir):
     assert set(got) == set(per)
     for k, (n, share) in got.items():
         assert n == per[k] and abs(share - n / day[k[0]]) < 1e-12
+
+
+def test_quarantine_by_reason_and_late_deliveries(spark, odd_dir):
+    per = defaultdict(lambda: [0, set()])
+    for m in brute.load(f"{odd_dir}/post_messages.parquet"):
+        reason = brute.decode(m["body"])[0]
+        if reason:
+            e = per[(m["enqueued_time"].astimezone(timezone.utc).date(), reason)]
+            e[0] += 1
+            e[1].add(bytes(m["body"]))
+    got = {(r.enqueue_date, r.reason): (r.messages, r.bodies)
+           for r in ingest_jobs.quarantine_by_reason_daily(spark, odd_dir).collect()}
+    assert got == {k: (v[0], len(v[1])) for k, v in per.items()}
+
+    auth = defaultdict(lambda: [0, 0, None])
+    for r in brute.bronze(odd_dir, keep=("enqueued_time",)):
+        if r["author_id"] is None or r["event_ts"] is None:
+            continue
+        lag = (r["enqueued_time"] - r["event_ts"]).total_seconds()
+        a = auth[r["author_id"]]
+        a[0] += 1
+        a[1] += lag > 3600
+        a[2] = lag if a[2] is None else max(a[2], lag)
+    got = {r.author_id: (r.deliveries, r.late, r.max_lag_seconds)
+           for r in ingest_jobs.late_deliveries_by_author(spark, odd_dir).collect()}
+    assert got.keys() == auth.keys()
+    for k, (n, late, worst) in got.items():
+        assert (n, late) == tuple(auth[k][:2]) and abs(worst - auth[k][2]) < 1e-6
