@@ -181,30 +181,34 @@ def pagerank(rows: DataFrame, damping: float = 0.85, tol: float = 1e-6,
     return state.select("id", "rank")
 
 
-def components(rows: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Connected components of the undirected mention graph.
-
-    Each node starts with its own id as label; every round a node takes the
-    smallest label among itself and its neighbours, then jumps to its
-    label's label. Stops when no label changes. component is the smallest id
-    of the component and size its node count.
+def connected(edges: DataFrame) -> DataFrame:
+    """Connected components of undirected edges (a, b): one row (id, component) per node.
+
+    component is the smallest id that a node can reach. Each node starts with
+    its own id as label; every round it takes the smallest label among itself
+    and its neighbours, then jumps to its label's label. Ends when no label
+    changes. Labels are stored before the jump, so both sides of that join
+    are plain exchanges, and Spark splits the partition of a label that most
+    nodes share.
     """
-    und = rows.select(F.col("author_id").alias("a"), F.col("target_id").alias("b"))
-    edges = _checkpoint(und.unionByName(und.select(F.col("b").alias("a"), F.col("a").alias("b")))
-                        .where(F.col("a") != F.col("b")).distinct())
-    labels = _checkpoint(und.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-                         .withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
-        via = (edges.join(labels.withColumnRenamed("id", "a"), on="a")
-               .select(F.col("b").alias("id"), F.col("label")))
-        best = labels.unionByName(via).groupBy("id").agg(F.min("label").alias("label"))
-        jumped = (best.join(best.select(F.col("id").alias("label"), F.col("label").alias("l2")), on="label", how="left")
-                  .select("id", F.least(F.col("label"), F.coalesce(F.col("l2"), F.col("label"))).alias("label")))
-        jumped = _checkpoint(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), on="id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, on="label").select("id", F.col("label").alias("component"), "size")
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    both = _checkpoint(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+                       .where(F.col("a") != F.col("b")).distinct())
+    labels = _checkpoint(nodes.withColumn("label", F.col("id")))
+    while True:
+        via = (both.join(labels.withColumnRenamed("id", "a"), on="a")
+               .select(F.col("b").alias("id"), F.col("label"), F.lit(None).cast(labels.schema["label"].dataType).alias("old")))
+        best = _checkpoint(labels.withColumn("old", F.col("label")).unionByName(via)
+                           .groupBy("id").agg(F.min("label").alias("label"), F.max("old").alias("old")))
+        if best.where(F.col("label") != F.col("old")).isEmpty():
+            return labels.withColumnRenamed("label", "component")
+        labels = _checkpoint(
+            best.join(best.select(F.col("id").alias("label"), F.col("label").alias("further")), on="label")
+            .select("id", F.col("further").alias("label")))
+
+
+def components(rows: DataFrame) -> DataFrame:
+    """Connected components of the undirected mention graph, with each component's node count."""
+    found = connected(rows.select(F.col("author_id").alias("a"), F.col("target_id").alias("b")))
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return found.join(sizes, on="component").select("id", "component", "size")
