@@ -1,4 +1,4 @@
-"""Groups documents whose sets of three-word shingles are nearly equal (exact Jaccard join).
+"""Groups documents whose sets of word shingles are nearly equal (exact Jaccard join).
 
 Equal sets are one class and compared once. Each class keeps the prefix of its
 shingles, rarest first, that any similar set must share. Pairs that meet on
@@ -24,6 +24,7 @@ from postline.llm.columns import open_table, per_value
 from postline.operators.graph import connected
 from postline.session import run_dir
 
+#: Words in a shingle.
 SHINGLE = 3
 #: Percent of the union that two documents must share.
 LEAST_PERCENT = 90
@@ -37,6 +38,10 @@ CACHE_SIZE = 1 << 20
 class Shingler(dict):
     """Hashes of words; a missing word is hashed on first use."""
 
+    def __init__(self, size: int = SHINGLE) -> None:
+        super().__init__()
+        self.size = size
+
     def __missing__(self, word: bytes) -> int:
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -45,13 +50,13 @@ class Shingler(dict):
         """The sorted 64-bit hashes of a text's distinct shingles.
 
         Letters A-Z count as lower case; words end at ASCII white space. A text
-        of one or two words is one shingle, a text without words has none.
+        of fewer words than a shingle is one shingle, a text without words has none.
         """
         words = text.lower().split() if text else []
         if len(self) > CACHE_SIZE:
             self.clear()
         h = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-        size = min(SHINGLE, len(h))
+        size = min(self.size, len(h))
         mixed = np.full(len(h) - size + 1 if size else 0, size, np.uint64)
         for k in range(size):
             mixed = (mixed ^ h[k:len(h) - size + 1 + k]) * np.uint64(0x9E3779B97F4A7C15)
@@ -63,10 +68,10 @@ def _cells(shingles: np.ndarray) -> np.ndarray:
     return (shingles % np.uint64(FREQUENCY_CELLS)).astype(np.int64)
 
 
-def shingle_frequencies(texts: DataFrame) -> np.ndarray:
+def shingle_frequencies(texts: DataFrame, size: int) -> np.ndarray:
     """How many shingles of all texts fall into each of FREQUENCY_CELLS cells. texts: one binary column."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, hasher = np.zeros(FREQUENCY_CELLS, np.int64), Shingler()
+        total, hasher = np.zeros(FREQUENCY_CELLS, np.int64), Shingler(size)
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 total += np.bincount(_cells(hasher.shingles(text)), minlength=FREQUENCY_CELLS)
@@ -82,10 +87,10 @@ SUMMARY = pa.struct([("n", pa.int64()), ("set_id", pa.binary()), ("prefix", pa.l
 SUMMARY_DDL = "struct<n:long,set_id:binary,prefix:array<long>>"
 
 
-def summarise(text: Column, frequencies: np.ndarray, least_percent: int) -> Column:
+def summarise(text: Column, frequencies: np.ndarray, least_percent: int, size: int) -> Column:
     """Size, identity and rare-first prefix of each text's shingle set."""
     def prepare():
-        hasher = Shingler()
+        hasher = Shingler(size)
 
         def one(text: bytes | None) -> dict:
             found = hasher.shingles(text)
@@ -100,14 +105,17 @@ def summarise(text: Column, frequencies: np.ndarray, least_percent: int) -> Colu
 SET = pa.struct([("hashes", pa.binary()), ("parts", pa.list_(pa.int32()))])
 
 
-def _prepare_sets():
-    hasher = Shingler()
+def shingle_set(text: Column, size: int) -> Column:
+    """Each text's whole set, and how many of its hashes fall into each part of the hash range."""
+    def prepare():
+        hasher = Shingler(size)
 
-    def one(text: bytes | None) -> dict:
-        found = hasher.shingles(text)
-        parts = np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=SUFFIX_PARTS)
-        return {"hashes": found.tobytes(), "parts": parts}
-    return lambda texts: pa.array(map(one, texts), SET)
+        def one(text: bytes | None) -> dict:
+            found = hasher.shingles(text)
+            parts = np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=SUFFIX_PARTS)
+            return {"hashes": found.tobytes(), "parts": parts}
+        return lambda texts: pa.array(map(one, texts), SET)
+    return per_value(prepare, "struct<hashes:binary,parts:array<int>>")(text.cast("binary"))
 
 
 def _shared(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -142,7 +150,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFram
 
 
 def similar_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                   least_percent: int = LEAST_PERCENT) -> DataFrame:
+                   least_percent: int = LEAST_PERCENT, shingle_words: int = SHINGLE) -> DataFrame:
     """One row per input row: doc_id, n_shingles, and component_id, the smallest id reachable over similar texts.
 
     Null, empty and blank texts have no shingles and form components of their
@@ -157,8 +165,8 @@ def similar_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return spark.read.parquet(f"{folder}/{name}")
 
     docs = df.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
-    frequencies = shingle_frequencies(docs.select(F.col("text").cast("binary")))
-    summaries = stored(docs.select("id", summarise(F.col("text"), frequencies, least_percent).alias("s"))
+    frequencies = shingle_frequencies(docs.select(F.col("text").cast("binary")), shingle_words)
+    summaries = stored(docs.select("id", summarise(F.col("text"), frequencies, least_percent, shingle_words).alias("s"))
                        .select("id", "s.*"), "summaries")
     classes = summaries.where("n > 0").groupBy("set_id").agg(
         F.min("id").alias("id"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
@@ -170,9 +178,8 @@ def similar_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  .where("before is not null or after is not null").drop("after"), "met")
 
     known = met.select(F.col("member.id").alias("id")).distinct()
-    sets = stored(docs.join(known, "id", "left_semi").select("id", per_value(_prepare_sets, "struct<hashes:binary,parts:array<int>>")(
-        F.col("text").cast("binary")).alias("s")).select("id", (F.length("s.hashes") / 8).cast("long").alias("n"), "s.*")
-        .dropDuplicates(["id"]), "sets")
+    sets = stored(docs.join(known, "id", "left_semi").select("id", shingle_set(F.col("text"), shingle_words).alias("s"))
+                  .select("id", (F.length("s.hashes") / 8).cast("long").alias("n"), "s.*").dropDuplicates(["id"]), "sets")
 
     def pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
         return rows.where(_may_link(F.col(a), F.col(b), least_percent)).select(
