@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postline.llm.columns import open_table, per_value
+from postline.llm.columns import free_shuffles, open_table, per_value
 from postline.operators.graph import connected
 from postline.session import run_dir
 
@@ -83,12 +83,14 @@ def shingle_frequencies(texts: DataFrame, size: int) -> np.ndarray:
     return frequencies
 
 
-SUMMARY = pa.struct([("n", pa.int64()), ("set_id", pa.binary()), ("prefix", pa.list_(pa.int64()))])
-SUMMARY_DDL = "struct<n:long,set_id:binary,prefix:array<long>>"
+SUMMARY = pa.struct([("n", pa.int64()), ("set_id", pa.binary()), ("prefix", pa.list_(pa.int64())),
+                     ("parts", pa.list_(pa.int32()))])
+SUMMARY_DDL = "struct<n:long,set_id:binary,prefix:array<long>,parts:array<int>>"
 
 
 def summarise(text: Column, frequencies: np.ndarray, least_percent: int, size: int) -> Column:
-    """Size, identity and rare-first prefix of each text's shingle set."""
+    """Of each text's shingle set: size, identity, rare-first prefix, and how many hashes fall into
+    each part of the hash range."""
     def prepare():
         hasher = Shingler(size)
 
@@ -97,25 +99,18 @@ def summarise(text: Column, frequencies: np.ndarray, least_percent: int, size: i
             n = len(found)
             length = n - -(-least_percent * n // 100) + 1 if n else 0
             rare_first = found[np.lexsort((found, frequencies[_cells(found)]))][:length]
-            return {"n": n, "set_id": xxhash.xxh3_128_digest(found.tobytes()), "prefix": rare_first.view(np.int64)}
+            return {"n": n, "set_id": xxhash.xxh3_128_digest(found.tobytes()), "prefix": rare_first.view(np.int64),
+                    "parts": np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=SUFFIX_PARTS)}
         return lambda texts: pa.array(map(one, texts), SUMMARY)
     return per_value(prepare, SUMMARY_DDL)(text.cast("binary"))
 
 
-SET = pa.struct([("hashes", pa.binary()), ("parts", pa.list_(pa.int32()))])
-
-
 def shingle_set(text: Column, size: int) -> Column:
-    """Each text's whole set, and how many of its hashes fall into each part of the hash range."""
+    """The sorted hashes of each text's whole set, as bytes."""
     def prepare():
         hasher = Shingler(size)
-
-        def one(text: bytes | None) -> dict:
-            found = hasher.shingles(text)
-            parts = np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=SUFFIX_PARTS)
-            return {"hashes": found.tobytes(), "parts": parts}
-        return lambda texts: pa.array(map(one, texts), SET)
-    return per_value(prepare, "struct<hashes:binary,parts:array<int>>")(text.cast("binary"))
+        return lambda texts: pa.array([hasher.shingles(t).tobytes() for t in texts], pa.binary())
+    return per_value(prepare, "binary")(text.cast("binary"))
 
 
 def _shared(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -137,16 +132,22 @@ def _may_link(a: Column, b: Column, least_percent: int) -> Column:
             & _enough(possible, a["n"], b["n"], least_percent))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough. sets: id, n, hashes, parts."""
-    def side(name: str, column: str) -> DataFrame:
-        return sets.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col(column).alias(f"{column}_{name}"))
+def _close(pairs: DataFrame, classes: DataFrame, least_percent: int) -> DataFrame:
+    """The suffix filter: pairs (a, b) whose sets could share enough, judged by the parts of the hash range."""
+    def side(name: str) -> DataFrame:
+        return classes.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("parts").alias(f"parts_{name}"))
     most = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
-    close = (pairs.join(side("a", "parts"), "a").join(side("b", "parts"), "b")
-             .where(_enough(most.cast("long"), F.col("n_a"), F.col("n_b"), least_percent)).select("a", "b"))
-    shared = F.arrow_udf(_shared, "long")("hashes_a", "hashes_b")
-    return (close.join(side("a", "hashes"), "a").join(side("b", "hashes"), "b")
-            .where(_enough(shared, F.col("n_a"), F.col("n_b"), least_percent)).select("a", "b"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where(_enough(most.cast("long"), F.col("n_a"), F.col("n_b"), least_percent)).select("a", "b"))
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough. sets: id, hashes."""
+    joined = (pairs.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("of_a")), "a")
+              .join(sets.select(F.col("id").alias("b"), F.col("hashes").alias("of_b")), "b"))
+    shared = F.arrow_udf(_shared, "long")("of_a", "of_b")
+    n, m = ((F.length(c) / 8).cast("long") for c in ("of_a", "of_b"))
+    return joined.where(_enough(shared, n, m, least_percent)).select("a", "b")
 
 
 def similar_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -168,8 +169,9 @@ def similar_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
     frequencies = shingle_frequencies(docs.select(F.col("text").cast("binary")), shingle_words)
     summaries = stored(docs.select("id", summarise(F.col("text"), frequencies, least_percent, shingle_words).alias("s"))
                        .select("id", "s.*"), "summaries")
-    classes = summaries.where("n > 0").groupBy("set_id").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    classes = stored(summaries.where("n > 0").groupBy("set_id").agg(
+        F.min("id").alias("id"), F.first("n").alias("n"), F.first("prefix").alias("prefix"),
+        F.first("parts").alias("parts")), "classes")
     entries = (classes.select("id", "n", F.posexplode("prefix").alias("at", "shingle"))
                .select("shingle", F.struct("n", "id", "at").alias("member")))
     group = Window.partitionBy("shingle").orderBy("member")
@@ -177,16 +179,21 @@ def similar_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
                                 F.lead("member").over(group).alias("after"), F.first("member").over(group).alias("least"))
                  .where("before is not null or after is not null").drop("after"), "met")
 
-    known = met.select(F.col("member.id").alias("id")).distinct()
-    sets = stored(docs.join(known, "id", "left_semi").select("id", shingle_set(F.col("text"), shingle_words).alias("s"))
-                  .select("id", (F.length("s.hashes") / 8).cast("long").alias("n"), "s.*").dropDuplicates(["id"]), "sets")
+    def linked(candidates: DataFrame, name: str) -> DataFrame:
+        """Compare the sets of the candidates that pass the suffix filter; only their texts are read again."""
+        close = stored(_close(candidates, classes, least_percent), f"{name}-close")
+        ids = close.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        sets = stored(docs.join(ids, "id", "left_semi")
+                      .select("id", shingle_set(F.col("text"), shingle_words).alias("hashes")), f"{name}-sets")
+        return stored(_verified(close, sets, least_percent), f"{name}-links")
 
     def pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
         return rows.where(_may_link(F.col(a), F.col(b), least_percent)).select(
             F.least(f"{a}.id", f"{b}.id").alias("a"), F.greatest(f"{a}.id", f"{b}.id").alias("b")).where("a < b")
 
     near = pairs(met, "before", "member").unionByName(pairs(met, "least", "member")).distinct()
-    links = stored(_verified(near, sets, least_percent), "near-links")
+    links = linked(near, "near")
+    free_shuffles(spark)
 
     joined = met.select("shingle", "member").join(
         connected(links).select(F.col("id").alias("_id"), "component"), F.col("member.id") == F.col("_id"), "left").select(
@@ -199,12 +206,12 @@ def similar_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
     across = left.join(right, (left["shingle"] == right["shingle"]) & (F.col("x") < F.col("y"))
                        & (F.col("component_x") != F.col("component_y")) & _may_link(F.col("x"), F.col("y"), least_percent))
     far = pairs(across, "x", "y").distinct().join(near, ["a", "b"], "left_anti")
-    links = links.unionByName(stored(_verified(far, sets, least_percent), "far-links"))
+    links = links.unionByName(linked(far, "far"))
+    free_shuffles(spark)
 
     # rows join their class, classes join over links
-    first = summaries.where("n > 0").groupBy("set_id").agg(F.min("id").alias("class_id"))
-    by_class = stored(first.join(connected(links).withColumnRenamed("id", "class_id"), "class_id", "left").select(
-        "set_id", F.coalesce("component", "class_id").alias("component")), "classes")
+    by_class = stored(classes.select("id", "set_id").join(connected(links), "id", "left").select(
+        "set_id", F.coalesce("component", "id").alias("component")), "components")
     return summaries.join(by_class, "set_id", "left").select(
         F.col("id").alias(doc_id), F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id"))

@@ -14,7 +14,6 @@ counting needs no global order.
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -23,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postline.llm.columns import open_table
+from postline.llm.columns import free_shuffles, open_table
 from postline.session import run_dir
 
 #: Bytes of a passage that must occur twice to be removed.
@@ -116,13 +115,24 @@ def phrase_rows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 
 def start_rows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Each start in the given runs with its passage's hash: doc, version, start, passage. docs has the column runs."""
+    """The passages that begin in the given runs: doc, version, start, passage (a hash).
+
+    docs has the column runs. A run known to repeat as a whole only serves as
+    evidence: each of its passages comes once per text, with start -1.
+    """
     def find(text: bytes, runs: list[dict]) -> Iterator[dict[str, np.ndarray]]:
-        for run in runs:
-            first, last = run["first"], run["last"]
-            starts = np.arange(last - first + 1)
-            passages = Parse(text[first:last + length], length).substrings(starts, starts + length)
-            yield {"start": starts + first, "passage": passages.view(np.int64)}
+        first, last, whole = (np.array([r[c] for r in runs]) for c in ("first", "last", "whole"))
+        for offset in range(0, len(text) - length + 1, PIECE):
+            low, high = np.maximum(first, offset), np.minimum(last, offset + PIECE - 1)
+            sizes = np.maximum(high - low + 1, 0)
+            if not sizes.any():
+                continue
+            begin = np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()) - offset
+            passages = Parse(text[offset:offset + PIECE + length - 1], length).substrings(begin, begin + length).view(np.int64)
+            known = np.repeat(whole, sizes)
+            evidence = np.unique(passages[known])
+            yield {"start": np.concatenate([np.full(len(evidence), -1), begin[~known] + offset]),
+                   "passage": np.concatenate([evidence, passages[~known]])}
     return _over_texts(docs, find, "start long, passage long", [("start", pa.int64()), ("passage", pa.int64())])
 
 
@@ -161,11 +171,6 @@ def remove_repeats(df: DataFrame, text: str = "text", doc_id: str = "doc_id", le
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    def release() -> None:
-        """Spark deletes a finished step's shuffle files once its plan is garbage."""
-        gc.collect()
-        spark.sparkContext._jvm.System.gc()
-
     content = F.coalesce(F.col(text), F.lit("")).cast("binary")
     key = [F.coalesce(F.col(doc_id).cast("long"), F.lit(-1)).alias("doc"), F.hash(content).alias("version")]
     docs = df.select(*key, content.alias("text"))
@@ -176,22 +181,25 @@ def remove_repeats(df: DataFrame, text: str = "text", doc_id: str = "doc_id", le
     repeated = stored(counted.join(cores, "core").select(
         "core", "around", (F.col("n") > 1).alias("whole"),
         F.when(F.col("forms") > 1, F.col("doc")).alias("compare_in")), "repeated")
-    release()
+    free_shuffles(spark)
 
     runs = stored(phrase_rows(docs, length).join(repeated, ["core", "around"]).select(
         "doc", "version", "first", "last", "whole", (F.col("compare_in") == F.col("doc")).alias("compare")), "runs")
-    release()
+    free_shuffles(spark)
 
     edges = (runs.where("compare").groupBy("doc", "version")
-             .agg(F.collect_set(F.struct("first", "last")).alias("runs")))
+             .agg(F.collect_set(F.struct("first", "last", "whole")).alias("runs")))
     starts = stored(start_rows(docs.join(edges, ["doc", "version"]), length), "starts")
-    release()
-    twice = stored(starts.groupBy("passage").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("passage"), "twice")
-    found = starts.join(twice, "passage").select("doc", "version", F.col("start").alias("first"), F.col("start").alias("last"))
+    free_shuffles(spark)
+    twice = stored(starts.groupBy("passage").agg(F.count(F.lit(1)).alias("n"), F.min("start").alias("least"))
+                   .where("n > 1 or least < 0").select("passage"), "twice")
+    free_shuffles(spark)
+    found = (starts.where("start >= 0").join(twice, "passage")
+             .select("doc", "version", F.col("start").alias("first"), F.col("start").alias("last")))
     spans = stored(runs.where("whole").select("doc", "version", "first", "last").unionByName(found)
                    .groupBy("doc", "version").agg(F.collect_set(F.struct(
                        F.col("first").alias("start"), (F.col("last") + length).alias("end"))).alias("_spans")), "spans")
-    release()
+    free_shuffles(spark)
 
     columns = [c for c in df.columns if c.lower() not in ("kept", "removed")]
     keyed = df.select(*columns, *(k.alias(f"_{name}") for k, name in zip(key, ("doc", "version"), strict=True)),
