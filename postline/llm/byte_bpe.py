@@ -33,7 +33,7 @@ WORD_START = re.compile(r" (?=\S)")
 BLANK_RUN = re.compile(r" (?!\S)").search
 
 #: Words after which a task forgets what it has encoded.
-CACHE_SIZE = 1 << 20
+CACHE_SIZE = 1 << 19
 
 #: Bytes as characters: U+0100 to U+01FF, none of which sentencepiece treats specially.
 AS_CHARACTERS = {b: 0x100 + b for b in range(256)}

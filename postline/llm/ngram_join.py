@@ -32,7 +32,7 @@ LEAST_PERCENT = 90
 FREQUENCY_CELLS = 1 << 17
 #: Parts of the hash range compared by the suffix filter.
 SUFFIX_PARTS = 64
-CACHE_SIZE = 1 << 20
+CACHE_SIZE = 1 << 18
 
 
 class Shingler(dict):

@@ -31,6 +31,8 @@ LENGTH = 200
 ROLLING, STRETCH = 16, 128
 #: Starts parsed at once; longer texts are parsed in pieces.
 PIECE = 1 << 22
+#: Rows that a task gathers before it hands them to Spark.
+ROWS_AT_ONCE = 1 << 17
 
 MULTIPLIER = 0x9E3779B97F4A7C15
 #: A random 64-bit number for every byte value.
@@ -57,9 +59,8 @@ class Parse:
         self.length, self.starts = length, len(text) - length + 1
         h, size = BYTE_HASHES[np.frombuffer(text, np.uint8)], 1
         while size < ROLLING:
-            h = _mix(h[:-size] * np.uint64(MULTIPLIER) + h[size:])
-            size *= 2
-        self.rolling = h
+            h, size = h[:-size] * np.uint64(pow(MULTIPLIER, size, 2**64)) + h[size:], size * 2
+        self.rolling = h = _mix(h)
         bits = len(h).bit_length()
         self.inverse = _powers(pow(MULTIPLIER, -1, 2**64), bits)
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(h * _powers(MULTIPLIER, bits)[:len(h)])])
@@ -92,15 +93,26 @@ def _over_texts(df: DataFrame, find: Callable[[bytes, object], Iterator[dict[str
     """Rows that ``find`` makes of each text, under the text's key. df: doc, version, text, and optional runs."""
     schema = pa.schema([("doc", pa.int64()), ("version", pa.int32()), *fields])
 
+    def table(parts: list[tuple[int, int, dict[str, np.ndarray]]]) -> pa.RecordBatch:
+        sizes = [len(found[fields[0][0]]) for _, _, found in parts]
+        columns = [np.repeat([key for key, _, _ in parts], sizes), np.repeat([version for _, version, _ in parts], sizes),
+                   *(np.concatenate([found[name] for _, _, found in parts]) for name, _ in fields)]
+        return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, rows = [], 0
         for batch in batches:
             extra = batch.column("runs").to_pylist() if "runs" in batch.schema.names else [None] * len(batch)
             for key, version, text, runs in zip(*(batch.column(c).to_pylist() for c in ("doc", "version", "text")), extra,
                                                 strict=True):
                 for found in find(text, runs):
-                    n = len(found[fields[0][0]])
-                    yield pa.record_batch([pa.array(np.full(n, key)), pa.array(np.full(n, version, np.int32)),
-                                           *(pa.array(found[name], kind) for name, kind in fields)], schema=schema)
+                    parts.append((key, version, found))
+                    rows += len(found[fields[0][0]])
+                    if rows >= ROWS_AT_ONCE:
+                        yield table(parts)
+                        parts, rows = [], 0
+        if parts:
+            yield table(parts)
     return df.mapInArrow(run, f"doc long, version int, {ddl}")
 
 
