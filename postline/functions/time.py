@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 UTC times with or without fractional seconds, e.g. 2026-10-05T08:53:21.930Z.
-ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss[.SSS]X"
+# ISO-8601 UTC times with or without fractional seconds, e.g. 2026-10-05T08:53:21.930Z
+# or 2026-10-05T08:53:21.930123+00:00.
+ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 # The minute bucket as the volume dashboard writes it.
 MINUTE_BUCKET = "yyyy-MM-dd'T'HH:mm':00.000Z'"
 

@@ -124,9 +124,13 @@ def key_collisions(bronze: DataFrame) -> DataFrame:
 
 
 def rule_tags(posts: DataFrame) -> Column:
-    """Distinct non-null tags of a post: from its matching_rules array and its tag."""
-    rules = F.from_json(F.col("matching_rules"), "array<struct<tag:string>>")
-    from_rules = F.coalesce(F.transform(rules, lambda r: r["tag"]), F.array().cast("array<string>"))
+    """Distinct non-null tags of a post: from its matching_rules array and its tag.
+
+    Elements that are not objects have no tag; anything but an array has no elements.
+    """
+    is_array = F.ltrim(F.col("matching_rules")).startswith("[")
+    rules = F.when(is_array, F.from_json(F.col("matching_rules"), "array<string>"))
+    from_rules = F.coalesce(F.transform(rules, lambda r: F.get_json_object(r, "$.tag")), F.array().cast("array<string>"))
     both = F.concat(from_rules, F.array(F.col("tag")))
     return F.array_distinct(F.filter(both, lambda t: t.isNotNull()))
 

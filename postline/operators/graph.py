@@ -13,14 +13,14 @@ plans stay small and a lost executor recomputes at most one round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from postline.session import shared_dir
 
-MAX_ROUNDS = 10_000
-
 
 def mention_rows(mentions: DataFrame) -> DataFrame:
     """One row per (mention_id, target_id) with a non-null author."""
@@ -121,7 +121,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def reach(rows: DataFrame, seeds: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def reach(rows: DataFrame, seeds: DataFrame) -> DataFrame:
     """Every account with a chain of mentions to a seed, with its shortest hop count.
 
     Breadth-first: each round joins the newest frontier to the distinct edges
@@ -131,7 +131,7 @@ def reach(rows: DataFrame, seeds: DataFrame, max_rounds: int = MAX_ROUNDS) -> Da
     edges = _checkpoint(rows.select("author_id", "target_id").distinct())
     reached = _checkpoint(seeds.select(F.col("id"), F.lit(0).alias("hops")).distinct())
     frontier = reached
-    for hop in range(1, max_rounds + 1):
+    for hop in count(1):
         cand = (edges.join(frontier.select(F.col("id").alias("target_id")), on="target_id")
                 .select(F.col("author_id").alias("id")).distinct())
         new = cand.join(reached.select("id"), on="id", how="left_anti").withColumn("hops", F.lit(hop))
@@ -143,8 +143,7 @@ def reach(rows: DataFrame, seeds: DataFrame, max_rounds: int = MAX_ROUNDS) -> Da
     return reached
 
 
-def pagerank(rows: DataFrame, damping: float = 0.85, tol: float = 1e-6,
-             max_rounds: int = 1000) -> DataFrame:
+def pagerank(rows: DataFrame, damping: float = 0.85, tol: float = 1e-6) -> DataFrame:
     """PageRank over distinct non-self edges; dangling mass spreads uniformly.
 
     rank(v) = (1-d)/N + d * (sum_{u->v} rank(u)/out(u) + sum_{dangling u} rank(u)/N).
@@ -166,7 +165,7 @@ def pagerank(rows: DataFrame, damping: float = 0.85, tol: float = 1e-6,
     state = _checkpoint(state.withColumn("rank", F.lit(1.0 / n)))
     dangling_of = F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0))
     dangling = state.agg(dangling_of).first()[0] or 0.0
-    for _ in range(max_rounds):
+    while True:
         contrib = (edges.join(state.select(F.col("id").alias("src"), "rank"), on="src")
                    .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
         base = (1.0 - damping) / n + damping * dangling / n

@@ -73,7 +73,7 @@ def author_dashboard_stream(spark: SparkSession, data_dir: str, max_files_per_tr
     """Running per-author label counts over gold read as a stream; the last pushed values."""
     root = run_dir(spark, "author-dashboard")
     gold_path = f"{root}/gold"
-    insert_if_absent(Layers(spark, data_dir).gold().repartition(4), gold_path, GOLD_KEY)
+    insert_if_absent(Layers(spark, data_dir).gold(), gold_path, GOLD_KEY)
     gold = read_table_stream(spark, gold_path, GOLD_SCHEMA, max_files_per_trigger)
     pushed = f"{root}/pushed"
     D.start_update_stream(D.label_counts(gold), D.push_to_folder(pushed), f"{root}/checkpoint").awaitTermination()

@@ -35,17 +35,16 @@ def _input_bytes(spark: SparkSession, paths: list[str]) -> int:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer files than cores.
+    """Spread a scan over all cores when Spark would read it in fewer tasks.
 
     Per-row work (parsing, repair, translation, scoring, array handling) is
-    the costly part of most jobs. A table landed as many files already has
-    enough partitions and is left alone, and so is a small table; a few
-    large files with one row group each would otherwise leave cores idle.
+    the costly part of most jobs, and a file with one row group would leave
+    cores idle. A scan with at least as many splits as cores keeps them all,
+    and a small table is left alone.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if len(files) < cores and _input_bytes(spark, files) >= SPREAD_MIN_BYTES:
+    if df.rdd.getNumPartitions() < cores and _input_bytes(spark, df.inputFiles()) >= SPREAD_MIN_BYTES:
         return df.repartition(cores)
     return df
 

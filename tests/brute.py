@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 WIRE = ["author_id", "created_at", "edit_history_tweet_ids", "geo", "lang",
         "source", "text", "matching_rules", "tag"]
 
-_ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d{1,3})?(Z|[+-]\d{2}:?\d{2})$")
+_ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})$")
 
 
 def as_string(value):

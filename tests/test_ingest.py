@@ -1,9 +1,13 @@
 from collections import Counter
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from postline.functions.time import event_time
 from postline.operators import ingest
+from postline.operators.analytics import rule_tags
 from postline.sources.tables import read_messages
 from tests import brute
 
@@ -76,3 +80,35 @@ def test_edge_bodies(spark):
     assert len(lenient) == len(bodies)
     assert all(v is None for v in lenient[4])
     assert lenient[0].matching_rules is None
+
+
+# Bodies made up for the test: one complete object is accepted, anything after or around it is not.
+@pytest.mark.parametrize("body,reason", [
+    ('{"data": {"id": "1", "text": "a\nb"}}', None),
+    (' {"data": {"id": "1"}}\n', None),
+    ('{"data": {"id": "1"}}{"data": {"id": "2"}}', "bad_json"),
+    ('{"data": {"id": "1"}},{"data": {"id": "2"}}', "bad_json"),
+    ('{"data": {"id": "1"}} junk}', "bad_json"),
+    ("{'data': {'id': '1'}}", "bad_json"),
+    ('{"data": {"id": NaN}}', "bad_json"),
+    ('[{"data": {"id": "1"}}]', "bad_json"),
+    ('{"data": [1]}', "no_data"),
+])
+def test_only_whole_strict_json_is_accepted(spark, body, reason):
+    row = ingest.parse_messages(spark.createDataFrame([(bytearray(body.encode()),)], "body binary")).first()
+    assert row[ingest.REASON] == reason
+
+
+@pytest.mark.parametrize("text,micros", [
+    ("2026-10-05T08:53:21Z", 0), ("2026-10-05T08:53:21.930Z", 930000), ("2026-10-05T08:53:21.930123Z", 930123),
+    ("2026-10-05T08:53:21+00:00", 0), ("Mon Oct 05 08:53:21 +0000 2026", None),
+])
+def test_every_iso_time_is_read(spark, text, micros):
+    read = spark.createDataFrame([(text,)], "t string").select(event_time(F.col("t"))).first()[0]
+    assert read == (None if micros is None else datetime(2026, 10, 5, 8, 53, 21, micros))
+
+
+def test_tags_come_from_array_elements_that_are_objects(spark):
+    rows = [('[{"tag": "a"}, 5, {"tag": "b"}, {"id": 1}]', "c"), ('{"tag": "a"}', None), (None, None)]
+    posts = spark.createDataFrame(rows, "matching_rules string, tag string")
+    assert [r[0] for r in posts.select(rule_tags(posts)).collect()] == [["a", "b", "c"], [], []]
