@@ -34,6 +34,8 @@ BLANK_RUN = re.compile(r" (?!\S)").search
 
 #: Words after which a task forgets what it has encoded.
 CACHE_SIZE = 1 << 19
+#: Characters cut into words together.
+CHARS_AT_ONCE = 1 << 20
 
 #: Bytes as characters: U+0100 to U+01FF, none of which sentencepiece treats specially.
 AS_CHARACTERS = {b: 0x100 + b for b in range(256)}
@@ -107,6 +109,16 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text, as 32-bit integers in native byte order."""
+        out, group, chars = [], [], 0
+        for text in texts:
+            group.append(text)
+            chars += len(text)
+            if chars >= CHARS_AT_ONCE:
+                out += self._encode_group(group)
+                group, chars = [], 0
+        return out + self._encode_group(group)
+
+    def _encode_group(self, texts: list[str]) -> list[bytes]:
         if len(self.words) > CACHE_SIZE:
             self.words.clear()
         cut = []

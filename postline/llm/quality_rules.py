@@ -110,8 +110,11 @@ def add_quality(df: DataFrame, rules: list[Threshold] = RULES, text: str = "text
     A text passes if ``failed`` is empty; null, empty and blank texts have no
     words and fail. Existing columns with these names are replaced.
     """
-    measured = df.withColumn(measures, text_measures(F.col(text)))
-    return measured.withColumn(failed, failed_rules(F.col(measures), rules))
+    # one expression holds both, so that a filter on the failed rules measures each text once
+    judged = let(text_measures(F.col(text)), lambda m: F.struct(m.alias("m"), failed_rules(m, rules).alias("f")))
+    kept = [c for c in df.columns if c.lower() not in (measures.lower(), failed.lower())]
+    return df.withColumn("_judged", judged).select(*kept, F.col("_judged.m").alias(measures),
+                                                   F.col("_judged.f").alias(failed))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
