@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postline.llm.columns import open_table, per_value
+from postline.session import run_dir
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.DOTALL)
 LABELS = re.compile(r"""(?:^|\s)(class|id|role|hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
@@ -167,15 +168,18 @@ def extract_text(pages: DataFrame, result: str = "text", least_pages: int = LEAS
                  least_share: float = LEAST_SHARE) -> DataFrame:
     """Add the main text of each page: its blocks in order, joined by an empty line.
 
-    pages: page_id, url, html, and any other columns, which are kept; an
-    existing column named ``result`` is replaced. A null or empty page has an
-    empty text. Pages without a host are counted together. Rows with one
+    pages: page_id, url, html, and any other columns. All but html are kept;
+    an existing column named ``result`` is replaced. A null or empty page has
+    an empty text. Pages without a host are counted together. Rows with one
     page_id share their template parts; a null page_id is cleaned by its
-    markup alone.
+    markup alone. Each page is parsed once; the parsed pages go to the shared
+    folder, where the counts and the final texts read them.
     """
-    kept = [c for c in pages.columns if c.lower() != result.lower()]
-    parsed = pages.withColumns({"_host": host_of(F.col("url")),
-                                "_page": per_value(_prepare, PAGE_DDL)(F.col("html"))})
+    spark, folder = pages.sparkSession, run_dir(pages.sparkSession, "parsed-pages")
+    kept = [c for c in pages.columns if c.lower() not in (result.lower(), "html")]
+    pages.select(*kept, host_of(F.col("url")).alias("_host"),
+                 per_value(_prepare, PAGE_DDL)(F.col("html")).alias("_page")).write.parquet(folder)
+    parsed = spark.read.parquet(folder)
     open_blocks = F.exists("_page.blocks", lambda b: F.size(b["subtrees"]) > 0)
     text = F.array_join(F.transform("_page.blocks", lambda b: b["text"]), "\n\n")
     template = template_subtrees(parsed.select(F.col("_host").alias("host"), F.col("_page").alias("page")),
