@@ -1,7 +1,9 @@
 """Jobs that run the pipeline as streams and report the resulting tables.
 
-Each run writes under a new folder of the shared checkpoint folder, catches
-up on all input with an available-now trigger and reads the tables back.
+Each job catches up on all input with an available-now trigger and reads the
+tables back. Given a ``root``, a job keeps its tables and checkpoints there and
+a later call adds only what is new; without one it starts in a new folder
+under the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -12,11 +14,11 @@ from postline.operators import ingest
 from postline.schemas import BRONZE_COLUMNS, GOLD_COLUMNS, GOLD_KEY, GOLD_SCHEMA, SILVER_COLUMNS
 from postline.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
 from postline.session import run_dir, use_utc
-from postline.sinks.tables import archive_raw, insert_if_absent
+from postline.sinks.tables import insert_if_absent
 from postline.sources.tables import table_path
 from postline.streaming import dashboards as D
-from postline.streaming.layer_streams import (LayerPaths, bronze_streams, gold_stream, read_layer,
-                                              read_message_stream, read_table_stream, silver_stream)
+from postline.streaming.layer_streams import (LayerPaths, archive_stream, bronze_streams, gold_stream,
+                                              read_layer, read_message_stream, read_table_stream, silver_stream)
 from postline.streaming.tables import LAYERS, LayerTables
 from postline.plans.layers import Layers
 
@@ -26,75 +28,86 @@ def _await(queries) -> None:
         q.awaitTermination()
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the bus into bronze (and quarantine); return the bronze table."""
     use_utc(spark)
-    paths = LayerPaths(run_dir(spark, "bronze"))
+    paths = LayerPaths(root or run_dir(spark, "bronze"))
     _await(bronze_streams(spark, table_path(data_dir, "post_messages"), paths))
     return read_layer(spark, paths.bronze, BRONZE_SCHEMA).select(*BRONZE_COLUMNS)
 
 
-def silver_translate(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_translate(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream bronze into silver with text_en; return the silver table."""
     layers = Layers(spark, data_dir)
-    paths = LayerPaths(run_dir(spark, "silver"))
+    paths = LayerPaths(root or run_dir(spark, "silver"))
     _await(bronze_streams(spark, table_path(data_dir, "post_messages"), paths))
     silver_stream(spark, paths, layers.table("word_map")).awaitTermination()
     return read_layer(spark, paths.silver, SILVER_SCHEMA).select(*SILVER_COLUMNS)
 
 
-def gold_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_enrich(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream all three layers; return gold (one labelled row per key)."""
     layers = Layers(spark, data_dir)
-    paths = LayerPaths(run_dir(spark, "gold"))
+    paths = LayerPaths(root or run_dir(spark, "gold"))
     _await(bronze_streams(spark, table_path(data_dir, "post_messages"), paths))
     silver_stream(spark, paths, layers.table("word_map")).awaitTermination()
     gold_stream(spark, paths, layers.table("label_lexicon")).awaitTermination()
     return read_layer(spark, paths.gold, GOLD_SCHEMA).select(*GOLD_COLUMNS)
 
 
-def gold_load_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_load_predictions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Insert posts with their latest model labels into gold once per key; return gold."""
-    path = f"{run_dir(spark, 'gold-predictions')}/gold"
+    path = f"{root or run_dir(spark, 'gold-predictions')}/gold"
     insert_if_absent(Layers(spark, data_dir).gold(), path, GOLD_KEY, partition_by=["event_date"],
                      prune_on="event_date", schema=GOLD_SCHEMA)
     return spark.read.schema(GOLD_SCHEMA).parquet(path).select(*GOLD_COLUMNS)
 
 
-def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_archive(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Archive every bus message byte for byte by enqueue date; return the archive."""
     use_utc(spark)
-    path = f"{run_dir(spark, 'archive')}/raw"
-    archive_raw(Layers(spark, data_dir).messages(), path)
-    return spark.read.parquet(path).select("body", "enqueued_time", "ingest_date")
+    root = root or run_dir(spark, "archive")
+    archive_stream(spark, table_path(data_dir, "post_messages"), f"{root}/raw", f"{root}/checkpoint").awaitTermination()
+    return read_layer(spark, f"{root}/raw", "body binary, enqueued_time timestamp, ingest_date date")
 
 
-def author_dashboard_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 2) -> DataFrame:
-    """Running per-author label counts over gold read as a stream; the last pushed values."""
-    root = run_dir(spark, "author-dashboard")
+def author_dashboard_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 2,
+                            root: str | None = None, sink=None) -> DataFrame:
+    """Running per-author label counts over gold read as a stream; the last pushed values.
+
+    ``sink`` (for example sinks.http.http_sink) also receives every changed row.
+    """
+    root = root or run_dir(spark, "author-dashboard")
     gold_path = f"{root}/gold"
-    insert_if_absent(Layers(spark, data_dir).gold(), gold_path, GOLD_KEY)
+    insert_if_absent(Layers(spark, data_dir).gold(), gold_path, GOLD_KEY, schema=GOLD_SCHEMA)
     gold = read_table_stream(spark, gold_path, GOLD_SCHEMA, max_files_per_trigger)
-    pushed = f"{root}/pushed"
-    D.start_update_stream(D.label_counts(gold), D.push_to_folder(pushed), f"{root}/checkpoint").awaitTermination()
-    return D.latest_pushed(spark.read.parquet(pushed), ["author_id", "feed", "label"])
+    return _pushed(spark, D.label_counts(gold), root, sink, ["author_id", "feed", "label"])
+
 
+def volume_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
+                  root: str | None = None, sink=None) -> DataFrame:
+    """Running per-minute post counts over the accepted posts stream; the last pushed values.
 
-def volume_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running per-minute post counts over the accepted posts stream; the last pushed values."""
+    ``sink`` (for example sinks.http.http_sink) also receives every changed row.
+    """
     use_utc(spark)
-    root = run_dir(spark, "volume")
     posts = ingest.accepted_posts(read_message_stream(spark, table_path(data_dir, "post_messages"),
                                                       max_files_per_trigger=max_files_per_trigger))
-    pushed = f"{root}/pushed"
-    D.start_update_stream(D.minute_counts(posts), D.push_to_folder(pushed), f"{root}/checkpoint").awaitTermination()
-    return D.latest_pushed(spark.read.parquet(pushed), ["window_start"])
+    return _pushed(spark, D.minute_counts(posts), root or run_dir(spark, "volume"), sink, ["window_start"])
+
+
+def _pushed(spark: SparkSession, counts: DataFrame, root: str, sink, keys: list[str]) -> DataFrame:
+    """Push changed counts to a folder under ``root`` and to ``sink``; the last value of each key."""
+    folder = D.push_to_folder(f"{root}/pushed")
+    D.start_update_stream(counts, D.push_to_both(folder, sink) if sink else folder, f"{root}/checkpoint").awaitTermination()
+    return D.latest_pushed(spark.read.parquet(f"{root}/pushed"), keys)
 
 
 def reset_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the layers under a fresh root, reset them, and report what is left."""
     layers = Layers(spark, data_dir)
-    tables = LayerTables(spark, run_dir(spark, "reset"), database_prefix="postline_")
+    root = run_dir(spark, "reset")
+    tables = LayerTables(spark, root, database_prefix=f"postline_{root[-12:]}_")
     tables.create()
     paths = tables.paths
     _await(bronze_streams(spark, table_path(data_dir, "post_messages"), paths))

@@ -1,4 +1,4 @@
-"""Table writes: whole-table replace, insert-once, partitioned archive."""
+"""Table writes: whole-table replace, insert-once."""
 
 from __future__ import annotations
 
@@ -67,12 +67,6 @@ def insert_if_absent(df: DataFrame, path: str, keys: list[str], partition_by: li
     append_rows(absent_rows(df, path, keys, prune_on, schema), path, partition_by)
 
 
-def archive_raw(messages: DataFrame, path: str) -> None:
-    """Archive every message unchanged, partitioned by its UTC enqueue date."""
-    rows = messages.select("body", "enqueued_time", F.to_date("enqueued_time").alias("ingest_date"))
-    append_rows(rows, path, ["ingest_date"])
-
-
 def to_json_rows(df: DataFrame) -> DataFrame:
     """Each row as one JSON object text; null fields are left out."""
     return df.select(F.to_json(F.struct(*df.columns)).alias("json"))

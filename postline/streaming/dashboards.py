@@ -58,6 +58,18 @@ def push_to_folder(path: str):
     return sink
 
 
+def push_to_both(first, second):
+    """A sink that hands each changed batch to two sinks; the batch is computed once."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            first(batch, batch_id)
+            second(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return sink
+
+
 def start_update_stream(agg: DataFrame, sink, checkpoint: str, available_now: bool = True,
                         processing_time: str = "5 seconds") -> StreamingQuery:
     writer = (agg.writeStream.outputMode("update").foreachBatch(PushUpdates(sink))

@@ -63,22 +63,30 @@ class LayerPaths:
 
 
 def read_message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
-                        options: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                        options: dict | None = None, max_files_per_trigger: int | None = None,
+                        columns: dict[str, str] | None = None, schema=MESSAGE_SCHEMA) -> DataFrame:
     """The bus as a stream with the declared message schema.
 
-    Any streaming source works; a connector's payload column must be named
-    ``body`` (BINARY). Landed Parquet files are the default.
+    Any streaming source works; landed Parquet files are the default.
+    ``columns`` maps message columns to SQL expressions over the source's own,
+    for example {"body": "value", "bus_partition": "partition",
+    "sequence_number": "offset", "enqueued_time": "timestamp"}; with a mapping,
+    a message column that it leaves out is null. ``schema`` is the schema of
+    landed files.
     """
     reader = spark.readStream.format(fmt).options(**(options or {}))
     name_filter = None
     if fmt in ("parquet", "json", "orc"):
-        reader = reader.schema(MESSAGE_SCHEMA)
+        reader = reader.schema(schema)
         source, name_filter = file_stream_location(spark, source)
         if name_filter:
             reader = reader.option("pathGlobFilter", name_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(source)
+    if columns:
+        stream = stream.select(*[F.expr(columns.get(f.name, "null")).cast(f.dataType).alias(f.name)
+                                 for f in MESSAGE_SCHEMA.fields])
     if name_filter:
         # A single landed file is one partition; spread its messages over the cores.
         stream = stream.repartition(spark.sparkContext.defaultParallelism)
@@ -123,11 +131,14 @@ def _trigger(writer, available_now, processing_time):
 
 def bronze_streams(spark: SparkSession, source: str, paths: LayerPaths, available_now: bool = True,
                    max_files_per_trigger: int | None = None, fmt: str = "parquet",
-                   options: dict | None = None) -> list[StreamingQuery]:
-    """Start the bronze and quarantine streams over the bus."""
+                   options: dict | None = None, columns: dict[str, str] | None = None,
+                   schema=MESSAGE_SCHEMA) -> list[StreamingQuery]:
+    """Start the bronze and quarantine streams over the bus; ``columns`` and ``schema`` as in read_message_stream."""
     use_utc(spark)
-    bronze = ingest.accepted_posts(read_message_stream(spark, source, fmt, options, max_files_per_trigger))
-    rejected = ingest.quarantine(read_message_stream(spark, source, fmt, options, max_files_per_trigger))
+
+    def messages() -> DataFrame:
+        return read_message_stream(spark, source, fmt, options, max_files_per_trigger, columns, schema)
+    bronze, rejected = ingest.accepted_posts(messages()), ingest.quarantine(messages())
     return [
         append_stream(bronze, paths.bronze, paths.checkpoint("bronze"), available_now),
         append_stream(rejected, paths.quarantine, paths.checkpoint("quarantine"), available_now),

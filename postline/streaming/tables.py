@@ -3,7 +3,8 @@
 Creating is idempotent (IF NOT EXISTS) and never touches data. Resetting is
 a separate call: it drops the tables and deletes their data and stream
 checkpoints, but only folders that this LayerTables object created itself
-in the current run; anything that existed before is left alone.
+in the current run; anything that existed before is left alone. A table
+name that already belongs to another root is refused, never reused.
 """
 
 from __future__ import annotations
@@ -41,8 +42,29 @@ class LayerTables:
             fs.mkdirs(p)
             self._made.add(path)
 
+    def _table_folder(self, layer: str) -> str | None:
+        """Where the catalog table of this name keeps its data; None if there is no such table."""
+        name = self.table_name(layer)
+        if not self.spark.catalog.tableExists(name):
+            return None
+        return self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+
+    def _require_own_tables(self) -> None:
+        for layer in LAYERS:
+            found = self._table_folder(layer)
+            if found is not None:
+                p, fs = _fs(self.spark, self.paths.table(layer))
+                theirs, _ = _fs(self.spark, found)
+                if fs.makeQualified(theirs).toString() != fs.makeQualified(p).toString():
+                    raise ValueError(f"{self.table_name(layer)} belongs to {found}; choose another database prefix")
+
     def create(self) -> None:
-        """Create the databases, folders and external Parquet tables if missing."""
+        """Create the databases, folders and external Parquet tables if missing.
+
+        Raises ValueError, and changes nothing, if a table of that name lies
+        under another root.
+        """
+        self._require_own_tables()
         for layer, schema in LAYERS.items():
             for folder in self.folders(layer):
                 self._mkdir(folder)
@@ -63,8 +85,10 @@ class LayerTables:
         """Drop the tables, delete their data and checkpoints, recreate them empty.
 
         Only folders made by this object in this run are deleted; a reset
-        asked to remove anything else raises instead.
+        asked to remove anything else raises instead, and so does one whose
+        table names have come to belong to another root.
         """
+        self._require_own_tables()
         for layer in LAYERS:
             for folder in self.folders(layer):
                 if folder not in self._made:

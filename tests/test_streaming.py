@@ -1,6 +1,7 @@
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from postline.operators import gold as G
@@ -8,10 +9,12 @@ from postline.operators import ingest
 from postline.plans import dashboards, stream_jobs
 from postline.plans.layers import Layers
 from postline.schemas import BRONZE_COLUMNS, GOLD_COLUMNS, GOLD_KEY, GOLD_SCHEMA, SILVER_COLUMNS
+from postline.sinks.http import http_sink
 from postline.sinks.tables import insert_if_absent
 from postline.streaming import dashboards as D
-from postline.streaming.layer_streams import LayerPaths, read_layer, catch_up_layers
+from postline.streaming.layer_streams import LayerPaths, bronze_streams, read_layer, catch_up_layers
 from postline.streaming.tables import LayerTables
+from tests.test_operators_misc import FileTransport, _delivered
 from postline.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
 
 
@@ -173,3 +176,55 @@ def test_dashboard_streams_survive_restart(spark, odd_dir, scratch):
     gold = spark.read.schema(GOLD_SCHEMA).parquet(gold_dir)
     expected = {tuple(r[:3]): r.value for r in D.label_counts(gold).collect()}
     assert counts == expected
+
+
+def _first_and_second_half(spark, odd_dir, scratch):
+    """A data folder that holds half of the bus, and a function that lands the rest."""
+    folder = os.path.join(scratch, "landed")
+    os.makedirs(folder)
+    for name in os.listdir(odd_dir):
+        if name.endswith(".parquet") and not name.startswith("post_messages"):
+            os.symlink(os.path.join(odd_dir, name), os.path.join(folder, name))
+    msgs, late = Layers(spark, odd_dir).messages(), F.pmod(F.xxhash64("body"), F.lit(2)) == 1
+    bus = os.path.join(folder, "post_messages.parquet")
+    msgs.where(~F.coalesce(late, F.lit(False))).write.parquet(bus)
+    return folder, lambda: msgs.where(late).write.mode("append").parquet(bus)
+
+
+@pytest.mark.parametrize("job", [stream_jobs.bronze_ingest, stream_jobs.gold_enrich, stream_jobs.raw_archive])
+def test_a_job_called_again_on_its_root_adds_only_new_rows(spark, odd_dir, scratch, job):
+    folder, land_rest = _first_and_second_half(spark, odd_dir, scratch)
+    root = os.path.join(scratch, "root")
+    first = job(spark, folder, root=root).count()
+    land_rest()
+    second = job(spark, folder, root=root).count()
+    assert first < second == job(spark, odd_dir).count()
+    assert job(spark, folder, root=root).count() == second
+
+
+def test_tables_of_another_root_are_refused(spark, scratch):
+    one = LayerTables(spark, os.path.join(scratch, "one"), database_prefix="shared_")
+    one.create()
+    one.create()
+    two = LayerTables(spark, os.path.join(scratch, "two"), database_prefix="shared_")
+    for change in (two.create, two.reset):
+        with pytest.raises(ValueError, match="belongs to"):
+            change()
+    assert one.row_count("bronze") == 0 and not os.path.exists(os.path.join(scratch, "two"))
+
+
+def test_message_columns_can_be_mapped(spark, odd_dir, scratch):
+    landing, paths = os.path.join(scratch, "landing"), LayerPaths(os.path.join(scratch, "layers"))
+    source = Layers(spark, odd_dir).messages().select(F.col("body").alias("value"), F.col("enqueued_time").alias("timestamp"))
+    source.write.parquet(landing)
+    for query in bronze_streams(spark, landing, paths, schema=source.schema,
+                                columns={"body": "value", "enqueued_time": "timestamp"}):
+        query.awaitTermination()
+    assert read_layer(spark, paths.bronze, BRONZE_SCHEMA).count() == Layers(spark, odd_dir).bronze().count()
+
+
+def test_dashboard_stream_delivers_to_an_endpoint(spark, odd_dir, scratch):
+    sent = os.path.join(scratch, "sent")
+    os.makedirs(sent)
+    shown = stream_jobs.volume_stream(spark, odd_dir, sink=http_sink("http://dash/v", transport=FileTransport(sent)))
+    assert sum(o["value"] for o in _delivered(sent)["http___dash_v"]) == shown.agg(F.sum("value")).first()[0]
