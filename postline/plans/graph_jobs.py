@@ -61,8 +61,10 @@ def mentions_of_accounts(spark: SparkSession, data_dir: str, targets: list[str]
                          k: int = 10) -> DataFrame:
     """Who mentioned each target, up to k newest mentions per target."""
     mentions = _mentions(spark, data_dir)
-    top = Gr.top_k_mentions(Gr.mention_rows(mentions), k)
-    return Gr.mentions_of(top, _seeds(spark, mentions, targets))
+    wanted = _seeds(spark, mentions, targets)
+    # only mentions of the targets are deduplicated and ranked
+    asked = mentions.join(wanted.select(F.col("id").alias("target_id")), "target_id", "left_semi")
+    return Gr.mentions_of(Gr.top_k_mentions(Gr.mention_rows(asked), k), wanted)
 
 
 def expand_mentions(spark: SparkSession, data_dir: str, seeds: list[str] | None = None, hops: int = 2,
