@@ -192,11 +192,11 @@ def similar_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
             F.least(f"{a}.id", f"{b}.id").alias("a"), F.greatest(f"{a}.id", f"{b}.id").alias("b")).where("a < b")
 
     near = pairs(met, "before", "member").unionByName(pairs(met, "least", "member")).distinct()
-    links = linked(near, "near")
+    groups = stored(connected(linked(near, "near")), "groups")
     free_shuffles(spark)
 
     joined = met.select("shingle", "member").join(
-        connected(links).select(F.col("id").alias("_id"), "component"), F.col("member.id") == F.col("_id"), "left").select(
+        groups.select(F.col("id").alias("_id"), "component"), F.col("member.id") == F.col("_id"), "left").select(
         "shingle", "member", F.coalesce("component", "member.id").alias("component"))
     joined = stored(joined, "joined")
     split = joined.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
@@ -206,12 +206,18 @@ def similar_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
     across = left.join(right, (left["shingle"] == right["shingle"]) & (F.col("x") < F.col("y"))
                        & (F.col("component_x") != F.col("component_y")) & _may_link(F.col("x"), F.col("y"), least_percent))
     far = pairs(across, "x", "y").distinct().join(near, ["a", "b"], "left_anti")
-    links = links.unionByName(linked(far, "far"))
+    far_links = linked(far, "far")
     free_shuffles(spark)
 
-    # rows join their class, classes join over links
-    by_class = stored(classes.select("id", "set_id").join(connected(links), "id", "left").select(
-        "set_id", F.coalesce("component", "id").alias("component")), "components")
+    # the far links join whole groups, so only the groups' ids are followed here
+    for side in ("a", "b"):
+        far_links = far_links.join(groups.withColumnRenamed("id", side), side, "left").withColumn(
+            side, F.coalesce("component", side)).drop("component")
+    merged = connected(far_links).select(F.col("id").alias("group"), "component")
+    by_class = stored(
+        classes.select("id", "set_id").join(groups, "id", "left")
+        .select("set_id", F.coalesce("component", "id").alias("group")).join(merged, "group", "left")
+        .select("set_id", F.coalesce("component", "group").alias("component")), "components")
     return summaries.join(by_class, "set_id", "left").select(
         F.col("id").alias(doc_id), F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id"))
