@@ -13,13 +13,14 @@ plans stay small and a lost executor recomputes at most one round.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from postline.session import shared_dir
+from postline.session import run_dir, shared_dir
 
 
 def mention_rows(mentions: DataFrame) -> DataFrame:
@@ -72,29 +73,34 @@ def mentions_of(top_k: DataFrame, targets: DataFrame) -> DataFrame:
             .select("author_id", "target_id"))
 
 
-def expand(top_k: DataFrame, seeds: DataFrame, hops: int = 2, distinct_frontier: bool = True) -> DataFrame:
+def newest_mentions_of(mentions: DataFrame, targets: DataFrame, k: int = 10) -> DataFrame:
+    """``mentions_of`` straight from the raw mentions: only those of the targets are deduplicated and ranked."""
+    asked = mentions.join(targets.select(F.col("id").alias("target_id")), on="target_id", how="left_semi")
+    return mentions_of(top_k_mentions(mention_rows(asked), k), targets)
+
+
+def expand(mentions: DataFrame, seeds: DataFrame, hops: int = 2, distinct_frontier: bool = True,
+           k: int = 10) -> DataFrame:
     """Walk mentions backwards from the seeds for ``hops`` hops.
 
     Hop 1 is the top-k mentions of the seeds; the frontier of the next hop is
     the authors of the last hop's edges (distinct, or one entry per edge).
-    There is no visited set, so earlier accounts may come back. The top-k
-    table is materialised once and each hop is one join against it (the
-    frontier side is small and broadcast at run time).
+    There is no visited set, so earlier accounts may come back. Every hop is
+    stored, so that the frontier's real size decides how it is joined: a
+    small one is broadcast, and the mentions are filtered where they are read.
     """
-    top_k = _checkpoint(top_k)
-    frontier = seeds.select("id")
-    if distinct_frontier:
-        frontier = frontier.distinct()
-    hops_out = []
+    def stored(df: DataFrame) -> DataFrame:
+        path = run_dir(df.sparkSession, "mention-hop")
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
+
+    frontier, found = stored(seeds.select("id")), []
     for hop in range(1, hops + 1):
-        edges = mentions_of(top_k, frontier).withColumn("hop", F.lit(hop))
-        hops_out.append(edges)
-        nxt = edges.select(F.col("author_id").alias("id"))
-        frontier = nxt.distinct() if distinct_frontier else nxt
-    out = hops_out[0]
-    for h in hops_out[1:]:
-        out = out.unionByName(h)
-    return out
+        if distinct_frontier:
+            frontier = frontier.distinct()
+        found.append(stored(newest_mentions_of(mentions, frontier, k).withColumn("hop", F.lit(hop))))
+        frontier = found[-1].select(F.col("author_id").alias("id"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def endpoints(edges: DataFrame) -> DataFrame:

@@ -61,18 +61,14 @@ def mentions_of_accounts(spark: SparkSession, data_dir: str, targets: list[str]
                          k: int = 10) -> DataFrame:
     """Who mentioned each target, up to k newest mentions per target."""
     mentions = _mentions(spark, data_dir)
-    wanted = _seeds(spark, mentions, targets)
-    # only mentions of the targets are deduplicated and ranked
-    asked = mentions.join(wanted.select(F.col("id").alias("target_id")), "target_id", "left_semi")
-    return Gr.mentions_of(Gr.top_k_mentions(Gr.mention_rows(asked), k), wanted)
+    return Gr.newest_mentions_of(mentions, _seeds(spark, mentions, targets), k)
 
 
 def expand_mentions(spark: SparkSession, data_dir: str, seeds: list[str] | None = None, hops: int = 2,
                     k: int = 10, distinct_frontier: bool = True) -> DataFrame:
     """Edges found walking mentions backwards from the seeds, with their hop."""
     mentions = _mentions(spark, data_dir)
-    top = Gr.top_k_mentions(Gr.mention_rows(mentions), k)
-    return Gr.expand(top, _seeds(spark, mentions, seeds), hops, distinct_frontier)
+    return Gr.expand(mentions, _seeds(spark, mentions, seeds), hops, distinct_frontier, k)
 
 
 def mention_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Dashboard delivery over HTTP, from the executors.
 
-Rows are posted as JSON arrays in bounded chunks, one connection per
-partition, with retries on failure; a non-2xx reply that persists raises so
+Rows are posted as JSON arrays in bounded chunks, one request per chunk,
+with retries on failure; a non-2xx reply that persists raises so
 the batch fails visibly and is retried from its checkpoint.
 """
 
