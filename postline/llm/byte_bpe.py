@@ -12,6 +12,7 @@ import base64
 import os
 import re
 import struct
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -142,17 +143,16 @@ class Tokenizer:
                 return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(ids), np.int32))
             return apply
 
-        def decoder():
+        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokens = {rank: token for token, rank in ranks.items()}
-
-            def apply(rows: list) -> pa.Array:
-                return pa.array([b"".join(map(tokens.__getitem__, ids or ())) for ids in rows], pa.binary())
-            return apply
+            for batch in batches:  # only one row's ids at a time become Python numbers
+                yield pa.array([b"".join(map(tokens.__getitem__, row.values.to_numpy().tolist())) if row.is_valid else b""
+                                for row in batch], pa.binary())
 
         #: string column to array<int>; null counts as empty
         self.encode = per_value(encoder, "array<int>")
         #: array<int> column to binary; null counts as empty, an unknown id is an error
-        self.decode = per_value(decoder, "binary")
+        self.decode = lambda ids: F.arrow_udf(decode, "binary")(ids)
 
 
 def load_tokenizer(folder: str | None = None, name: str = VOCABULARY) -> Tokenizer:
