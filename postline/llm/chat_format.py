@@ -27,7 +27,7 @@ _TURN = re.compile(r"<\|im_start\|>((?:\\.|[^\\\n])*)\n(.*?)<\|im_end\|>\n", re.
 
 #: A character that no template writes by itself.
 PROBE = "\uE000"
-#: Turns rendered together, and turns carried into the next stretch of a longer conversation.
+#: For append-only templates: turns rendered together, and turns carried into the next stretch of a longer conversation.
 WINDOW, CARRIED = 64, 8
 
 FORMATTED_DDL = ("conv_id long, position long, role string, kept_chars long, added string, "
@@ -59,15 +59,20 @@ def read_marked(formatted: str) -> list[Turn]:
 
 
 class Renderer:
-    """Renders one conversation turn by turn and reports what each turn adds."""
+    """Renders one conversation turn by turn and reports what each turn adds.
 
-    def __init__(self, template: Template) -> None:
-        self.template, self.turns, self.output, self.dropped = template, [], "", 0
+    The template gets the whole conversation so far at every turn. Only if it
+    is ``append_only``, that is, writes each turn the same whatever stands
+    before it, are the oldest turns of long conversations left out.
+    """
+
+    def __init__(self, template: Template, append_only: bool = False) -> None:
+        self.template, self.append_only, self.turns, self.output, self.dropped = template, append_only, [], "", 0
 
     def add(self, role: str, text: str) -> tuple[int, str, int, int, bool]:
         """Characters kept of the output so far, text added after them, where the turn's own text
         lies in the added part, and whether earlier output changed."""
-        if len(self.turns) == WINDOW:
+        if self.append_only and len(self.turns) == WINDOW:
             self.turns = self.turns[-CARRIED:]
             shorter = self.template(self.turns)
             self.dropped += len(self.output) - len(shorter)
@@ -88,7 +93,7 @@ def _conversations(df: DataFrame) -> DataFrame:
 
 
 def format_conversations(df: DataFrame, template: Template = marked_turns,
-                         loss_roles: tuple[str, ...] = ("assistant",)) -> DataFrame:
+                         loss_roles: tuple[str, ...] = ("assistant",), append_only: bool | None = None) -> DataFrame:
     """One row per turn with what it adds to its conversation's formatted text.
 
     The formatted text is built by cutting it to ``kept_chars`` and appending
@@ -97,11 +102,17 @@ def format_conversations(df: DataFrame, template: Template = marked_turns,
 
     Turns are ordered by turn, then role, then text, nulls first; rows that are
     equal are all kept. A null role or text counts as empty, and rows with a
-    null conv_id form one conversation. Other columns are ignored. Tasks read
-    conversations as a stream and hold at most WINDOW turns of one; in longer
-    conversations the template sees the last CARRIED turns or more before the
-    new one.
+    null conv_id form one conversation. Other columns are ignored.
+
+    At every turn the template gets the whole conversation so far, so the work
+    grows with the square of a conversation's length. ``append_only`` declares
+    that the template writes each turn the same whatever stands before it, as
+    the built-in one does; tasks then hold at most WINDOW turns and the work
+    grows with the length. By default only the built-in template counts as such.
     """
+    if append_only is None:
+        append_only = template is marked_turns
+
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, renderer, position = None, None, 0
         for batch in batches:
@@ -109,7 +120,7 @@ def format_conversations(df: DataFrame, template: Template = marked_turns,
             for conv_id, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text")),
                                            strict=True):
                 if renderer is None or conv_id != current:
-                    current, renderer, position = conv_id, Renderer(template), 0
+                    current, renderer, position = conv_id, Renderer(template, append_only), 0
                 kept, added, start, end, rewrites = renderer.add(role or "", text or "")
                 rows.append((conv_id, position, role, kept, added, start, end, role in loss_roles, rewrites))
                 position += 1
