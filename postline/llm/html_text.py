@@ -1,10 +1,15 @@
 """The main text of web pages, without the template that a site repeats.
 
-Every element outside the article is hashed with all it contains. Spark
-counts on how many pages of a host each subtree stands; those that recur on
-many are template and are deleted. Elements that HTML itself marks as
-navigation, forms, adverts or comments go as well, so pages of small sites
-come out clean too.
+Every element is hashed with all it contains. Spark counts on how many
+different pages of a host each subtree stands; those that recur on many are
+template and are deleted, inside article and main elements as well. Elements
+that HTML itself marks as navigation, forms, adverts or comments go too, so
+pages of small sites come out clean.
+
+Article and main elements are only hints. Articles quote each other and are
+published at several addresses, so single paragraphs, headings and lists of an
+article, and the article itself, stay however often they recur; boxes inside
+it do not. If a page would be left without text, that of its article stays.
 """
 
 from __future__ import annotations
@@ -37,6 +42,8 @@ CLOSES = {**dict.fromkeys(BLOCKS - {"body", "html", "head"}, frozenset(["p"])),
 SCOPES = frozenset("article main section div nav aside header footer form table ul ol dl blockquote td th li body".split())
 
 CONTENT = frozenset(["article", "main"])
+#: Elements that group others for layout; inside an article only these are compared between pages.
+BOXES = frozenset("address center details div fieldset footer header section".split())
 DROPPED = frozenset("aside button dialog footer form head iframe menu nav noscript object script select style svg "
                     "template textarea title".split())
 DROPPED_LABELS = frozenset(
@@ -44,9 +51,11 @@ DROPPED_LABELS = frozenset(
     "disclaimer footer menu modal nav navbar navigation newsletter notice popup promo related respond share sharing "
     "sidebar social sponsored subscribe widget complementary contentinfo search alertdialog".split())
 
-PAGE = pa.struct([("blocks", pa.list_(pa.struct([("text", pa.string()), ("subtrees", pa.list_(pa.int64()))]))),
-                  ("subtrees", pa.list_(pa.int64()))])
-PAGE_DDL = "struct<blocks:array<struct<text:string,subtrees:array<long>>>,subtrees:array<long>>"
+PAGE = pa.struct([("blocks", pa.list_(pa.struct([("text", pa.string()), ("content", pa.bool_())]))),
+                  ("subtrees", pa.list_(pa.struct([("tree", pa.int64()), ("first", pa.int32()), ("last", pa.int32())]))),
+                  ("digest", pa.int64())])
+PAGE_DDL = ("struct<blocks:array<struct<text:string,content:boolean>>,"
+            "subtrees:array<struct<tree:long,first:int,last:int>>,digest:long>")
 
 #: A subtree is template if it stands on this many pages of a host and on this share of them.
 LEAST_PAGES, LEAST_SHARE = 8, 0.05
@@ -55,11 +64,13 @@ LEAST_PAGES, LEAST_SHARE = 8, 0.05
 class Element:
     """An open element: what its hash covers, and whether its text is wanted."""
 
-    __slots__ = ("content", "dropped", "first_block", "parts", "tag")
+    __slots__ = ("compared", "content", "dropped", "first_block", "in_article", "parts", "tag")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None, first_block: int) -> None:
         self.tag, self.parts, self.first_block = tag, [f"{tag}{attributes}"], first_block
         self.content = tag in CONTENT or (parent is not None and parent.content)
+        self.in_article = tag == "article" or (parent is not None and parent.in_article)
+        self.compared = not self.in_article or tag in BOXES
         self.dropped = (parent is not None and parent.dropped) or tag in DROPPED or (tag == "header" and not self.content)
         if attributes and not self.dropped and tag not in ("article", "main", "body", "html"):
             for name, value in LABELS.findall(attributes):
@@ -68,35 +79,37 @@ class Element:
 
 
 def parse_page(html: str) -> dict:
-    """The text blocks of a page in order, and the hashes of its subtrees outside the article.
+    """The text blocks of a page in order, the subtrees that hold them, and a hash of the whole page.
 
-    A page with an article or main element has only the blocks inside it.
-    On other pages each block names the subtrees that it lies in.
+    Each block says whether it lies in an article or main element. Each subtree
+    that is compared between pages names its first and last block; of nested
+    ones with the same blocks only the innermost is listed, as it recurs
+    wherever the others do.
     """
-    blocks: list[tuple[str, bool, list[int]]] = []
-    subtrees: set[int] = set()
+    blocks: list[dict] = []
+    subtrees: list[dict] = []
     stack = [Element("", "", None, 0)]
     text: list[str] = []
 
     def end_block() -> None:
         if text:
             if joined := " ".join(unescape("".join(text)).split()):
-                blocks.append((joined, stack[-1].content, []))
+                blocks.append({"text": joined, "content": stack[-1].content})
             text.clear()
 
+    def hashed(element: Element) -> bytes:
+        return blake2b("\x00".join(element.parts).encode("utf-8", "replace"), digest_size=8).digest()
+
     def close() -> None:
         element = stack.pop()
-        if not element.content:
-            digest = blake2b("\x00".join(element.parts).encode("utf-8", "replace"), digest_size=8).digest()
-            tree = int.from_bytes(digest, "big", signed=True)
-            stack[-1].parts.append(digest.hex())
-            subtrees.add(tree)
-            for block in blocks[element.first_block:]:
-                block[2].append(tree)
+        digest = hashed(element)
+        stack[-1].parts.append(digest.hex())
+        first, last = element.first_block, len(blocks) - 1
+        if element.compared and first <= last and not (subtrees and (subtrees[-1]["first"], subtrees[-1]["last"]) == (first, last)):
+            subtrees.append({"tree": int.from_bytes(digest, "big", signed=True), "first": first, "last": last})
 
     def add_text(piece: str) -> None:
-        if not stack[-1].content:
-            stack[-1].parts.append(piece)
+        stack[-1].parts.append(piece)
         if not stack[-1].dropped:
             text.append(piece)
 
@@ -141,13 +154,11 @@ def parse_page(html: str) -> dict:
     end_block()
     while len(stack) > 1:
         close()
-    if any(content for _, content, _ in blocks):
-        blocks = [(block, True, []) for block, content, _ in blocks if content]
-    return {"blocks": [{"text": block, "subtrees": trees} for block, _, trees in blocks], "subtrees": list(subtrees)}
+    return {"blocks": blocks, "subtrees": subtrees, "digest": int.from_bytes(hashed(stack[0]), "big", signed=True)}
 
 
 def _prepare():
-    empty = {"blocks": [], "subtrees": []}
+    empty = {"blocks": [], "subtrees": [], "digest": 0}
     return lambda pages: pa.array([parse_page(html) if html else empty for html in pages], PAGE)
 
 
@@ -157,42 +168,45 @@ def host_of(url: Column) -> Column:
 
 
 def template_subtrees(parsed: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
-    """The subtrees (host, subtree) that recur across many pages of their host. parsed: host, page."""
-    counts = (parsed.select("host", F.explode("page.subtrees").alias("subtree"))
-              .groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_pages))
-    pages = parsed.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    return counts.join(pages, "host").where(F.col("n") >= least_share * F.col("pages")).select("host", "subtree")
+    """The subtrees (host, tree) that recur across many pages of their host. parsed: host, page.
+
+    Copies of a page count as one page.
+    """
+    distinct = (parsed.groupBy("host", F.col("page.digest").alias("digest"))
+                .agg(F.first(F.array_distinct("page.subtrees.tree")).alias("trees")))
+    counts = (distinct.select("host", F.explode("trees").alias("tree"))
+              .groupBy("host", "tree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_pages))
+    pages = distinct.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    return counts.join(pages, "host").where(F.col("n") >= least_share * F.col("pages")).select("host", "tree")
 
 
 def extract_text(pages: DataFrame, result: str = "text", least_pages: int = LEAST_PAGES,
                  least_share: float = LEAST_SHARE) -> DataFrame:
     """Add the main text of each page: its blocks in order, joined by an empty line.
 
-    pages: page_id, url, html, and any other columns. All but html are kept;
-    an existing column named ``result`` is replaced. A null or empty page has
-    an empty text. Pages without a host are counted together. Rows with one
-    page_id share their template parts; a null page_id is cleaned by its
-    markup alone. Each page is parsed once; the parsed pages go to the shared
-    folder, where the counts and the final texts read them.
+    pages: url, html, and any other columns. All but html are kept; an
+    existing column named ``result`` is replaced. A null or empty page has an
+    empty text. Pages without a host are counted together. Each page is parsed
+    once; the parsed pages go to the shared folder, where the counts and the
+    final texts read them.
     """
     spark, folder = pages.sparkSession, run_dir(pages.sparkSession, "parsed-pages")
     kept = [c for c in pages.columns if c.lower() not in (result.lower(), "html")]
-    pages.select(*kept, host_of(F.col("url")).alias("_host"),
-                 per_value(_prepare, PAGE_DDL)(F.col("html")).alias("_page")).write.parquet(folder)
-    parsed = spark.read.parquet(folder)
-    open_blocks = F.exists("_page.blocks", lambda b: F.size(b["subtrees"]) > 0)
-    text = F.array_join(F.transform("_page.blocks", lambda b: b["text"]), "\n\n")
+    pages.select(*kept, F.monotonically_increasing_id().alias("_row"), host_of(F.col("url")).alias("_host"),
+                 per_value(_prepare, PAGE_DDL)(F.col("html")).alias("_page")).write.parquet(f"{folder}/pages")
+    parsed = spark.read.parquet(f"{folder}/pages")
     template = template_subtrees(parsed.select(F.col("_host").alias("host"), F.col("_page").alias("page")),
                                  least_pages, least_share)
-    undecided = parsed.where(open_blocks)
-    recurring = (undecided.select("page_id", F.col("_host").alias("host"), F.explode("_page.subtrees").alias("subtree"))
-                 .join(template, ["host", "subtree"]).groupBy("page_id")
-                 .agg(F.collect_set("subtree").alias("_template")))
-    cleaned = F.filter("_page.blocks", lambda b: ~F.arrays_overlap(
-        b["subtrees"], F.coalesce("_template", F.array().cast("array<long>"))))
-    cleaned_text = F.array_join(F.transform(cleaned, lambda b: b["text"]), "\n\n")
-    return (parsed.where(~open_blocks).select(*kept, text.alias(result))
-            .unionByName(undecided.join(recurring, "page_id", "left").select(*kept, cleaned_text.alias(result))))
+    # stored, so that Spark knows its size and moves the texts only if many pages hold template parts
+    (parsed.select("_row", F.col("_host").alias("host"), F.inline("_page.subtrees")).join(template, ["host", "tree"])
+     .groupBy("_row").agg(F.flatten(F.collect_set(F.sequence("first", "last"))).alias("_template"))
+     .write.parquet(f"{folder}/template"))
+    blocks = F.col("_page.blocks")
+    unique = F.filter(blocks, lambda b, at: ~F.array_contains("_template", at))
+    wanted = (F.when(F.col("_template").isNull(), blocks).when(F.size(unique) > 0, unique)
+              .otherwise(F.filter(blocks, lambda b: b["content"])))
+    return parsed.join(spark.read.parquet(f"{folder}/template"), "_row", "left").select(
+        *kept, F.array_join(F.transform(wanted, lambda b: b["text"]), "\n\n").alias(result))
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
