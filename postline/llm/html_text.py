@@ -50,6 +50,8 @@ DROPPED_LABELS = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments cookie cookies "
     "disclaimer footer menu modal nav navbar navigation newsletter notice popup promo related respond share sharing "
     "sidebar social sponsored subscribe widget complementary contentinfo search alertdialog".split())
+#: Elements whose ids are often made from headings.
+HEADED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 
 PAGE = pa.struct([("blocks", pa.list_(pa.struct([("text", pa.string()), ("content", pa.bool_())]))),
                   ("subtrees", pa.list_(pa.struct([("tree", pa.int64()), ("first", pa.int32()), ("last", pa.int32())]))),
@@ -74,8 +76,12 @@ class Element:
         self.dropped = (parent is not None and parent.dropped) or tag in DROPPED or (tag == "header" and not self.content)
         if attributes and not self.dropped and tag not in ("article", "main", "body", "html"):
             for name, value in LABELS.findall(attributes):
-                words = re.split(r"[^a-z]+", value.lower())
-                self.dropped |= name.lower() == "hidden" or not DROPPED_LABELS.isdisjoint(words)
+                name, value = name.lower(), value.lower().strip("\"'")
+                suspect = not DROPPED_LABELS.isdisjoint(re.split(r"[^a-z]+", value))
+                if self.content:  # labels may speak of the subject here, and ids of sections repeat their headings
+                    self.compared |= suspect
+                    suspect = not DROPPED_LABELS.isdisjoint(value.split()) and not (name == "id" and tag in HEADED)
+                self.dropped |= name == "hidden" or suspect
 
 
 def parse_page(html: str) -> dict:
