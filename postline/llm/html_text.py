@@ -59,8 +59,8 @@ PAGE = pa.struct([("blocks", pa.list_(pa.struct([("text", pa.string()), ("conten
 PAGE_DDL = ("struct<blocks:array<struct<text:string,content:boolean>>,"
             "subtrees:array<struct<tree:long,first:int,last:int>>,digest:long>")
 
-#: A subtree is template if it stands on this many pages of a host and on this share of them.
-LEAST_PAGES, LEAST_SHARE = 8, 0.05
+#: A subtree is template if it stands on this many pages of a host, however many pages the host has.
+LEAST_PAGES = 8
 
 
 class Element:
@@ -173,21 +173,18 @@ def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
 
 
-def template_subtrees(parsed: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
+def template_subtrees(parsed: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
     """The subtrees (host, tree) that recur across many pages of their host. parsed: host, page.
 
     Copies of a page count as one page.
     """
     distinct = (parsed.groupBy("host", F.col("page.digest").alias("digest"))
                 .agg(F.first(F.array_distinct("page.subtrees.tree")).alias("trees")))
-    counts = (distinct.select("host", F.explode("trees").alias("tree"))
-              .groupBy("host", "tree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_pages))
-    pages = distinct.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    return counts.join(pages, "host").where(F.col("n") >= least_share * F.col("pages")).select("host", "tree")
+    return (distinct.select("host", F.explode("trees").alias("tree")).groupBy("host", "tree")
+            .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_pages).select("host", "tree"))
 
 
-def extract_text(pages: DataFrame, result: str = "text", least_pages: int = LEAST_PAGES,
-                 least_share: float = LEAST_SHARE) -> DataFrame:
+def extract_text(pages: DataFrame, result: str = "text", least_pages: int = LEAST_PAGES) -> DataFrame:
     """Add the main text of each page: its blocks in order, joined by an empty line.
 
     pages: url, html, and any other columns. All but html are kept; an
@@ -201,8 +198,7 @@ def extract_text(pages: DataFrame, result: str = "text", least_pages: int = LEAS
     pages.select(*kept, F.monotonically_increasing_id().alias("_row"), host_of(F.col("url")).alias("_host"),
                  per_value(_prepare, PAGE_DDL)(F.col("html")).alias("_page")).write.parquet(f"{folder}/pages")
     parsed = spark.read.parquet(f"{folder}/pages")
-    template = template_subtrees(parsed.select(F.col("_host").alias("host"), F.col("_page").alias("page")),
-                                 least_pages, least_share)
+    template = template_subtrees(parsed.select(F.col("_host").alias("host"), F.col("_page").alias("page")), least_pages)
     # stored, so that Spark knows its size and moves the texts only if many pages hold template parts
     (parsed.select("_row", F.col("_host").alias("host"), F.inline("_page.subtrees")).join(template, ["host", "tree"])
      .groupBy("_row").agg(F.flatten(F.collect_set(F.sequence("first", "last"))).alias("_template"))
