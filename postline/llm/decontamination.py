@@ -22,8 +22,15 @@ from pyspark.sql import functions as F
 
 from postline.llm.columns import open_table, per_value
 
-WORDS = re.compile(r"\w+").findall
+#: Letters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = ("\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+            "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff")
+HAS_UNSPACED = re.compile(f"[{UNSPACED}]").search
+SPACED_WORDS = re.compile(r"\w+").findall
+MIXED_WORDS = re.compile(rf"[^\W{UNSPACED}]+|(?=\w)[{UNSPACED}]").findall
 SHINGLE = 5
+#: Words on either side of a short question among which its answer is looked for, besides the answer's own length.
+NEAR = 30
 OVERLAP = 0.8
 K1, B = 1.2, 0.75
 BLOCK = 64
@@ -31,9 +38,16 @@ BLOCK = 64
 INDEX_CHARS = 32 << 20
 
 
+def words_of(text: str | None) -> list[str]:
+    """The words of a text in lower case; scripts without spaces are cut into characters."""
+    text = (text or "").lower()
+    return MIXED_WORDS(text) if not text.isascii() and HAS_UNSPACED(text) else SPACED_WORDS(text)
+
+
 def shingles(words: list[str]) -> list[tuple[str, ...]]:
-    """Every run of five words; none in a shorter text."""
-    return list(zip(*(words[i:] for i in range(SHINGLE)), strict=False))
+    """Every run of five words; a shorter text is one shingle, a text without words has none."""
+    size = min(SHINGLE, len(words))
+    return list(zip(*(words[i:] for i in range(size)), strict=False))
 
 
 class ItemIndex:
@@ -41,19 +55,20 @@ class ItemIndex:
 
     items: (id, question, answer). An item matches a passage that holds at
     least ``overlap`` of its question's shingles and of its answer's words.
-    Questions of fewer than five words are too common to search for and left out.
+    A question of fewer than five words must stand there whole, with its answer
+    near it; without an answer to confirm it, it is too common to search for.
     """
 
     def __init__(self, items: list[tuple[int, str, str | None]], overlap: float = OVERLAP) -> None:
         self.ids, self.questions, self.answers, self.overlap = [], [], [], overlap
         self.longest = SHINGLE
         for item_id, question, answer in items:
-            words = WORDS((question or "").lower())
-            if len(words) >= SHINGLE:
+            words, answer_words = words_of(question), words_of(answer)
+            if len(words) >= SHINGLE or (words and answer_words):
                 self.ids.append(item_id)
                 self.questions.append(Counter(shingles(words)))
-                self.answers.append(frozenset(WORDS((answer or "").lower())))
-                self.longest = max(self.longest, len(words) + len(WORDS(answer or "")))
+                self.answers.append(frozenset(answer_words))
+                self.longest = max(self.longest, len(words) + len(answer_words) + NEAR * (len(words) < SHINGLE))
         n = len(self.ids)
         frequency = Counter(chain.from_iterable(self.questions))
         mean = sum(q.total() for q in self.questions) / max(n, 1)
@@ -71,6 +86,7 @@ class ItemIndex:
                              [max(s for _, s in p[k:k + BLOCK]) for k in range(0, len(p), BLOCK)])
                          for t, p in lists.items()}
         self.highest = {t: max(p[2]) for t, p in self.postings.items()}
+        self.sizes = sorted({len(t) for t in self.postings})
         self.vocabulary = {w: i + 1 for i, w in enumerate(sorted(set(chain.from_iterable(self.postings))))}
 
     def retrieve(self, terms: set[tuple[str, ...]]) -> list[int]:
@@ -109,26 +125,33 @@ class ItemIndex:
             cursors = [c for c in cursors if c[0] >= 0]
         return found
 
-    def verified(self, at: int, terms: set[tuple[str, ...]], words: list[str]) -> bool:
-        """Whether a passage holds enough of an item's question and answer."""
+    def verified(self, at: int, terms: dict[tuple[str, ...], list[int]], words: list[str]) -> bool:
+        """Whether a passage holds enough of an item's question and answer. terms: where each shingle starts."""
         question, answer = self.questions[at], self.answers[at]
+        needed = self.overlap * len(answer) - 1e-9
+        term = next(iter(question))
+        if len(term) < SHINGLE:
+            reach = NEAR + len(answer)
+            return any(len(answer.intersection(words[max(0, s - reach):s] + words[s + len(term):s + len(term) + reach]))
+                       >= needed for s in terms.get(term, ()))
         shared = sum(t in terms for t in question)
-        return (shared >= self.overlap * len(question) - 1e-9
-                and len(answer.intersection(words)) >= self.overlap * len(answer) - 1e-9)
+        return shared >= self.overlap * len(question) - 1e-9 and len(answer.intersection(words)) >= needed
 
-    def leaks(self, words: list[str], starts: list[int]) -> set[int]:
-        """Ids of the items in a document, given where its shingles of known words start.
+    def leaks(self, words: list[str], starts: list[tuple[int, int]]) -> set[int]:
+        """Ids of the items in a document, given start and size of its shingles of known words, in order.
 
         Passages are twice as long as the longest item and start one such
         length apart, so each item lies whole in one of them.
         """
         found: set[int] = set()
         step = self.longest
-        for passage in sorted({k for s in starts for k in (s // step, s // step - 1) if k >= 0}):
+        for passage in sorted({k for s, _ in starts for k in (s // step, s // step - 1) if k >= 0}):
             first, end = passage * step, (passage + 2) * step
-            inside = starts[bisect_left(starts, first):bisect_left(starts, end)]
-            terms = {tuple(words[s:s + SHINGLE]) for s in inside if s + SHINGLE <= end}
-            found.update(self.ids[i] for i in self.retrieve(terms) if self.verified(i, terms, words[first:end]))
+            terms: dict[tuple[str, ...], list[int]] = defaultdict(list)
+            for s, size in starts[bisect_left(starts, (first, 0)):bisect_left(starts, (end, 0))]:
+                if s + size <= end:
+                    terms[tuple(words[s:s + size])].append(s - first)
+            found.update(self.ids[i] for i in self.retrieve(terms.keys()) if self.verified(i, terms, words[first:end]))
         return found
 
 
@@ -136,23 +159,23 @@ def find_leaks(index: ItemIndex, texts: list[str | None]) -> list[list[int]]:
     """Ids of the items that each text contains, in ascending order.
 
     Most texts share no shingle with any item. Words are numbered and runs of
-    five numbers hashed together to set those texts aside.
+    numbers hashed together to set those texts aside.
     """
     number = index.vocabulary.get
     weights = np.array([pow(0x9E3779B97F4A7C15, k, 2**64) for k in range(SHINGLE)], np.uint64)
-    known = np.array(sorted({sum(number(w) * int(weights[k]) for k, w in enumerate(t)) % 2**64
-                             for t in index.postings}), np.uint64)
+    known = {size: np.array(sorted({sum(number(w) * int(weights[k]) for k, w in enumerate(t)) % 2**64
+                                    for t in index.postings if len(t) == size}), np.uint64) for size in index.sizes}
     out = []
     for text in texts:
-        words = WORDS(text.lower()) if text else []
-        if len(words) < SHINGLE or not len(known):
-            out.append([])
-            continue
-        numbers = np.fromiter((number(w, 0) for w in words), np.uint64, len(words))
-        hashes = sum(numbers[k:len(words) - SHINGLE + 1 + k] * weights[k] for k in range(SHINGLE))
-        at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-        starts = np.flatnonzero(known[at] == hashes).tolist()
-        out.append(sorted(index.leaks(words, starts)) if starts else [])
+        words = words_of(text)
+        numbers = np.fromiter((number(w, 0) for w in words), np.uint64, len(words)) if known else []
+        starts: list[tuple[int, int]] = []
+        for size, hashes_known in known.items():
+            if len(words) >= size:
+                hashes = sum(numbers[k:len(words) - size + 1 + k] * weights[k] for k in range(size))
+                at = np.minimum(np.searchsorted(hashes_known, hashes), len(hashes_known) - 1)
+                starts += [(s, size) for s in np.flatnonzero(hashes_known[at] == hashes).tolist()]
+        out.append(sorted(index.leaks(words, sorted(starts))) if starts else [])
     return out
 
 
