@@ -150,28 +150,30 @@ def _verified(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFram
     return joined.where(_enough(shared, n, m, least_percent)).select("a", "b")
 
 
-def similar_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                   least_percent: int = LEAST_PERCENT, shingle_words: int = SHINGLE) -> DataFrame:
-    """One row per input row: doc_id, n_shingles, and component_id, the smallest id reachable over similar texts.
+def _keyed(df: DataFrame, folder: str) -> DataFrame:
+    """The rows with a key of their own, _row; stored, so that every later read sees the same keys."""
+    df.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    return df.sparkSession.read.parquet(f"{folder}/rows")
 
-    Null, empty and blank texts have no shingles and form components of their
-    own. Ids should be unique: where different texts share one, any of them may
-    stand for it. Rows with a null id are left out. Intermediate tables go to the shared folder.
+
+def _grouped(rows: DataFrame, folder: str, least_percent: int, shingle_words: int) -> DataFrame:
+    """One row per input row: id, doc, n, and the group's first row (no_doc, doc, id), by smallest doc, then id.
+
+    rows: id (unique), doc, text. Rows without shingles have no first row.
     """
-    spark = df.sparkSession
-    folder = run_dir(spark, "similar-groups")
+    spark = rows.sparkSession
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    docs = df.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
+    docs = rows.select("id", "text")
     frequencies = shingle_frequencies(docs.select(F.col("text").cast("binary")), shingle_words)
-    summaries = stored(docs.select("id", summarise(F.col("text"), frequencies, least_percent, shingle_words).alias("s"))
-                       .select("id", "s.*"), "summaries")
+    summaries = stored(rows.select("id", "doc", summarise(F.col("text"), frequencies, least_percent, shingle_words).alias("s"))
+                       .select("id", "doc", "s.*"), "summaries")
     classes = stored(summaries.where("n > 0").groupBy("set_id").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"), F.first("prefix").alias("prefix"),
-        F.first("parts").alias("parts")), "classes")
+        F.min(F.struct(F.col("doc").isNull().alias("no_doc"), "doc", "id")).alias("first"), F.first("n").alias("n"),
+        F.first("prefix").alias("prefix"), F.first("parts").alias("parts")).withColumn("id", F.col("first.id")), "classes")
     entries = (classes.select("id", "n", F.posexplode("prefix").alias("at", "shingle"))
                .select("shingle", F.struct("n", "id", "at").alias("member")))
     group = Window.partitionBy("shingle").orderBy("member")
@@ -215,12 +217,39 @@ def similar_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
             side, F.coalesce("component", side)).drop("component")
     merged = connected(far_links).select(F.col("id").alias("group"), "component")
     by_class = stored(
-        classes.select("id", "set_id").join(groups, "id", "left")
-        .select("set_id", F.coalesce("component", "id").alias("group")).join(merged, "group", "left")
-        .select("set_id", F.coalesce("component", "group").alias("component")), "components")
-    return summaries.join(by_class, "set_id", "left").select(
-        F.col("id").alias(doc_id), F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id"))
+        classes.select("id", "set_id", "first").join(groups, "id", "left")
+        .select("set_id", "first", F.coalesce("component", "id").alias("group")).join(merged, "group", "left")
+        .select("set_id", "first", F.coalesce("component", "group").alias("component")), "components")
+    first = by_class.groupBy("component").agg(F.min("first").alias("first"))
+    return summaries.select("id", "doc", "n", "set_id").join(
+        by_class.drop("first").join(first, "component"), "set_id", "left").select("id", "doc", "n", "first")
+
+
+def similar_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                   least_percent: int = LEAST_PERCENT, shingle_words: int = SHINGLE) -> DataFrame:
+    """One row per input row: doc_id, n_shingles, and component_id, the smallest id reachable over similar texts.
+
+    Null, empty and blank texts have no shingles and form components of their
+    own. Every row counts by itself, so ids may repeat or be null; a component
+    whose ids are all null has a null component_id. Intermediate tables go to
+    the shared folder.
+    """
+    folder = run_dir(df.sparkSession, "similar-groups")
+    rows = _keyed(df.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text")), folder)
+    grouped = _grouped(rows.withColumnRenamed("_row", "id"), folder, least_percent, shingle_words)
+    return grouped.select(F.col("doc").alias(doc_id), F.col("n").alias("n_shingles"),
+                          F.when(F.col("n") > 0, F.col("first.doc")).otherwise(F.col("doc")).alias("component_id"))
+
+
+def keep_one_of_each(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                     least_percent: int = LEAST_PERCENT, shingle_words: int = SHINGLE) -> DataFrame:
+    """Of each group of similar texts exactly one row, one with the smallest id; rows without words all stay."""
+    folder = run_dir(df.sparkSession, "one-of-each")
+    rows = _keyed(df, folder)
+    grouped = _grouped(rows.select(F.col("_row").alias("id"), F.col(doc_id).cast("long").alias("doc"),
+                                   F.col(text).alias("text")), folder, least_percent, shingle_words)
+    surplus = grouped.where("first.id != id").select(F.col("id").alias("_row"))
+    return rows.join(surplus, "_row", "left_anti").select(df.columns)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
