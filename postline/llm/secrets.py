@@ -27,18 +27,26 @@ class Rule:
     least: int = 0
 
 
+#: A private key from its BEGIN line to the next END line. Where that is missing, up to the end of the base64 lines, which
+#: may follow headers. Line ends may be written as backslash-n. Possessive, so that long keys need no deep stack.
+_KEY_LABEL = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_LINE_END = r"(?:\s|\\++[nr])"
+PRIVATE_KEY = (rf"-----BEGIN {_KEY_LABEL}(?:[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END {_KEY_LABEL}"
+               rf"|(?:{_LINE_END}++[A-Za-z-]++:[^\r\n\\]*+)*+(?:{_LINE_END}*+[A-Za-z0-9+/=]{{16,}}+)++"
+               rf"(?:(?:[\r\n]|\\++[nr])++[A-Za-z0-9+/]++=*+(?=[\r\n\\\"']|\z))?)")
+
 BASE_KINDS = ["assign", "access", "hex"]
 #: In the order that breaks ties between spans with one start.
 RULES = [
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
     Rule("service_token", r"(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abpr]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})"),
 ]
 #: Changes whenever a rule does, so that known texts are scanned again.
-RULE_VERSION = "2026-1"
+RULE_VERSION = "2026-2"
 
 LEDGER_DDL = f"blob binary, rule_version string, spans {SPANS_DDL}"
 
