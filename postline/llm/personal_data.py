@@ -30,8 +30,11 @@ IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 DIGITS = re.compile(r"[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-ACCOUNT = re.compile(r"(?: ?(?:no|nr|number|id))?\.? ?[:=#] ?([A-Z0-9](?:[ -]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
-LOGIN = re.compile(r"://[^\s/?#@]{1,256}@[A-Za-z0-9.-]+")
+#: What follows a cue: the separator, if there is one, and the number.
+ACCOUNT = re.compile(r"(?i: ?(?:no|nr|number|id))?\.?(?: is)?( ?[:=#])? ?([A-Z0-9](?:[ -]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
+SSN = re.compile(r"[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![A-Za-z0-9])")
+IBAN_START = re.compile(r"[A-Z]{2}[0-9]{2}")
+LOGIN = re.compile(r"://[^\s/?#@]++@[A-Za-z0-9.-]+")
 HIDDEN = re.compile(r" ?([A-Za-z0-9-]+(?: ?[\[(]dot[\])] ?[A-Za-z0-9-]+)+)")
 
 
@@ -49,6 +52,25 @@ def valid_iban(code: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def iban_end(text: str, start: int, end: int) -> int | None:
+    """Where the longest valid account number that starts at ``start`` ends; words in capitals may follow it."""
+    code, valid = "", None
+    if not IBAN_START.match(text, start):
+        return None
+    for at in range(start, end):
+        if text[at] not in " -":
+            code += text[at]
+            if len(code) >= 15 and not text[at + 1:at + 2].isalnum() and valid_iban(code):
+                valid = at + 1
+    return valid
+
+
+def lower_in_place(text: str) -> str:
+    """The text in lower case, each character at its old position."""
+    lowered = text.lower()
+    return lowered if len(lowered) == len(text) else "".join(low if len(low := c.lower()) == 1 else c for c in text)
+
+
 class Finder:
     """Finds the spans of one text at a time; built once per task."""
 
@@ -56,7 +78,7 @@ class Finder:
         self.anchors = ahocorasick.Automaton()
         for text, kind in [("@", "at"), ("+", "plus"), ("://", "scheme"), ("[at]", "hidden"), ("(at)", "hidden"),
                            *((d, "digit") for d in "0123456789"),
-                           *((form, "cue") for cue in CUES for form in (cue, cue.capitalize(), cue.upper()))]:
+                           *((cue, "cue") for cue in CUES)]:
             self.anchors.add_word(text, (kind, len(text)))
         self.anchors.make_automaton()
 
@@ -69,7 +91,7 @@ class Finder:
         """
         found: list[tuple[str, int, int]] = []
         email_end = ip_from = card_end = phone_end = 0
-        for last, (kind, length) in self.anchors.iter(text):
+        for last, (kind, length) in self.anchors.iter(lower_in_place(text)):
             at = last - length + 1
             if kind == "digit":
                 if at >= card_end and (m := CARD.match(text, at)):
@@ -99,10 +121,16 @@ class Finder:
                         found.append(("phone", at, phone_end))
             elif kind == "cue":
                 if (at == 0 or not text[at - 1].isalnum()) and (m := ACCOUNT.match(text, last + 1)):
-                    code = m[1].replace(" ", "").replace("-", "")
-                    iban = text[at:last + 1].lower() == "iban"
-                    if valid_iban(code) if iban else sum(map(str.isdigit, code)) >= 5:
-                        found.append(("account", m.start(1), m.end(1)))
+                    start, end = m.span(2)
+                    cue = text[at:last + 1].lower()
+                    if cue == "iban":
+                        end = iban_end(text, start, end)
+                    elif cue in ("ssn", "social security") and (ssn := SSN.match(text, start)):
+                        end = ssn.end()
+                    elif not m[1] or sum(map(str.isdigit, m[2])) < 5:  # only a separator tells that this is the number
+                        end = None
+                    if end:
+                        found.append(("account", start, end))
             elif kind == "scheme":
                 start = at
                 while start > 0 and at - start < 16 and text[start - 1].isalpha():
