@@ -57,7 +57,7 @@ def gold_enrich(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 def gold_load_predictions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Insert posts with their latest model labels into gold once per key; return gold."""
-    path = f"{root or run_dir(spark, 'gold-predictions')}/gold"
+    path = LayerPaths(root or run_dir(spark, "gold-predictions")).gold
     insert_if_absent(Layers(spark, data_dir).gold(), path, GOLD_KEY, partition_by=["event_date"],
                      prune_on="event_date", schema=GOLD_SCHEMA)
     return spark.read.schema(GOLD_SCHEMA).parquet(path).select(*GOLD_COLUMNS)
@@ -66,9 +66,9 @@ def gold_load_predictions(spark: SparkSession, data_dir: str, root: str | None =
 def raw_archive(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Archive every bus message byte for byte by enqueue date; return the archive."""
     use_utc(spark)
-    root = root or run_dir(spark, "archive")
-    archive_stream(spark, table_path(data_dir, "post_messages"), f"{root}/raw", f"{root}/checkpoint").awaitTermination()
-    return read_layer(spark, f"{root}/raw", "body binary, enqueued_time timestamp, ingest_date date")
+    paths = LayerPaths(root or run_dir(spark, "archive"))
+    archive_stream(spark, table_path(data_dir, "post_messages"), paths.table("archive"), paths.checkpoint("archive")).awaitTermination()
+    return read_layer(spark, paths.table("archive"), "body binary, enqueued_time timestamp, ingest_date date")
 
 
 def author_dashboard_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 2,
@@ -77,11 +77,11 @@ def author_dashboard_stream(spark: SparkSession, data_dir: str, max_files_per_tr
 
     ``sink`` (for example sinks.http.http_sink) also receives every changed row.
     """
-    root = root or run_dir(spark, "author-dashboard")
-    gold_path = f"{root}/gold"
-    insert_if_absent(Layers(spark, data_dir).gold(), gold_path, GOLD_KEY, schema=GOLD_SCHEMA)
-    gold = read_table_stream(spark, gold_path, GOLD_SCHEMA, max_files_per_trigger)
-    return _pushed(spark, D.label_counts(gold), root, sink, ["author_id", "feed", "label"])
+    paths = LayerPaths(root or run_dir(spark, "author-dashboard"))
+    insert_if_absent(Layers(spark, data_dir).gold(), paths.gold, GOLD_KEY, partition_by=["event_date"],
+                     prune_on="event_date", schema=GOLD_SCHEMA)
+    gold = read_table_stream(spark, paths.gold, GOLD_SCHEMA, max_files_per_trigger)
+    return _pushed(spark, D.label_counts(gold), paths, "author_dashboard", sink, ["author_id", "feed", "label"])
 
 
 def volume_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
@@ -93,14 +93,15 @@ def volume_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
     use_utc(spark)
     posts = ingest.accepted_posts(read_message_stream(spark, table_path(data_dir, "post_messages"),
                                                       max_files_per_trigger=max_files_per_trigger))
-    return _pushed(spark, D.minute_counts(posts), root or run_dir(spark, "volume"), sink, ["window_start"])
+    paths = LayerPaths(root or run_dir(spark, "volume"))
+    return _pushed(spark, D.minute_counts(posts), paths, "volume_dashboard", sink, ["window_start"])
 
 
-def _pushed(spark: SparkSession, counts: DataFrame, root: str, sink, keys: list[str]) -> DataFrame:
-    """Push changed counts to a folder under ``root`` and to ``sink``; the last value of each key."""
-    folder = D.push_to_folder(f"{root}/pushed")
-    D.start_update_stream(counts, D.push_to_both(folder, sink) if sink else folder, f"{root}/checkpoint").awaitTermination()
-    return D.latest_pushed(spark.read.parquet(f"{root}/pushed"), keys)
+def _pushed(spark: SparkSession, counts: DataFrame, paths: LayerPaths, name: str, sink, keys: list[str]) -> DataFrame:
+    """Push changed counts to the table ``name`` and to ``sink``; the last value of each key."""
+    folder = D.push_to_folder(paths.table(name))
+    D.start_update_stream(counts, D.push_to_both(folder, sink) if sink else folder, paths.checkpoint(name)).awaitTermination()
+    return D.latest_pushed(spark.read.parquet(paths.table(name)), keys)
 
 
 def reset_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -208,9 +208,10 @@ def archive_stream(spark: SparkSession, source: str, path: str, checkpoint: str,
 
 
 def catch_up_layers(spark: SparkSession, source: str, paths: LayerPaths, word_map: DataFrame,
-                 label_lexicon: DataFrame, max_files_per_trigger: int | None = None) -> None:
+                 label_lexicon: DataFrame, max_files_per_trigger: int | None = None,
+                 columns: dict[str, str] | None = None, schema=MESSAGE_SCHEMA) -> None:
     """Catch up all three layers with the input available now, in order."""
-    for q in bronze_streams(spark, source, paths, True, max_files_per_trigger):
+    for q in bronze_streams(spark, source, paths, True, max_files_per_trigger, columns=columns, schema=schema):
         q.awaitTermination()
     silver_stream(spark, paths, word_map, True, max_files_per_trigger).awaitTermination()
     gold_stream(spark, paths, label_lexicon, True, max_files_per_trigger).awaitTermination()

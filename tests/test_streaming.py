@@ -228,3 +228,11 @@ def test_dashboard_stream_delivers_to_an_endpoint(spark, odd_dir, scratch):
     os.makedirs(sent)
     shown = stream_jobs.volume_stream(spark, odd_dir, sink=http_sink("http://dash/v", transport=FileTransport(sent)))
     assert sum(o["value"] for o in _delivered(sent)["http___dash_v"]) == shown.agg(F.sum("value")).first()[0]
+
+
+def test_all_stream_jobs_share_a_root_and_add_nothing_twice(spark, odd_dir, scratch):
+    jobs = [stream_jobs.raw_archive, stream_jobs.bronze_ingest, stream_jobs.silver_translate, stream_jobs.gold_enrich,
+            stream_jobs.gold_load_predictions, stream_jobs.author_dashboard_stream, stream_jobs.volume_stream]
+    first = [job(spark, odd_dir, root=scratch).count() for job in jobs]
+    assert min(first) > 0 and [job(spark, odd_dir, root=scratch).count() for job in jobs] == first
+    assert sorted(os.listdir(scratch)) == ["checkpoints", "tables"]
