@@ -1,10 +1,12 @@
 """The main text of web pages, without the template that a site repeats.
 
-Every element is hashed with all it contains. Spark counts on how many
-different pages of a host each subtree stands; those that recur on many are
-template and are deleted, inside article and main elements as well. Elements
-that HTML itself marks as navigation, forms, adverts or comments go too, so
-pages of small sites come out clean.
+Every element is hashed with all it contains. Spark counts beside how many
+different texts of a host each subtree stands; those that recur beside many are
+template and are deleted, inside article and main elements as well. A story
+published at many addresses stands beside the same text at each and stays.
+Elements marked as navigation, adverts or comments go too, so pages of small
+sites come out clean; but no mark deletes a wrapper that holds the article, or
+most of the text of a page without one.
 
 Article and main elements are only hints. Articles quote each other and are
 published at several addresses, so single paragraphs, headings and lists of an
@@ -17,6 +19,7 @@ from __future__ import annotations
 import re
 from hashlib import blake2b
 from html import unescape
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,7 +47,7 @@ SCOPES = frozenset("article main section div nav aside header footer form table
 CONTENT = frozenset(["article", "main"])
 #: Elements that group others for layout; inside an article only these are compared between pages.
 BOXES = frozenset("address center details div fieldset footer header section".split())
-DROPPED = frozenset("aside button dialog footer form head iframe menu nav noscript object script select style svg "
+DROPPED = frozenset("aside button dialog footer head iframe menu nav noscript object script select style svg "
                     "template textarea title".split())
 DROPPED_LABELS = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments cookie cookies "
@@ -54,25 +57,35 @@ DROPPED_LABELS = frozenset(
 HEADED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 
 PAGE = pa.struct([("blocks", pa.list_(pa.struct([("text", pa.string()), ("content", pa.bool_())]))),
-                  ("subtrees", pa.list_(pa.struct([("tree", pa.int64()), ("first", pa.int32()), ("last", pa.int32())]))),
-                  ("digest", pa.int64())])
+                  ("subtrees", pa.list_(pa.struct([("tree", pa.int64()), ("first", pa.int32()), ("last", pa.int32()),
+                                                   ("beside", pa.list_(pa.int64()))])))])
 PAGE_DDL = ("struct<blocks:array<struct<text:string,content:boolean>>,"
-            "subtrees:array<struct<tree:long,first:int,last:int>>,digest:long>")
+            "subtrees:array<struct<tree:long,first:int,last:int,beside:array<long>>>>")
 
-#: A subtree is template if it stands on this many pages of a host, however many pages the host has.
+#: A subtree is template if it stands beside this many different texts of a host, however many pages the host has.
 LEAST_PAGES = 8
+#: The longest blocks outside a subtree; it stands beside different texts if any of them differs.
+BESIDE = 3
+#: Blocks much shorter than the subtree's longest, such as dates and page numbers, do not make a different text.
+SHORTEST_BESIDE = 0.25
 
 
 class Element:
-    """An open element: what its hash covers, and whether its text is wanted."""
+    """An open element: what its hash covers, and whether its text is wanted.
 
-    __slots__ = ("compared", "content", "dropped", "first_block", "in_article", "parts", "tag")
+    A block that only its labels or a form tag speak against is ``suspect``
+    until the whole page is known.
+    """
+
+    __slots__ = ("compared", "content", "dropped", "first_block", "holds_content", "in_article", "labelled", "parts", "suspect", "tag")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None, first_block: int) -> None:
         self.tag, self.parts, self.first_block = tag, [f"{tag}{attributes}"], first_block
         self.content = tag in CONTENT or (parent is not None and parent.content)
         self.in_article = tag == "article" or (parent is not None and parent.in_article)
         self.compared = not self.in_article or tag in BOXES
+        self.holds_content = self.suspect = False
+        self.labelled = tag == "article" and not DROPPED_LABELS.isdisjoint(re.split(r"[^a-z]+", attributes.lower()))
         self.dropped = (parent is not None and parent.dropped) or tag in DROPPED or (tag == "header" and not self.content)
         if attributes and not self.dropped and tag not in ("article", "main", "body", "html"):
             for name, value in LABELS.findall(attributes):
@@ -81,19 +94,25 @@ class Element:
                 if self.content:  # labels may speak of the subject here, and ids of sections repeat their headings
                     self.compared |= suspect
                     suspect = not DROPPED_LABELS.isdisjoint(value.split()) and not (name == "id" and tag in HEADED)
-                self.dropped |= name == "hidden" or suspect
+                self.dropped |= name == "hidden"
+                self.suspect |= suspect
+        if tag == "form" and not self.dropped:
+            self.suspect = True
+        if self.suspect and (self.content or tag not in BLOCKS):  # part of an article, or too small to hold one
+            self.dropped, self.suspect = True, False
 
 
 def parse_page(html: str) -> dict:
-    """The text blocks of a page in order, the subtrees that hold them, and a hash of the whole page.
+    """The text blocks of a page in order, and the subtrees that hold them.
 
     Each block says whether it lies in an article or main element. Each subtree
-    that is compared between pages names its first and last block; of nested
-    ones with the same blocks only the innermost is listed, as it recurs
+    that is compared between pages names its first and last block and hashes of
+    the longest blocks beside it; of nested ones with the same blocks only the innermost is listed, as it recurs
     wherever the others do.
     """
     blocks: list[dict] = []
     subtrees: list[dict] = []
+    suspects: list[tuple[int, int]] = []
     stack = [Element("", "", None, 0)]
     text: list[str] = []
 
@@ -111,6 +130,9 @@ def parse_page(html: str) -> dict:
         digest = hashed(element)
         stack[-1].parts.append(digest.hex())
         first, last = element.first_block, len(blocks) - 1
+        stack[-1].holds_content |= element.holds_content or (element.tag in CONTENT and not element.labelled)
+        if element.suspect and not element.holds_content:
+            suspects.append((first, last))
         if element.compared and first <= last and not (subtrees and (subtrees[-1]["first"], subtrees[-1]["last"]) == (first, last)):
             subtrees.append({"tree": int.from_bytes(digest, "big", signed=True), "first": first, "last": last})
 
@@ -160,11 +182,24 @@ def parse_page(html: str) -> dict:
     end_block()
     while len(stack) > 1:
         close()
-    return {"blocks": blocks, "subtrees": subtrees, "digest": int.from_bytes(hashed(stack[0]), "big", signed=True)}
+    has_content = stack[0].holds_content
+    chars = [len(block["text"]) for block in blocks]
+    for first, last in suspects:
+        if has_content or 2 * sum(chars[first:last + 1]) <= sum(chars):
+            for block in blocks[first:last + 1]:
+                block["text"] = ""
+    longest = sorted(range(len(blocks)), key=lambda at: (-chars[at], blocks[at]["text"]))
+    names = {}
+    for tree in subtrees:
+        least = SHORTEST_BESIDE * max(chars[tree["first"]:tree["last"] + 1])
+        beside = islice((at for at in longest if not tree["first"] <= at <= tree["last"] and chars[at] >= least), BESIDE)
+        tree["beside"] = [names.setdefault(at, int.from_bytes(blake2b(blocks[at]["text"].encode("utf-8", "replace"), digest_size=8).digest(),
+                                                              "big", signed=True)) for at in beside]
+    return {"blocks": blocks, "subtrees": subtrees}
 
 
 def _prepare():
-    empty = {"blocks": [], "subtrees": [], "digest": 0}
+    empty = {"blocks": [], "subtrees": []}
     return lambda pages: pa.array([parse_page(html) if html else empty for html in pages], PAGE)
 
 
@@ -174,14 +209,11 @@ def host_of(url: Column) -> Column:
 
 
 def template_subtrees(parsed: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
-    """The subtrees (host, tree) that recur across many pages of their host. parsed: host, page.
-
-    Copies of a page count as one page.
-    """
-    distinct = (parsed.groupBy("host", F.col("page.digest").alias("digest"))
-                .agg(F.first(F.array_distinct("page.subtrees.tree")).alias("trees")))
-    return (distinct.select("host", F.explode("trees").alias("tree")).groupBy("host", "tree")
-            .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_pages).select("host", "tree"))
+    """The subtrees (host, tree) that recur beside many different texts of their host. parsed: host, page."""
+    beside = (parsed.select("host", F.explode("page.subtrees").alias("t"))
+              .select("host", "t.tree", F.posexplode("t.beside").alias("place", "text")).distinct())
+    return (beside.groupBy("host", "tree", "place").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
+            .select("host", "tree").distinct())
 
 
 def extract_text(pages: DataFrame, result: str = "text", least_pages: int = LEAST_PAGES) -> DataFrame:
@@ -200,15 +232,15 @@ def extract_text(pages: DataFrame, result: str = "text", least_pages: int = LEAS
     parsed = spark.read.parquet(f"{folder}/pages")
     template = template_subtrees(parsed.select(F.col("_host").alias("host"), F.col("_page").alias("page")), least_pages)
     # stored, so that Spark knows its size and moves the texts only if many pages hold template parts
-    (parsed.select("_row", F.col("_host").alias("host"), F.inline("_page.subtrees")).join(template, ["host", "tree"])
+    (parsed.select("_row", F.col("_host").alias("host"), F.inline("_page.subtrees")).drop("beside").join(template, ["host", "tree"])
      .groupBy("_row").agg(F.flatten(F.collect_set(F.sequence("first", "last"))).alias("_template"))
      .write.parquet(f"{folder}/template"))
     blocks = F.col("_page.blocks")
     unique = F.filter(blocks, lambda b, at: ~F.array_contains("_template", at))
-    wanted = (F.when(F.col("_template").isNull(), blocks).when(F.size(unique) > 0, unique)
+    wanted = (F.when(F.col("_template").isNull(), blocks).when(F.exists(unique, lambda b: b["text"] != ""), unique)
               .otherwise(F.filter(blocks, lambda b: b["content"])))
     return parsed.join(spark.read.parquet(f"{folder}/template"), "_row", "left").select(
-        *kept, F.array_join(F.transform(wanted, lambda b: b["text"]), "\n\n").alias(result))
+        *kept, F.array_join(F.filter(F.transform(wanted, lambda b: b["text"]), lambda text: text != ""), "\n\n").alias(result))
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
