@@ -89,3 +89,18 @@ def test_translation_edge_rows(spark):
                    "6": "él y ñu"}
     big = {r.id: r.text_en for r in translate(posts, words, max_inline_words=1).collect()}
     assert big == got
+
+
+def test_dashboards_over_stored_gold_equal_those_over_the_bus(spark, odd_dir, scratch):
+    from postline.plans import dashboards, stream_jobs
+    stream_jobs.gold_load_predictions(spark, odd_dir, root=scratch)
+    author = dashboards.top_authors_by_volume(spark, odd_dir).first().author_id
+    for job, options in [(dashboards.sentiment_summary, {}), (dashboards.emotion_volume, {"author": author}), (dashboards.author_posts, {}),
+                         (dashboards.recent_labelled, {"seconds": 10**6}), (dashboards.author_dashboard_refresh, {}),
+                         (dashboards.topic_trend_daily, {}), (dashboards.language_mix_daily, {})]:
+        derived, stored = job(spark, odd_dir, **options), job(spark, odd_dir, root=scratch, **options)
+        assert stored.columns == derived.columns
+        assert sorted(map(str, stored.collect())) == sorted(map(str, derived.collect())), job.__name__
+    plan = dashboards.sentiment_count(spark, odd_dir, author=author, root=scratch)._jdf.queryExecution().executedPlan().toString()
+    assert f"EqualTo(author_id,{author})" in plan
+    assert "ReadSchema: struct<author_id:string,sentiment_analysis:string>" in plan
