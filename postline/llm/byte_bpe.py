@@ -34,7 +34,7 @@ WORD_START = re.compile(r" (?=\S)")
 BLANK_RUN = re.compile(r" (?!\S)").search
 
 #: Words after which a task forgets what it has encoded.
-CACHE_SIZE = 1 << 19
+CACHE_SIZE = 1 << 17
 #: Characters cut into words together.
 CHARS_AT_ONCE = 1 << 20
 
@@ -130,29 +130,43 @@ class Encoder:
         return [b"".join(map(self.words.__getitem__, words)) for words in cut]
 
 
+def _id_lists(ids: list[bytes]) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(ids), np.int32))
+
+
 class Tokenizer:
     """Column functions for one vocabulary; the ranks travel to the tasks with the query."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         def encoder():
             encode = Encoder(ranks).encode
+            return lambda texts: _id_lists(encode([t or "" for t in texts]))
 
-            def apply(texts: list) -> pa.Array:
-                ids = encode([t or "" for t in texts])
-                offsets = np.cumsum([0, *map(len, ids)]) // 4
-                return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(ids), np.int32))
-            return apply
+        def decoder():
+            tokens = {rank: token for token, rank in ranks.items()}
+            return lambda ids: b"".join(map(tokens.__getitem__, ids.tolist()))
 
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens = {rank: token for token, rank in ranks.items()}
+            one = decoder()
             for batch in batches:  # only one row's ids at a time become Python numbers
-                yield pa.array([b"".join(map(tokens.__getitem__, row.values.to_numpy().tolist())) if row.is_valid else b""
-                                for row in batch], pa.binary())
+                yield pa.array([one(row.values.to_numpy()) if row.is_valid else b"" for row in batch], pa.binary())
+
+        def both():
+            encode, one = Encoder(ranks).encode, decoder()
+
+            def apply(texts: list) -> pa.Array:
+                ids = encode([t or "" for t in texts])
+                return pa.StructArray.from_arrays(
+                    [_id_lists(ids), pa.array([one(np.frombuffer(row, np.int32)) for row in ids], pa.binary())], ["ids", "decoded"])
+            return apply
 
         #: string column to array<int>; null counts as empty
         self.encode = per_value(encoder, "array<int>")
         #: array<int> column to binary; null counts as empty, an unknown id is an error
         self.decode = lambda ids: F.arrow_udf(decode, "binary")(ids)
+        #: string column to its ids and the bytes that these decode to, with one vocabulary a task
+        self.round_trip = per_value(both, "struct<ids:array<int>,decoded:binary>")
 
 
 def load_tokenizer(folder: str | None = None, name: str = VOCABULARY) -> Tokenizer:
@@ -171,8 +185,7 @@ def add_token_ids(df: DataFrame, tokenizer: Tokenizer, text: str = "text", resul
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the bytes they decode to."""
-    tokenizer = load_tokenizer()
-    docs = add_token_ids(open_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer)
-    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                       F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    docs = open_table(spark, data_dir, "documents").select("doc_id", load_tokenizer().round_trip(F.col("text")).alias("r"))
+    return docs.select("doc_id", F.size("r.ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("r.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                       F.sha2("r.decoded", 256).alias("decoded_sha256"))
