@@ -20,6 +20,14 @@ def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of the table has it in any case."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps, which it does once their plans are garbage."""
     gc.collect()

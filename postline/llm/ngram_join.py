@@ -5,22 +5,26 @@ shingles, rarest first, that any similar set must share. Pairs that meet on
 a prefix shingle pass a length, a positional and a suffix filter before their
 full sets are compared.
 
-Large groups are not expanded into all their pairs. First every member is
-compared with its neighbour in size and with the smallest member. Only
-members that are still in different components are then paired.
+Only small groups are expanded into pairs. The members of a large group are
+compared with one of them, the pivot, which links those near it. Two similar
+members that are not both near the pivot share part of what sets them apart
+from it, so the group is split by these differences, rarest first, and its
+parts are treated alike until none is large. No link is lost on the way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postline.llm.columns import free_shuffles, open_table, per_value
+from postline.llm.columns import free_name, free_shuffles, open_table, per_value
 from postline.operators.graph import connected
 from postline.session import run_dir
 
@@ -29,9 +33,11 @@ SHINGLE = 3
 #: Percent of the union that two documents must share.
 LEAST_PERCENT = 90
 #: Cells of the table that estimates how often a shingle occurs.
-FREQUENCY_CELLS = 1 << 17
+FREQUENCY_CELLS = 1 << 19
 #: Parts of the hash range compared by the suffix filter.
 SUFFIX_PARTS = 64
+#: Members of a group up to which it is expanded into pairs; larger groups are split.
+SMALL_GROUP = 8
 CACHE_SIZE = 1 << 18
 
 
@@ -70,27 +76,28 @@ def _cells(shingles: np.ndarray) -> np.ndarray:
 
 def shingle_frequencies(texts: DataFrame, size: int) -> np.ndarray:
     """How many shingles of all texts fall into each of FREQUENCY_CELLS cells. texts: one binary column."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, hasher = np.zeros(FREQUENCY_CELLS, np.int64), Shingler(size)
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                total += np.bincount(_cells(hasher.shingles(text)), minlength=FREQUENCY_CELLS)
+                np.add.at(total, _cells(hasher.shingles(text)), 1)
         used = np.flatnonzero(total)
         yield pa.record_batch([pa.array(used), pa.array(total[used])], names=["cell", "n"])
-    rows = texts.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    rows = texts.mapInArrow(tally, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     frequencies = np.zeros(FREQUENCY_CELLS, np.int64)
     frequencies[rows["cell"].to_numpy()] = rows["n"].to_numpy()
     return frequencies
 
 
-SUMMARY = pa.struct([("n", pa.int64()), ("set_id", pa.binary()), ("prefix", pa.list_(pa.int64())),
-                     ("parts", pa.list_(pa.int32()))])
-SUMMARY_DDL = "struct<n:long,set_id:binary,prefix:array<long>,parts:array<int>>"
+SUMMARY = pa.struct([("n", pa.int64()), ("set_id", pa.binary()), ("typical", pa.float64()),
+                     ("prefix", pa.list_(pa.int64())), ("parts", pa.list_(pa.int32()))])
+SUMMARY_DDL = "struct<n:long,set_id:binary,typical:double,prefix:array<long>,parts:array<int>>"
+COMPARED = pa.struct([("linked", pa.bool_()), ("rest", pa.list_(pa.int64()))])
 
 
 def summarise(text: Column, frequencies: np.ndarray, least_percent: int, size: int) -> Column:
-    """Of each text's shingle set: size, identity, rare-first prefix, and how many hashes fall into
-    each part of the hash range."""
+    """Of each text's shingle set: size, identity, how common its rarest shingles are, rare-first prefix, and how many
+    hashes fall into each part of the hash range."""
     def prepare():
         hasher = Shingler(size)
 
@@ -100,66 +107,81 @@ def summarise(text: Column, frequencies: np.ndarray, least_percent: int, size: i
             length = n - -(-least_percent * n // 100) + 1 if n else 0
             rare_first = found[np.lexsort((found, frequencies[_cells(found)]))][:length]
             return {"n": n, "set_id": xxhash.xxh3_128_digest(found.tobytes()), "prefix": rare_first.view(np.int64),
+                    "typical": float(np.log(frequencies[_cells(rare_first)]).mean()) if n else 0.0,
                     "parts": np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=SUFFIX_PARTS)}
         return lambda texts: pa.array(map(one, texts), SUMMARY)
     return per_value(prepare, SUMMARY_DDL)(text.cast("binary"))
 
 
-def shingle_set(text: Column, size: int) -> Column:
-    """The sorted hashes of each text's whole set, as bytes."""
-    def prepare():
-        hasher = Shingler(size)
-        return lambda texts: pa.array([hasher.shingles(t).tobytes() for t in texts], pa.binary())
-    return per_value(prepare, "binary")(text.cast("binary"))
-
-
-def _shared(left: pa.Array, right: pa.Array) -> pa.Array:
-    """The number of hashes that two sets share."""
-    def one(a: bytes, b: bytes) -> int:
-        return len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True))
-    return pa.array(map(one, left.to_pylist(), right.to_pylist()), pa.int64())
-
-
-def _enough(shared: Column, n: Column, m: Column, least_percent: int) -> Column:
-    """Whether sets of n and m elements that share so many reach the required similarity."""
-    return shared * (100 + least_percent) >= (n + m) * least_percent
+def _compare(least_percent: int, size: int, frequencies: np.ndarray | None = None) -> Callable[..., Column]:
+    """A column function of (text, other, crowd): whether two texts are similar enough, and, given frequencies, the
+    part of the difference of their sets that any text similar to the first must meet.
 
+    A similar text can lack only so many shingles of the difference, so one more than that is kept. Shingles that few
+    of the ``crowd`` of texts compared with ``other`` have in their differences come first, in one order for them all.
+    """
+    def run(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        hasher, last, other = Shingler(size), None, None
 
-def _may_link(a: Column, b: Column, least_percent: int) -> Column:
-    """Length and positional filter for two (n, id, at) that meet on the prefix shingle at their ``at``."""
-    possible = F.least(a["n"] - a["at"], b["n"] - b["at"])
-    return ((F.least(a["n"], b["n"]) * 100 >= F.greatest(a["n"], b["n"]) * least_percent)
-            & _enough(possible, a["n"], b["n"], least_percent))
+        def one(text: bytes, with_text: bytes, crowd: int) -> dict:
+            nonlocal last, other
+            if with_text != last:  # the joined rows come in runs of the same text
+                last, other = with_text, hasher.shingles(with_text)
+            found = hasher.shingles(text)
+            difference = np.setxor1d(found, other, assume_unique=True)
+            total = len(found) + len(other)
+            answer = {"linked": len(difference) * (100 + least_percent) <= total * (100 - least_percent), "rest": None}
+            if frequencies is not None:
+                often = frequencies[_cells(difference)]
+                often = np.where(np.isin(difference, other, assume_unique=True), np.maximum(crowd - often, 0), often)
+                length = len(found) * (100 - least_percent) // least_percent + 1
+                answer["rest"] = difference[np.lexsort((difference, often))][:length].view(np.int64)
+            return answer
+        for texts, others, crowds in batches:
+            yield pa.array(map(one, texts.to_pylist(), others.to_pylist(), crowds.to_pylist()), COMPARED)
+    return F.arrow_udf(run, "struct<linked:boolean,rest:array<long>>")
 
 
 def _close(pairs: DataFrame, classes: DataFrame, least_percent: int) -> DataFrame:
     """The suffix filter: pairs (a, b) whose sets could share enough, judged by the parts of the hash range."""
     def side(name: str) -> DataFrame:
-        return classes.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("parts").alias(f"parts_{name}"))
+        return classes.select(F.col("key").alias(name), F.col("n").alias(f"n_{name}"), F.col("parts").alias(f"parts_{name}"))
     most = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
     return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(_enough(most.cast("long"), F.col("n_a"), F.col("n_b"), least_percent)).select("a", "b"))
+            .where(most.cast("long") * (100 + least_percent) >= (F.col("n_a") + F.col("n_b")) * least_percent)
+            .select("a", "b"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough. sets: id, hashes."""
-    joined = (pairs.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("of_a")), "a")
-              .join(sets.select(F.col("id").alias("b"), F.col("hashes").alias("of_b")), "b"))
-    shared = F.arrow_udf(_shared, "long")("of_a", "of_b")
-    n, m = ((F.length(c) / 8).cast("long") for c in ("of_a", "of_b"))
-    return joined.where(_enough(shared, n, m, least_percent)).select("a", "b")
+def _open_groups(members: DataFrame, least_percent: int) -> DataFrame:
+    """The members that may have an unknown link inside their group, with the group's size and its pivot.
 
+    members: group, key, n, typical, at (shingles before the group's own in the member's order) and linked (whether
+    all linked members of the group are known to be connected). A pair need only be found in the group of its first
+    common shingle, where everything before it differs; this bounds ``at``.
+    """
+    groups = members.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.min("at").alias("first_at"),
+                                          F.min("linked").alias("settled")).where("size > 1 and not settled")
+    met = members.join(groups, "group").where(
+        (F.col("at") + F.col("first_at")) * least_percent <= F.col("n") * (100 - least_percent)).drop("first_at", "settled")
+    pivots = met.where(F.col("size") > SMALL_GROUP).groupBy("group").agg(F.max(F.struct("typical", "key")).alias("pivot"))
+    return met.join(pivots.select("group", F.col("pivot.key").alias("pivot")), "group", "left")
 
-def _keyed(df: DataFrame, folder: str) -> DataFrame:
-    """The rows with a key of their own, _row; stored, so that every later read sees the same keys."""
-    df.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
-    return df.sparkSession.read.parquet(f"{folder}/rows")
+
+def _pairs(members: DataFrame, least_percent: int) -> DataFrame:
+    """The pairs (a, b) of small groups that pass the length and the positional filter."""
+    small = members.where(F.col("pivot").isNull())
+    x, y = (small.select("group", F.struct("key", "n", "at", "linked").alias(side)) for side in ("x", "y"))
+    n, m = F.col("x.n"), F.col("y.n")
+    return (x.join(y, "group").where("x.key < y.key and not (x.linked and y.linked)")
+            .where((F.least(n, m) * 100 >= F.greatest(n, m) * least_percent)
+                   & ((F.col("x.at") + F.col("y.at")) * (100 + least_percent) <= (n + m) * (100 - least_percent)))
+            .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct())
 
 
 def _grouped(rows: DataFrame, folder: str, least_percent: int, shingle_words: int) -> DataFrame:
     """One row per input row: id, doc, n, and the group's first row (no_doc, doc, id), by smallest doc, then id.
 
-    rows: id (unique), doc, text. Rows without shingles have no first row.
+    rows: id, doc, text; rows of one id have the same text. Rows without shingles have no first row.
     """
     spark = rows.sparkSession
 
@@ -167,64 +189,64 @@ def _grouped(rows: DataFrame, folder: str, least_percent: int, shingle_words: in
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    docs = rows.select("id", "text")
-    frequencies = shingle_frequencies(docs.select(F.col("text").cast("binary")), shingle_words)
+    frequencies = shingle_frequencies(rows.select(F.col("text").cast("binary")), shingle_words)
     summaries = stored(rows.select("id", "doc", summarise(F.col("text"), frequencies, least_percent, shingle_words).alias("s"))
                        .select("id", "doc", "s.*"), "summaries")
     classes = stored(summaries.where("n > 0").groupBy("set_id").agg(
-        F.min(F.struct(F.col("doc").isNull().alias("no_doc"), "doc", "id")).alias("first"), F.first("n").alias("n"),
-        F.first("prefix").alias("prefix"), F.first("parts").alias("parts")).withColumn("id", F.col("first.id")), "classes")
-    entries = (classes.select("id", "n", F.posexplode("prefix").alias("at", "shingle"))
-               .select("shingle", F.struct("n", "id", "at").alias("member")))
-    group = Window.partitionBy("shingle").orderBy("member")
-    met = stored(entries.select("shingle", "member", F.lag("member").over(group).alias("before"),
-                                F.lead("member").over(group).alias("after"), F.first("member").over(group).alias("least"))
-                 .where("before is not null or after is not null").drop("after"), "met")
-
-    def linked(candidates: DataFrame, name: str) -> DataFrame:
-        """Compare the sets of the candidates that pass the suffix filter; only their texts are read again."""
-        close = stored(_close(candidates, classes, least_percent), f"{name}-close")
-        ids = close.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        sets = stored(docs.join(ids, "id", "left_semi")
-                      .select("id", shingle_set(F.col("text"), shingle_words).alias("hashes")), f"{name}-sets")
-        return stored(_verified(close, sets, least_percent), f"{name}-links")
-
-    def pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
-        return rows.where(_may_link(F.col(a), F.col(b), least_percent)).select(
-            F.least(f"{a}.id", f"{b}.id").alias("a"), F.greatest(f"{a}.id", f"{b}.id").alias("b")).where("a < b")
-
-    near = pairs(met, "before", "member").unionByName(pairs(met, "least", "member")).distinct()
-    groups = stored(connected(linked(near, "near")), "groups")
-    free_shuffles(spark)
-
-    joined = met.select("shingle", "member").join(
-        groups.select(F.col("id").alias("_id"), "component"), F.col("member.id") == F.col("_id"), "left").select(
-        "shingle", "member", F.coalesce("component", "member.id").alias("component"))
-    joined = stored(joined, "joined")
-    split = joined.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_groups = stored(joined.join(split.select("shingle"), "shingle", "left_semi"), "open")
-    left, right = (open_groups.select("shingle", F.col("member").alias(m), F.col("component").alias(f"component_{m}"))
-                   for m in ("x", "y"))
-    across = left.join(right, (left["shingle"] == right["shingle"]) & (F.col("x") < F.col("y"))
-                       & (F.col("component_x") != F.col("component_y")) & _may_link(F.col("x"), F.col("y"), least_percent))
-    far = pairs(across, "x", "y").distinct().join(near, ["a", "b"], "left_anti")
-    far_links = linked(far, "far")
+        F.min(F.struct(F.col("doc").isNull().alias("no_doc"), "doc", "id")).alias("first"),
+        *(F.first(name).alias(name) for name in ("n", "typical", "prefix", "parts")))
+        .withColumn("key", F.monotonically_increasing_id()), "classes")
+    members = stored(_open_groups(
+        classes.select("key", "n", "typical", F.lit(False).alias("linked"), F.posexplode("prefix").alias("at", "group")),
+        least_percent), "members-0")
+    wanted = classes.join(members.select("key"), "key", "left_semi").select("key", "first.id", F.col("first.doc").alias("_doc"))
+    texts = stored(rows.join(wanted, (rows["id"] == wanted["id"]) & rows["doc"].eqNullSafe(wanted["_doc"]))
+                   .select("key", F.col("text").cast("binary").alias("text")).dropDuplicates(["key"]), "texts")
     free_shuffles(spark)
 
-    # the far links join whole groups, so only the groups' ids are followed here
-    for side in ("a", "b"):
-        far_links = far_links.join(groups.withColumnRenamed("id", side), side, "left").withColumn(
-            side, F.coalesce("component", side)).drop("component")
-    merged = connected(far_links).select(F.col("id").alias("group"), "component")
-    by_class = stored(
-        classes.select("id", "set_id", "first").join(groups, "id", "left")
-        .select("set_id", "first", F.coalesce("component", "id").alias("group")).join(merged, "group", "left")
-        .select("set_id", "first", F.coalesce("component", "group").alias("component")), "components")
+    def compared(pairs: DataFrame, frequencies: np.ndarray | None = None) -> DataFrame:
+        """The pairs (a, b, crowd) with the outcome of their comparison."""
+        outcome = _compare(least_percent, shingle_words, frequencies)("text", "other", "crowd")
+        return (pairs.join(texts.withColumnRenamed("key", "a"), "a")
+                .join(texts.select(F.col("key").alias("b"), F.col("text").alias("other")), "b")
+                .select("a", "b", outcome.alias("found")).select("a", "b", "found.*"))
+
+    links, verified = [], None
+    for level in count(1):
+        pairs = _pairs(members, least_percent)
+        if verified is not None:
+            pairs = pairs.join(verified, ["a", "b"], "left_anti")
+        pairs = stored(_close(pairs, classes, least_percent), f"pairs-{level}")
+        verified = pairs if verified is None else verified.unionByName(pairs)
+        links.append(stored(compared(pairs.withColumn("crowd", F.lit(0))).where("linked").select("a", "b"), f"links-{level}"))
+
+        large = members.where("pivot is not null")
+        if large.isEmpty():
+            break
+        crowds = large.groupBy("pivot").agg(F.max("size").alias("crowd"))
+        around = stored(compared(large.where("key != pivot").select(F.col("key").alias("a"), F.col("pivot").alias("b")).distinct()
+                                 .join(crowds.withColumnRenamed("pivot", "b"), "b"), frequencies), f"around-{level}")
+        links.append(around.where("linked").select("a", "b"))
+        split = (around.select(F.col("a").alias("key"), "b", "linked", F.posexplode("rest").alias("at", "shingle"))
+                 .join(classes.select("key", "n", "typical"), "key")
+                 .select("key", "n", "typical", "linked", "at", F.xxhash64("b", "shingle").alias("group")))
+        members = stored(_open_groups(split, least_percent), f"members-{level}")
+        free_shuffles(spark)
+
+    joined = connected(reduce(DataFrame.unionByName, links)).withColumnRenamed("id", "key")
+    by_class = stored(classes.select("key", "set_id", "first").join(joined, "key", "left")
+                      .select("set_id", "first", F.coalesce("component", "key").alias("component")), "components")
     first = by_class.groupBy("component").agg(F.min("first").alias("first"))
     return summaries.select("id", "doc", "n", "set_id").join(
         by_class.drop("first").join(first, "component"), "set_id", "left").select("id", "doc", "n", "first")
 
 
+def _keyed(df: DataFrame, folder: str, key: str) -> DataFrame:
+    """The rows with a key of their own; stored, so that every later read sees the same keys."""
+    df.withColumn(key, F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    return df.sparkSession.read.parquet(f"{folder}/rows")
+
+
 def similar_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    least_percent: int = LEAST_PERCENT, shingle_words: int = SHINGLE) -> DataFrame:
     """One row per input row: doc_id, n_shingles, and component_id, the smallest id reachable over similar texts.
@@ -234,9 +256,9 @@ def similar_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
     whose ids are all null has a null component_id. Intermediate tables go to
     the shared folder.
     """
-    folder = run_dir(df.sparkSession, "similar-groups")
-    rows = _keyed(df.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text")), folder)
-    grouped = _grouped(rows.withColumnRenamed("_row", "id"), folder, least_percent, shingle_words)
+    rows = df.select(F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary"))).alias("id"),
+                     F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
+    grouped = _grouped(rows, run_dir(df.sparkSession, "similar-groups"), least_percent, shingle_words)
     return grouped.select(F.col("doc").alias(doc_id), F.col("n").alias("n_shingles"),
                           F.when(F.col("n") > 0, F.col("first.doc")).otherwise(F.col("doc")).alias("component_id"))
 
@@ -245,11 +267,12 @@ def keep_one_of_each(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
                      least_percent: int = LEAST_PERCENT, shingle_words: int = SHINGLE) -> DataFrame:
     """Of each group of similar texts exactly one row, one with the smallest id; rows without words all stay."""
     folder = run_dir(df.sparkSession, "one-of-each")
-    rows = _keyed(df, folder)
-    grouped = _grouped(rows.select(F.col("_row").alias("id"), F.col(doc_id).cast("long").alias("doc"),
+    key = free_name(df, "row")
+    rows = _keyed(df, folder, key)
+    grouped = _grouped(rows.select(F.col(key).alias("id"), F.col(doc_id).cast("long").alias("doc"),
                                    F.col(text).alias("text")), folder, least_percent, shingle_words)
-    surplus = grouped.where("first.id != id").select(F.col("id").alias("_row"))
-    return rows.join(surplus, "_row", "left_anti").select(df.columns)
+    surplus = grouped.where("first.id != id").select(F.col("id").alias(key))
+    return rows.join(surplus, key, "left_anti").select(df.columns)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
