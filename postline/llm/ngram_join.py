@@ -36,8 +36,10 @@ LEAST_PERCENT = 90
 FREQUENCY_CELLS = 1 << 19
 #: Parts of the hash range compared by the suffix filter.
 SUFFIX_PARTS = 64
-#: Members of a group up to which it is expanded into pairs; larger groups are split.
+#: Members of a group up to which it is expanded into pairs; larger groups are split. Groups that come from a split hold
+#: texts with the same differences, of which few pairs pass the filters, so they may be larger.
 SMALL_GROUP = 8
+SMALL_PART = 128
 CACHE_SIZE = 1 << 18
 
 
@@ -92,7 +94,7 @@ def shingle_frequencies(texts: DataFrame, size: int) -> np.ndarray:
 SUMMARY = pa.struct([("n", pa.int64()), ("set_id", pa.binary()), ("typical", pa.float64()),
                      ("prefix", pa.list_(pa.int64())), ("parts", pa.list_(pa.int32()))])
 SUMMARY_DDL = "struct<n:long,set_id:binary,typical:double,prefix:array<long>,parts:array<int>>"
-COMPARED = pa.struct([("linked", pa.bool_()), ("rest", pa.list_(pa.int64()))])
+COMPARED = pa.struct([("linked", pa.bool_()), ("apart", pa.int64()), ("rest", pa.list_(pa.int64()))])
 
 
 def summarise(text: Column, frequencies: np.ndarray, least_percent: int, size: int) -> Column:
@@ -130,7 +132,8 @@ def _compare(least_percent: int, size: int, frequencies: np.ndarray | None = Non
             found = hasher.shingles(text)
             difference = np.setxor1d(found, other, assume_unique=True)
             total = len(found) + len(other)
-            answer = {"linked": len(difference) * (100 + least_percent) <= total * (100 - least_percent), "rest": None}
+            answer = {"linked": len(difference) * (100 + least_percent) <= total * (100 - least_percent),
+                      "apart": len(difference), "rest": None}
             if frequencies is not None:
                 often = frequencies[_cells(difference)]
                 often = np.where(np.isin(difference, other, assume_unique=True), np.maximum(crowd - often, 0), often)
@@ -139,7 +142,7 @@ def _compare(least_percent: int, size: int, frequencies: np.ndarray | None = Non
             return answer
         for texts, others, crowds in batches:
             yield pa.array(map(one, texts.to_pylist(), others.to_pylist(), crowds.to_pylist()), COMPARED)
-    return F.arrow_udf(run, "struct<linked:boolean,rest:array<long>>")
+    return F.arrow_udf(run, "struct<linked:boolean,apart:long,rest:array<long>>")
 
 
 def _close(pairs: DataFrame, classes: DataFrame, least_percent: int) -> DataFrame:
@@ -152,29 +155,36 @@ def _close(pairs: DataFrame, classes: DataFrame, least_percent: int) -> DataFram
             .select("a", "b"))
 
 
-def _open_groups(members: DataFrame, least_percent: int) -> DataFrame:
-    """The members that may have an unknown link inside their group, with the group's size and its pivot.
+def _open_groups(members: DataFrame, least_percent: int, small: int) -> DataFrame:
+    """The members that may have an unknown link inside their group, with the group's size and, if not small, its pivot.
 
-    members: group, key, n, typical, at (shingles before the group's own in the member's order) and linked (whether
-    all linked members of the group are known to be connected). A pair need only be found in the group of its first
-    common shingle, where everything before it differs; this bounds ``at``.
+    members: group, key, n, typical, apart (size of the set that was split, its difference from the last pivot), at
+    (shingles before the group's own in that set's order) and linked (all linked members of a group are known to be
+    connected). A pair need only be found in the group of its first common shingle, where everything before it
+    differs; this bounds ``at``.
     """
-    groups = members.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.min("at").alias("first_at"),
+    groups = members.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.min("at").alias("first_at"), F.min("apart").alias("least_apart"),
                                           F.min("linked").alias("settled")).where("size > 1 and not settled")
     met = members.join(groups, "group").where(
-        (F.col("at") + F.col("first_at")) * least_percent <= F.col("n") * (100 - least_percent)).drop("first_at", "settled")
-    pivots = met.where(F.col("size") > SMALL_GROUP).groupBy("group").agg(F.max(F.struct("typical", "key")).alias("pivot"))
+        F.greatest(F.col("at") + F.col("first_at"), 2 * F.col("at") - F.col("apart") + F.col("least_apart")) * least_percent
+        <= F.col("n") * (100 - least_percent)).drop("first_at", "least_apart", "settled")
+    pivots = met.where(F.col("size") > small).groupBy("group").agg(F.max(F.struct("typical", "key")).alias("pivot"))
     return met.join(pivots.select("group", F.col("pivot.key").alias("pivot")), "group", "left")
 
 
 def _pairs(members: DataFrame, least_percent: int) -> DataFrame:
     """The pairs (a, b) of small groups that pass the length and the positional filter."""
     small = members.where(F.col("pivot").isNull())
-    x, y = (small.select("group", F.struct("key", "n", "at", "linked").alias(side)) for side in ("x", "y"))
+    x, y = (small.select("group", F.struct("key", "n", "at", "apart", "linked").alias(side)) for side in ("x", "y"))
     n, m = F.col("x.n"), F.col("y.n")
+
+    def alone(x: str, y: str) -> Column:
+        """Whether the shingles before the common one are no more than x may have without y."""
+        return ((2 * F.col(f"{x}.at") - F.col(f"{x}.apart") + F.col(f"{y}.apart")) * (100 + least_percent)
+                <= (n + m) * (100 - least_percent))
     return (x.join(y, "group").where("x.key < y.key and not (x.linked and y.linked)")
             .where((F.least(n, m) * 100 >= F.greatest(n, m) * least_percent)
-                   & ((F.col("x.at") + F.col("y.at")) * (100 + least_percent) <= (n + m) * (100 - least_percent)))
+                   & alone("x", "y") & alone("y", "x"))
             .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct())
 
 
@@ -197,8 +207,8 @@ def _grouped(rows: DataFrame, folder: str, least_percent: int, shingle_words: in
         *(F.first(name).alias(name) for name in ("n", "typical", "prefix", "parts")))
         .withColumn("key", F.monotonically_increasing_id()), "classes")
     members = stored(_open_groups(
-        classes.select("key", "n", "typical", F.lit(False).alias("linked"), F.posexplode("prefix").alias("at", "group")),
-        least_percent), "members-0")
+        classes.select("key", "n", "typical", F.col("n").alias("apart"), F.lit(False).alias("linked"), F.posexplode("prefix").alias("at", "group")),
+        least_percent, SMALL_GROUP), "members-0")
     wanted = classes.join(members.select("key"), "key", "left_semi").select("key", "first.id", F.col("first.doc").alias("_doc"))
     texts = stored(rows.join(wanted, (rows["id"] == wanted["id"]) & rows["doc"].eqNullSafe(wanted["_doc"]))
                    .select("key", F.col("text").cast("binary").alias("text")).dropDuplicates(["key"]), "texts")
@@ -227,10 +237,10 @@ def _grouped(rows: DataFrame, folder: str, least_percent: int, shingle_words: in
         around = stored(compared(large.where("key != pivot").select(F.col("key").alias("a"), F.col("pivot").alias("b")).distinct()
                                  .join(crowds.withColumnRenamed("pivot", "b"), "b"), frequencies), f"around-{level}")
         links.append(around.where("linked").select("a", "b"))
-        split = (around.select(F.col("a").alias("key"), "b", "linked", F.posexplode("rest").alias("at", "shingle"))
+        split = (around.select(F.col("a").alias("key"), "b", "linked", "apart", F.posexplode("rest").alias("at", "shingle"))
                  .join(classes.select("key", "n", "typical"), "key")
-                 .select("key", "n", "typical", "linked", "at", F.xxhash64("b", "shingle").alias("group")))
-        members = stored(_open_groups(split, least_percent), f"members-{level}")
+                 .select("key", "n", "typical", "apart", "linked", "at", F.xxhash64("b", "shingle").alias("group")))
+        members = stored(_open_groups(split, least_percent, SMALL_PART), f"members-{level}")
         free_shuffles(spark)
 
     joined = connected(reduce(DataFrame.unionByName, links)).withColumnRenamed("id", "key")
