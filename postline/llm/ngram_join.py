@@ -33,12 +33,12 @@ SHINGLE = 3
 #: Percent of the union that two documents must share.
 LEAST_PERCENT = 90
 #: Cells of the table that estimates how often a shingle occurs.
-FREQUENCY_CELLS = 1 << 19
+FREQUENCY_CELLS = 1 << 18
 #: Parts of the hash range compared by the suffix filter.
 SUFFIX_PARTS = 64
 #: Members of a group up to which it is expanded into pairs; larger groups are split. Groups that come from a split hold
 #: texts with the same differences, of which few pairs pass the filters, so they may be larger.
-SMALL_GROUP = 8
+SMALL_GROUP = 32
 SMALL_PART = 128
 CACHE_SIZE = 1 << 18
 
@@ -206,14 +206,20 @@ def _grouped(rows: DataFrame, folder: str, least_percent: int, shingle_words: in
         F.min(F.struct(F.col("doc").isNull().alias("no_doc"), "doc", "id")).alias("first"),
         *(F.first(name).alias(name) for name in ("n", "typical", "prefix", "parts")))
         .withColumn("key", F.monotonically_increasing_id()), "classes")
+    entries = classes.select("key", F.posexplode("prefix").alias("at", "group"))
+    repeated = entries.groupBy("group").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = stored(entries.join(repeated, "group", "left_semi"), "shared")
     members = stored(_open_groups(
-        classes.select("key", "n", "typical", F.col("n").alias("apart"), F.lit(False).alias("linked"), F.posexplode("prefix").alias("at", "group")),
+        shared.join(classes.select("key", "n", "typical", F.col("n").alias("apart"), F.lit(False).alias("linked")), "key"),
         least_percent, SMALL_GROUP), "members-0")
-    wanted = classes.join(members.select("key"), "key", "left_semi").select("key", "first.id", F.col("first.doc").alias("_doc"))
-    texts = stored(rows.join(wanted, (rows["id"] == wanted["id"]) & rows["doc"].eqNullSafe(wanted["_doc"]))
-                   .select("key", F.col("text").cast("binary").alias("text")).dropDuplicates(["key"]), "texts")
     free_shuffles(spark)
 
+    def texts_of(keys: DataFrame) -> DataFrame:
+        """One text for each key."""
+        wanted = classes.join(keys, "key", "left_semi").select("key", "first.id", F.col("first.doc").alias("_doc"))
+        return (rows.join(wanted, (rows["id"] == wanted["id"]) & rows["doc"].eqNullSafe(wanted["_doc"]))
+                .select("key", F.col("text").cast("binary").alias("text")).dropDuplicates(["key"]))
+
     def compared(pairs: DataFrame, frequencies: np.ndarray | None = None) -> DataFrame:
         """The pairs (a, b, crowd) with the outcome of their comparison."""
         outcome = _compare(least_percent, shingle_words, frequencies)("text", "other", "crowd")
@@ -221,16 +227,18 @@ def _grouped(rows: DataFrame, folder: str, least_percent: int, shingle_words: in
                 .join(texts.select(F.col("key").alias("b"), F.col("text").alias("other")), "b")
                 .select("a", "b", outcome.alias("found")).select("a", "b", "found.*"))
 
-    links, verified = [], None
+    links, verified, texts = [], None, None
     for level in count(1):
         pairs = _pairs(members, least_percent)
         if verified is not None:
             pairs = pairs.join(verified, ["a", "b"], "left_anti")
         pairs = stored(_close(pairs, classes, least_percent), f"pairs-{level}")
         verified = pairs if verified is None else verified.unionByName(pairs)
-        links.append(stored(compared(pairs.withColumn("crowd", F.lit(0))).where("linked").select("a", "b"), f"links-{level}"))
-
         large = members.where("pivot is not null")
+        if texts is None:  # later rounds only compare members of these large groups
+            texts = stored(texts_of(pairs.select(F.explode(F.array("a", "b")).alias("key")).unionByName(large.select("key"))), "texts")
+            free_shuffles(spark)
+        links.append(stored(compared(pairs.withColumn("crowd", F.lit(0))).where("linked").select("a", "b"), f"links-{level}"))
         if large.isEmpty():
             break
         crowds = large.groupBy("pivot").agg(F.max("size").alias("crowd"))
