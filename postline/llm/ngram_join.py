@@ -14,6 +14,7 @@ parts are treated alike until none is large. No link is lost on the way.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import count
@@ -32,8 +33,13 @@ from postline.session import run_dir
 SHINGLE = 3
 #: Percent of the union that two documents must share.
 LEAST_PERCENT = 90
-#: Cells of the table that estimates how often a shingle occurs.
-FREQUENCY_CELLS = 1 << 18
+#: Cells of the table that estimates how often a shingle occurs. Unrelated shingles share cells; with too few cells their
+#: number hides the common ones, which then make large groups of texts that are not alike.
+FREQUENCY_CELLS = 1 << 24
+#: Cells that travel in one row while the tasks' counts are added up.
+CELLS_IN_ROW = 1 << 18
+#: Frequencies are kept as levels; so many double them.
+LEVELS = 8
 #: Parts of the hash range compared by the suffix filter.
 SUFFIX_PARTS = 64
 #: Members of a group up to which it is expanded into pairs; larger groups are split. Groups that come from a split hold
@@ -77,18 +83,31 @@ def _cells(shingles: np.ndarray) -> np.ndarray:
 
 
 def shingle_frequencies(texts: DataFrame, size: int) -> np.ndarray:
-    """How many shingles of all texts fall into each of FREQUENCY_CELLS cells. texts: one binary column."""
+    """How many shingles of all texts fall into each of FREQUENCY_CELLS cells, as levels. texts: one binary column."""
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, hasher = np.zeros(FREQUENCY_CELLS, np.int64), Shingler(size)
+        total, hasher = np.zeros(FREQUENCY_CELLS, np.uint8), Shingler(size)
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                np.add.at(total, _cells(hasher.shingles(text)), 1)
-        used = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(used), pa.array(total[used])], names=["cell", "n"])
-    rows = texts.mapInArrow(tally, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    frequencies = np.zeros(FREQUENCY_CELLS, np.int64)
-    frequencies[rows["cell"].to_numpy()] = rows["n"].to_numpy()
-    return frequencies
+                cells = _cells(hasher.shingles(text))
+                before = total[cells]
+                total[cells] = before + (before < 255)
+        for part, cells in enumerate(total.reshape(-1, CELLS_IN_ROW)):
+            if cells.any():
+                yield pa.record_batch([pa.array([part], pa.int32()), pa.array([zlib.compress(cells, 1)])], ["part", "cells"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, cells in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                total.setdefault(part, np.zeros(CELLS_IN_ROW, np.int64))[:] += np.frombuffer(zlib.decompress(cells), np.uint8)
+        for part, cells in total.items():
+            levels = np.minimum(np.log2(cells + 1) * LEVELS, 255).astype(np.uint8)
+            yield pa.record_batch([pa.array([part], pa.int32()), pa.array([levels.tobytes()])], ["part", "cells"])
+    rows = texts.mapInArrow(tally, "part int, cells binary").repartition("part").mapInArrow(add_up, "part int, cells binary").toArrow()
+    levels = np.zeros((FREQUENCY_CELLS // CELLS_IN_ROW, CELLS_IN_ROW), np.uint8)
+    for part, cells in zip(*(c.to_pylist() for c in rows.columns), strict=True):
+        levels[part] = np.frombuffer(cells, np.uint8)
+    return levels.reshape(-1)
 
 
 SUMMARY = pa.struct([("n", pa.int64()), ("set_id", pa.binary()), ("typical", pa.float64()),
@@ -109,7 +128,7 @@ def summarise(text: Column, frequencies: np.ndarray, least_percent: int, size: i
             length = n - -(-least_percent * n // 100) + 1 if n else 0
             rare_first = found[np.lexsort((found, frequencies[_cells(found)]))][:length]
             return {"n": n, "set_id": xxhash.xxh3_128_digest(found.tobytes()), "prefix": rare_first.view(np.int64),
-                    "typical": float(np.log(frequencies[_cells(rare_first)]).mean()) if n else 0.0,
+                    "typical": float(frequencies[_cells(rare_first)].mean()) if n else 0.0,
                     "parts": np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=SUFFIX_PARTS)}
         return lambda texts: pa.array(map(one, texts), SUMMARY)
     return per_value(prepare, SUMMARY_DDL)(text.cast("binary"))
@@ -135,7 +154,7 @@ def _compare(least_percent: int, size: int, frequencies: np.ndarray | None = Non
             answer = {"linked": len(difference) * (100 + least_percent) <= total * (100 - least_percent),
                       "apart": len(difference), "rest": None}
             if frequencies is not None:
-                often = frequencies[_cells(difference)]
+                often = np.exp2(frequencies[_cells(difference)] / LEVELS) - 1
                 often = np.where(np.isin(difference, other, assume_unique=True), np.maximum(crowd - often, 0), often)
                 length = len(found) * (100 - least_percent) // least_percent + 1
                 answer["rest"] = difference[np.lexsort((difference, often))][:length].view(np.int64)
@@ -199,25 +218,38 @@ def _grouped(rows: DataFrame, folder: str, least_percent: int, shingle_words: in
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
+    def drop(*names: str) -> None:
+        """Delete tables stored here that no later step reads, and the shuffle files of finished steps."""
+        for name in names:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        free_shuffles(spark)
+
     frequencies = shingle_frequencies(rows.select(F.col("text").cast("binary")), shingle_words)
     summaries = stored(rows.select("id", "doc", summarise(F.col("text"), frequencies, least_percent, shingle_words).alias("s"))
                        .select("id", "doc", "s.*"), "summaries")
-    classes = stored(summaries.where("n > 0").groupBy("set_id").agg(
+    prefixes = stored(summaries.where("n > 0").groupBy("set_id").agg(
         F.min(F.struct(F.col("doc").isNull().alias("no_doc"), "doc", "id")).alias("first"),
         *(F.first(name).alias(name) for name in ("n", "typical", "prefix", "parts")))
-        .withColumn("key", F.monotonically_increasing_id()), "classes")
-    entries = classes.select("key", F.posexplode("prefix").alias("at", "group"))
+        .withColumn("key", F.monotonically_increasing_id()), "prefixes")
+    docs = stored(summaries.select("id", "doc", "n", "set_id"), "docs")
+    drop("summaries")
+    entries = prefixes.select("key", F.posexplode("prefix").alias("at", "group"))
     repeated = entries.groupBy("group").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = stored(entries.join(repeated, "group", "left_semi"), "shared")
+    classes = stored(prefixes.drop("prefix"), "classes")
+    drop("prefixes")
     members = stored(_open_groups(
         shared.join(classes.select("key", "n", "typical", F.col("n").alias("apart"), F.lit(False).alias("linked")), "key"),
         least_percent, SMALL_GROUP), "members-0")
-    free_shuffles(spark)
+    drop("shared")
 
     def texts_of(keys: DataFrame) -> DataFrame:
         """One text for each key."""
-        wanted = classes.join(keys, "key", "left_semi").select("key", "first.id", F.col("first.doc").alias("_doc"))
-        return (rows.join(wanted, (rows["id"] == wanted["id"]) & rows["doc"].eqNullSafe(wanted["_doc"]))
+        wanted = stored(classes.join(keys, "key", "left_semi").select("key", "first.id", F.col("first.doc").alias("_doc")), "wanted")
+        # the hashes are few enough to be sent to every task, so that texts nobody asks for are not shuffled
+        some = rows.join(wanted.select(F.xxhash64("id").alias("_hash")), F.xxhash64(rows["id"]) == F.col("_hash"), "left_semi")
+        return (some.join(wanted, (some["id"] == wanted["id"]) & some["doc"].eqNullSafe(wanted["_doc"]))
                 .select("key", F.col("text").cast("binary").alias("text")).dropDuplicates(["key"]))
 
     def compared(pairs: DataFrame, frequencies: np.ndarray | None = None) -> DataFrame:
@@ -254,8 +286,9 @@ def _grouped(rows: DataFrame, folder: str, least_percent: int, shingle_words: in
     joined = connected(reduce(DataFrame.unionByName, links)).withColumnRenamed("id", "key")
     by_class = stored(classes.select("key", "set_id", "first").join(joined, "key", "left")
                       .select("set_id", "first", F.coalesce("component", "key").alias("component")), "components")
+    drop("classes", "wanted", "texts", *(f"{name}-{n}" for n in range(level + 1) for name in ("members", "pairs", "links", "around")))
     first = by_class.groupBy("component").agg(F.min("first").alias("first"))
-    return summaries.select("id", "doc", "n", "set_id").join(
+    return docs.join(
         by_class.drop("first").join(first, "component"), "set_id", "left").select("id", "doc", "n", "first")
 
 
