@@ -322,8 +322,9 @@ def keep_one_of_each(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rows = _keyed(df, folder, key)
     grouped = _grouped(rows.select(F.col(key).alias("id"), F.col(doc_id).cast("long").alias("doc"),
                                    F.col(text).alias("text")), folder, least_percent, shingle_words)
-    surplus = grouped.where("first.id != id").select(F.col("id").alias(key))
-    return rows.join(surplus, key, "left_anti").select(df.columns)
+    # stored, so that Spark knows how few they are and need not shuffle the texts
+    grouped.where("first.id != id").select(F.col("id").alias(key)).write.parquet(f"{folder}/surplus")
+    return rows.join(df.sparkSession.read.parquet(f"{folder}/surplus"), key, "left_anti").select(df.columns)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
