@@ -12,6 +12,7 @@ import pytest
 
 from postline.llm import context_mixing as mixing
 from postline.llm import filter_audit, vector_codes
+from postline.session import run_dir
 
 WORDS = "the of and Sun moon river stone light grass wind rain over under again é日本 a\0b".split(" ")
 
@@ -77,6 +78,16 @@ def test_mixed_contexts_beat_each_alone_on_unseen_text(spark, small_dir):
     assert spent(weights) < 0.98 * min(map(spent, alone))
 
 
+def test_every_training_text_shapes_the_mixer(spark):
+    texts = [prose(seed, 30) for seed in range(900)]
+    df = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    words, heads, counts = mixing.count_corpus(df, run_dir(spark, "test"))
+    assert np.array_equal(counts, trained(texts))
+    weights = mixing.corpus_weights(counts, words, heads)
+    assert np.allclose(weights, mixing.online_weights(counts, texts), atol=1e-4)
+    assert not np.allclose(weights, mixing.online_weights(counts, texts[:400]), atol=1e-3)
+
+
 def test_the_chances_of_all_next_bytes_add_up():
     texts = [prose(seed, 300) for seed in range(5)]
     mixer = mixing.Mixer(counts := trained(texts), mixing.online_weights(counts, texts))
