@@ -21,12 +21,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def absent_rows(df: DataFrame, path: str, keys: list[str], prune_on: str | None = None,
-                schema=None) -> DataFrame:
+                schema=None, source: DataFrame | None = None) -> DataFrame:
     """Rows of ``df`` whose key is not yet in the table at ``path`` (all when it is empty).
 
     ``prune_on`` names a partition column that is a function of the key
     (gold's event_date comes from created_at): only the existing partitions
-    holding the incoming values are read for the anti join.
+    holding the incoming values are read for the anti join. ``source`` is the
+    table whose rows ``df`` picks from, if any: the values are then read there,
+    so that the picking is not done twice.
     """
     spark = df.sparkSession
     if not path_exists(spark, path):
@@ -34,7 +36,7 @@ def absent_rows(df: DataFrame, path: str, keys: list[str], prune_on: str | None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     existing = reader.parquet(path)
     if prune_on:
-        values = [r[0] for r in df.select(prune_on).distinct().collect()]
+        values = [r[0] for r in (source or df).select(prune_on).distinct().collect()]
         known = [v for v in values if v is not None]
         cond = F.col(prune_on).isin(known) if known else F.lit(False)
         if len(known) < len(values):

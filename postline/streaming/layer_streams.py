@@ -168,7 +168,7 @@ class GoldWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         first = G.first_per_key(batch, self.keys)
-        fresh = absent_rows(first, self.gold_path, self.keys, prune_on="event_date", schema=GOLD_SCHEMA)
+        fresh = absent_rows(first, self.gold_path, self.keys, prune_on="event_date", schema=GOLD_SCHEMA, source=batch)
         labelled = classify(fresh, self.lexicon).select(*GOLD_COLUMNS)
         append_rows(labelled, self.gold_path, partition_by=["event_date"])
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from postline.operators import metrics as M
 from postline.operators.plugins import apply_text_model
-from postline.sinks.tables import to_json_rows
+from postline.sinks.tables import absent_rows, to_json_rows
 from postline.streaming.layer_streams import LayerPaths, bronze_streams, dedup_stream, read_table_stream
 from postline.schemas import BRONZE_SCHEMA
 
@@ -128,3 +128,17 @@ def test_read_api_pages_from_json_lines(spark, scratch):
         fh.write("\n".join(lines) + "\n")
     got = sorted(tuple(r) for r in read_api_pages(spark, path, USER_RECORD_SCHEMA).collect())
     assert got == [("1", "Ana", "ana"), ("2", None, None)]
+
+
+def test_incoming_rows_are_picked_once_when_their_source_is_given(spark, scratch):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+    rows = spark.createDataFrame([("a", 1), ("b", 1), ("c", 2)], "k string, day int")
+    rows.where("k = 'a'").write.partitionBy("day").parquet(f"{scratch}/stored")
+    picked = rows.mapInArrow(count, rows.schema)
+    fresh = absent_rows(picked, f"{scratch}/stored", ["k"], prune_on="day", schema="k string, day int", source=rows)
+    assert {r.k for r in fresh.collect()} == {"b", "c"} and made.value == 3
