@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postline.functions.text import letter_tokens
 from postline.operators import users as U
+from postline.operators.theme_model import FEATURES, ThemeModel
 from postline.session import run_dir
 
 #: Hours of the baseline before each hour.
 WEEK = 168
 #: The most frequent words, from which themes are learned.
 VOCABULARY = 20_000
+#: Themes are learned from one of so many parts of the texts at a time.
+PARTS = 5
 
 
 def topic_spikes(gold: DataFrame, factor: float = 3, min_posts: int = 5) -> DataFrame:
@@ -132,12 +133,12 @@ def discover_themes(posts: DataFrame, themes: int = 12, words: int = 10, least_p
     if not vocabulary:
         return spark.createDataFrame([], "theme int, words array<string>, posts long")
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    counted = stored(counter.transform(cleaned).select("n", "features"), "counted")
-    model = LDA(k=themes, seed=seed, maxIter=30, subsamplingRate=0.2).fit(counted)
-    share = vector_to_array("topicDistribution")
-    main = F.array_position(share, F.array_max(share)) - 1
-    sizes = model.transform(counted).groupBy(main.cast("int").alias("theme")).agg(F.sum("n").alias("posts"))
-    spelled = F.split(F.lit(" ".join(vocabulary)), " ")
-    described = model.describeTopics(words).select(F.col("topic").alias("theme"), F.transform(
-        "termIndices", lambda i: F.get(spelled, i)).alias("words"))
-    return described.join(sizes, "theme").select("theme", "words", "posts")
+    part = F.pmod(F.xxhash64("tokens"), F.lit(PARTS)).alias("part")
+    counter.transform(cleaned).select("n", "features", part).write.partitionBy("part").parquet(f"{folder}/counted")
+    counted = spark.read.schema(f"n long, {FEATURES}, part int").parquet(f"{folder}/counted")
+    sizes = counted.groupBy("part").count().orderBy("part").collect()
+    parts = [(counted.where(F.col("part") == number), size) for number, size in sizes]
+    model = ThemeModel(len(vocabulary), themes, seed).fit(parts, steps=30)
+    described = spark.createDataFrame([(theme, [vocabulary[i] for i in typical]) for theme, typical in enumerate(model.typical_words(words))],
+                                      "theme int, words array<string>")
+    return described.join(model.sizes(counted), "theme").select("theme", "words", "posts")
