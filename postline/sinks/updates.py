@@ -8,12 +8,11 @@ for new data, and a job that was stopped half way is finished by running it agai
 
 from __future__ import annotations
 
-import hashlib
 import json
 from collections.abc import Callable
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postline.session import run_dir
@@ -105,8 +104,14 @@ def _resized(spark: SparkSession, log: str, sizes: dict[str, int], staged: str)
     return swaps
 
 
-def _name(file: Column) -> Column:
-    return F.md5(file)
+def _file_by_file(rows: DataFrame, files: list[str]) -> DataFrame:
+    """The rows in one partition for each file, in any order.
+
+    Nothing is sorted, so a task passes rows on as they come and its memory
+    does not grow with the file.
+    """
+    numbers = rows.sparkSession.createDataFrame(list(enumerate(files)), f"_number int, {FILE} string")
+    return rows.join(F.broadcast(numbers), FILE).repartitionById(len(files), "_number").drop("_number")
 
 
 def _replace(rows: DataFrame, files: list[str], path: str, partition_by: tuple[str, ...]) -> None:
@@ -115,18 +120,17 @@ def _replace(rows: DataFrame, files: list[str], path: str, partition_by: tuple[s
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     hadoop = jvm.org.apache.hadoop.fs
     staged = run_dir(spark, "rewritten")
-    # one task writes all of a file, in the old order
-    (rows.drop(*partition_by).withColumn("_name", _name(F.col(FILE))).repartition("_name").sortWithinPartitions("_name", ROW)
-     .drop(FILE, ROW).write.partitionBy("_name").parquet(f"{staged}/rows"))
-    rows.drop(*partition_by, FILE, ROW).limit(0).coalesce(1).write.parquet(f"{staged}/none")
+    content = rows.drop(*partition_by, ROW)
+    _file_by_file(content, files).drop(FILE).write.option("maxRecordsPerFile", 0).parquet(f"{staged}/rows")
+    content.drop(FILE).limit(0).coalesce(1).write.parquet(f"{staged}/none")
 
     fs = hadoop.Path(staged).getFileSystem(conf)
-    written = {s.getPath().getParent().getName().removeprefix("_name="): s.getPath()
-               for s in fs.globStatus(hadoop.Path(f"{staged}/rows/_name=*/part-*")) or []}
+    # a partition's number is the first part of its file's name; one without rows may have no file
+    written = {int(s.getPath().getName().split("-")[1]): s.getPath() for s in fs.globStatus(hadoop.Path(f"{staged}/rows/part-*")) or []}
     empty = fs.globStatus(hadoop.Path(f"{staged}/none/part-*"))[0].getPath()
     swaps = []
     for number, file in enumerate(files):
-        old, new = _path(spark, file), written.get(hashlib.md5(file.encode()).hexdigest())
+        old, new = _path(spark, file), written.get(number)
         if new is None:
             new = hadoop.Path(f"{staged}/empty-{number}.parquet")
             hadoop.FileUtil.copy(fs, empty, fs, new, False, conf)
