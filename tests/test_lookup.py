@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postline.functions.lookup import HashedTable, TooLarge
+from postline.operators.lexicon import classify
 from postline.operators.translate import translate
 from postline.plans.layers import Layers
 
@@ -37,3 +38,17 @@ def test_join_fallback_equals_hash_table(spark, odd_dir):
     a = sorted((r.id, r.text_en) for r in inline.collect())
     b = sorted((r.id, r.text_en) for r in joined.collect())
     assert a == b
+
+
+def test_each_label_is_scored_once(spark):
+    # Made-up lexicon and posts; the doubled row counts once, a word counts as often as it occurs.
+    lexicon = spark.createDataFrame([
+        ("sentiment", "POS", "good", 2), ("sentiment", "POS", "good", 2), ("sentiment", "NEG", "bad", 3), ("topic", "food", "bread", 1),
+        ("topic", "sport", "ball", 1), ("topic", "sport", "bread", -1)], "task string, label string, word string, weight int")
+    posts = spark.createDataFrame([(1, "Good good bad bread"), (2, "bad ball, bread"), (3, "good ball"), (4, "none"), (5, None)],
+                                  "id long, text_en string")
+    labelled = classify(posts, lexicon)
+    assert [tuple(r)[2:] for r in labelled.orderBy("id").collect()] == [
+        ("POS", "neutral", "food"), ("NEG", "neutral", "food"), ("POS", "neutral", "sport"), ("NEU", "neutral", "other"), (None, None, None)]
+    plan = labelled._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("aggregate(") == 4
